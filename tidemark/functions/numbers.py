@@ -58,3 +58,18 @@ def json_text(value: Column) -> Column:
 def json_boolean(value: Column) -> Column:
     """A VARIANT value that is a JSON boolean; null for any other kind."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+
+
+# Doubles read from decimal text are summed as decimals, so a total does not depend on the
+# order in which partitions combine.
+EXACT_SUM_TYPE = "decimal(38,12)"
+
+
+def stable_sum(value: Column) -> Column:
+    """Sum of a double column computed in decimal, returned as a double (null when all null)."""
+    return F.sum(value.cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def stable_avg(value: Column) -> Column:
+    """Mean of a double column computed in decimal, returned as a double (null when all null)."""
+    return F.avg(value.cast(EXACT_SUM_TYPE)).cast("double")

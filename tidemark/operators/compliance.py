@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import stable_avg
 from tidemark.functions.hashing import row_checksum, sha256_hex
 from tidemark.operators.ranking import row_ordinal
 
@@ -99,7 +100,7 @@ def amount_summary(df: DataFrame, column: str = "transaction_amount") -> DataFra
     """Row count with the mean, largest and smallest of ``column`` (nulls skipped)."""
     return df.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.avg(column).cast("double").alias("avg_amount"),
+        stable_avg(F.col(column)).alias("avg_amount"),
         F.max(column).cast("double").alias("max_amount"),
         F.min(column).cast("double").alias("min_amount"),
     )
