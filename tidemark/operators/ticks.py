@@ -28,30 +28,37 @@ BAR_FEEDS = ("crypto", "us")
 SIZE_KEY = {"crypto": "q", "us": "v"}
 
 
-def _member(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$['{key}']", "variant")
+# Every member any feed uses, pulled out of the parsed message in one pass.
+MEMBER_KEYS = ("s", "t", "p", "q", "v", "a", "b", "ap", "bp", "dc", "dd", "ppms")
+_MEMBERS = "struct<" + ", ".join(f"`{k}`: variant" for k in MEMBER_KEYS) + ">"
+
+
+def _member(key: str) -> Column:
+    return F.col("_m").getField(key)
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
-    """Feed rows with ``_v`` (the parsed message), ``symbol``, ``timestamp_ms`` and ``reason``.
+    """Feed rows with ``_m`` (the message's members), ``symbol``, ``timestamp_ms`` and ``reason``.
 
     ``reason`` is null for a tick, else ``unparseable``, ``no_symbol`` or ``no_time``.
     """
-    v = F.try_parse_json("message")
-    parsed = feed.withColumn("_v", v)
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    symbol = json_text(_member(F.col("_v"), "s"))
-    t = json_whole_number(_member(F.col("_v"), "t"), "bigint")
+    # One parse per message. The members come out of a generator so that filters on the
+    # classification stay above it instead of being pushed down with the parse inlined.
+    members = F.try_variant_get(F.try_parse_json("message"), "$", _MEMBERS)
+    parsed = feed.select(*feed.columns, F.inline(F.array(F.struct(members.alias("_m")))))
+    is_object = F.col("_m").isNotNull()
+    symbol = json_text(_member("s"))
+    t = json_whole_number(_member("t"), "bigint")
     reason = (
         F.when(~is_object, F.lit("unparseable"))
         .when(symbol.isNull() | (symbol == ""), F.lit("no_symbol"))
         .when(t.isNull(), F.lit("no_time"))
     )
-    return parsed.select(*feed.columns, "_v", symbol.alias("symbol"), t.alias("timestamp_ms"), reason.alias("reason"))
+    return parsed.select(*feed.columns, "_m", symbol.alias("symbol"), t.alias("timestamp_ms"), reason.alias("reason"))
 
 
 def ticks(feed: DataFrame) -> DataFrame:
-    """Only the rows whose message is a tick, with ``_v``, ``symbol`` and ``timestamp_ms``."""
+    """Only the rows whose message is a tick, with ``_m``, ``symbol`` and ``timestamp_ms``."""
     return parse_messages(feed).where(F.col("reason").isNull()).drop("reason")
 
 
@@ -62,7 +69,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 def number(key: str) -> Column:
     """A tick member that is a JSON number or decimal text, as a double."""
-    return json_number_or_text(_member(F.col("_v"), key), "double")
+    return json_number_or_text(_member(key), "double")
 
 
 def decoded(ticks_df: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def normalize_crypto(ticks_df: DataFrame) -> DataFrame:
         F.timestamp_millis("timestamp_ms").alias("datetime"),
         "symbol",
         *[number(k).alias(name) for k, name in FEED_KEYS["crypto"].items()],
-        json_boolean(_member(F.col("_v"), "ppms")).alias("ppms"),
+        json_boolean(_member("ppms")).alias("ppms"),
         "timestamp_ms",
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import orders
-from tidemark.session import run_dir, table_path, utc_session
+from tidemark.session import run_dir, spread, table_path, utc_session
 from tidemark.sources import files, tables
 
 EVENT_COLUMNS = ("partition", "offset", "message_type", "tracking_number", "timestamp", "order_reference_number", "buy_sell_indicator", "stock", "shares", "price", "attribution")
@@ -18,7 +18,7 @@ class InvalidLookup(ValueError):
 
 def topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topic as a table, metadata columns included."""
-    return files.parquet_scan(spark, table_path(sf_dir, "order_topic"))
+    return spread(files.parquet_scan(spark, table_path(sf_dir, "order_topic")))
 
 
 def message_types(spark: SparkSession, sf_dir: str) -> DataFrame:

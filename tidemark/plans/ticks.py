@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ticks
-from tidemark.session import run_dir, table_path, utc_session
+from tidemark.session import run_dir, spread, table_path, utc_session
 from tidemark.sources import files, tables
 
 
 def feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return files.parquet_scan(spark, table_path(sf_dir, "tick_feed"))
+    return spread(files.parquet_scan(spark, table_path(sf_dir, "tick_feed")))
 
 
 def normalize(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -78,3 +78,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(sf_dir: str, table: str) -> str:
     """Location of an input table stored as ``<folder>/<table>.parquet``."""
     return f"{sf_dir.rstrip('/')}/{table}.parquet"
+
+
+def spread(df):
+    """Round-robin ``df`` over all cores when its source yields fewer splits than cores.
+
+    Sources stored as one unsplittable block (a single row group) would otherwise parse in
+    one task; large inputs already have more splits than cores and pass through unchanged.
+    """
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

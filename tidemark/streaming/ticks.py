@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import stable_sum
 from tidemark.operators import ticks
 from tidemark.schemas import TICK_FEED_SCHEMA
-from tidemark.session import run_dir, table_path, utc_session
+from tidemark.session import run_dir, spread, table_path, utc_session
 from tidemark.streaming import runner
 
 LATENESS = "1 hour"
@@ -30,7 +30,7 @@ def feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feed_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.schema(TICK_FEED_SCHEMA).parquet(table_path(sf_dir, "tick_feed"))
+    return spread(spark.read.schema(TICK_FEED_SCHEMA).parquet(table_path(sf_dir, "tick_feed")))
 
 
 def _ended_after(df: DataFrame, start_col: str, size_ms: int, mark: dt.datetime | None) -> DataFrame:
