@@ -171,3 +171,140 @@ def approx_trade_var(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-trade VaR at 95% and 97.5% from a quantile sketch, for very many trades."""
     utc_session(spark)
     return risk.approx_var(_silver_frame(spark, sf_dir))
+
+
+# DuckDB statements stating what the trade jobs return, over views named like the input tables.
+
+
+def _duckdb_layout(col: str, pattern: str, order: tuple[str, ...]) -> str:
+    """DuckDB expression: the wall time of ``col`` under one layout, or null."""
+    extract = {name: f"regexp_extract({col}, '{pattern}', {i + 1})::INT" for i, name in enumerate(order)}
+    fields = [extract["year"], extract["month"], extract["day"], extract.get("hour", "0"), extract.get("minute", "0"), extract.get("second", "0")]
+    text = "printf('%04d-%02d-%02d %02d:%02d:%02d', " + ", ".join(fields) + ")"
+    return f"CASE WHEN regexp_full_match({col}, '{pattern}') THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _duckdb_cascade(col: str) -> str:
+    from tidemark.functions.dates import TRADE_DATE_LAYOUTS
+
+    return "coalesce(" + ", ".join(_duckdb_layout(col, l.pattern.strip("^$"), l.order) for l in TRADE_DATE_LAYOUTS) + ")"
+
+
+def _duckdb_layout_number(col: str) -> str:
+    from tidemark.functions.dates import TRADE_DATE_LAYOUTS
+
+    whens = " ".join(
+        f"WHEN {_duckdb_layout(col, l.pattern.strip('^$'), l.order)} IS NOT NULL THEN {i}" for i, l in enumerate(TRADE_DATE_LAYOUTS, start=1)
+    )
+    return f"CASE {whens} ELSE 0 END"
+
+
+# Bronze typing: whole-number books, plain-decimal P&L rounded half up to cents.
+BRONZE_SQL = r"""
+SELECT TradeID AS trade_id,
+       CASE WHEN regexp_full_match(PortfolioId, '-?[0-9]+') THEN TRY_CAST(PortfolioId AS BIGINT) END AS portfolio_id,
+       businessDate AS business_date,
+       CASE WHEN regexp_full_match(PnL, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(PnL AS DECIMAL(35,2)) END AS pnl
+FROM trade_rows
+"""
+
+# Silver: the first layout that fits the whole date text and names a real time; the run stamp.
+SILVER_SQL = (
+    "WITH bronze AS (" + BRONZE_SQL + ")\n"
+    "SELECT trade_id, portfolio_id, " + _duckdb_cascade("business_date") + " AS business_ts,\n"
+    "       CAST(" + _duckdb_cascade("business_date") + " AS DATE) AS business_date,\n"
+    "       pnl, TIMESTAMP '2025-06-01 12:00:00' AS processed_at\nFROM bronze\n"
+)
+
+# Silver in text form.
+SILVER_TEXT_SQL = (
+    "WITH silver AS (" + SILVER_SQL + ")\n"
+    "SELECT trade_id, portfolio_id, strftime(business_ts, '%Y-%m-%d %H:%M:%S') AS business_ts,\n"
+    "       strftime(business_date, '%Y-%m-%d') AS business_date, CAST(pnl AS DOUBLE) AS pnl,\n"
+    "       '2025-06-01 12:00:00' AS processed_at\nFROM silver\n"
+)
+
+# Historical VaR: the total at zero-based position floor((1 - c) * n), computed in doubles.
+GOLD_VAR_SQL = (
+    "WITH silver AS (" + SILVER_SQL + r"""),
+specs(ord, label, grp, c) AS (VALUES
+  (0, 'VaR 95% per trade', 'trade', 0.95::DOUBLE),
+  (1, 'VaR 97.5% per trade', 'trade', 0.975::DOUBLE),
+  (2, 'VaR 95% across all trades', 'date', 0.95::DOUBLE),
+  (3, 'VaR 99% per book', 'book', 0.99::DOUBLE)),
+totals AS (
+  SELECT 'trade' AS grp, coalesce(sum(pnl), 0) AS total FROM silver GROUP BY trade_id
+  UNION ALL SELECT 'date', coalesce(sum(pnl), 0) FROM silver GROUP BY business_date
+  UNION ALL SELECT 'book', coalesce(sum(pnl), 0) FROM silver GROUP BY portfolio_id),
+ranked AS (
+  SELECT grp, total, row_number() OVER (PARTITION BY grp ORDER BY total) - 1 AS pos, count(*) OVER (PARTITION BY grp) AS n
+  FROM totals)
+SELECT s.label AS VaR_Type, CAST(r.total AS DOUBLE) AS Value
+FROM specs s LEFT JOIN ranked r ON r.grp = s.grp AND r.pos = floor((1.0::DOUBLE - s.c) * r.n)
+ORDER BY s.ord
+"""
+)
+
+# Five confidence levels per grouping, with n and k.
+VAR_SWEEP_SQL = (
+    "WITH silver AS (" + SILVER_SQL + r"""),
+levels(c) AS (VALUES (0.9::DOUBLE), (0.95::DOUBLE), (0.975::DOUBLE), (0.99::DOUBLE), (0.995::DOUBLE)),
+totals AS (
+  SELECT 'trade' AS grouping, coalesce(sum(pnl), 0) AS total FROM silver GROUP BY trade_id
+  UNION ALL SELECT 'business_date', coalesce(sum(pnl), 0) FROM silver GROUP BY business_date
+  UNION ALL SELECT 'portfolio', coalesce(sum(pnl), 0) FROM silver GROUP BY portfolio_id),
+ranked AS (
+  SELECT grouping, total, row_number() OVER (PARTITION BY grouping ORDER BY total) - 1 AS pos, count(*) OVER (PARTITION BY grouping) AS n
+  FROM totals),
+sizes AS (SELECT grouping, count(*) AS n FROM totals GROUP BY grouping),
+targets AS (SELECT grouping, c, n, CAST(floor((1.0::DOUBLE - c) * n) AS BIGINT) AS k FROM sizes CROSS JOIN levels)
+SELECT t.grouping, t.c AS confidence, t.n, t.k, CAST(r.total AS DOUBLE) AS value
+FROM targets t LEFT JOIN ranked r ON r.grouping = t.grouping AND r.pos = t.k
+"""
+)
+
+# 95% VaR of trade totals inside each book.
+VAR_PER_BOOK_SQL = (
+    "WITH silver AS (" + SILVER_SQL + r"""),
+totals AS (SELECT portfolio_id, trade_id, coalesce(sum(pnl), 0) AS total FROM silver GROUP BY portfolio_id, trade_id),
+ranked AS (
+  SELECT portfolio_id, total, row_number() OVER (PARTITION BY portfolio_id ORDER BY total) - 1 AS pos,
+         count(*) OVER (PARTITION BY portfolio_id) AS n
+  FROM totals)
+SELECT portfolio_id, any_value(n) AS n,
+       CAST(max(CASE WHEN pos = floor((1.0::DOUBLE - 0.95::DOUBLE) * n) THEN total END) AS DOUBLE) AS var_95
+FROM ranked GROUP BY portfolio_id
+"""
+)
+
+# Per trade: lines, total P&L and distinct books.
+TRADE_TOTALS_SQL = (
+    "WITH bronze AS (" + BRONZE_SQL + ")\n"
+    "SELECT trade_id, count(*) AS line_count, CAST(coalesce(sum(pnl), 0) AS DECIMAL(38,2)) AS total_pnl,\n"
+    "       count(DISTINCT portfolio_id) AS book_count\nFROM bronze GROUP BY trade_id\n"
+)
+
+# Per book and business date: lines, total P&L and distinct trades.
+PORTFOLIO_DAILY_SQL = (
+    "WITH silver AS (" + SILVER_SQL + ")\n"
+    "SELECT portfolio_id, business_date, count(*) AS line_count, CAST(coalesce(sum(pnl), 0) AS DECIMAL(38,2)) AS total_pnl,\n"
+    "       count(DISTINCT trade_id) AS trade_count\nFROM silver GROUP BY portfolio_id, business_date\n"
+)
+
+# Lines whose book, date or P&L cannot be typed, naming the failing checks in order.
+QUALITY_REJECTS_SQL = (
+    "WITH checked AS (SELECT TradeID, PortfolioId, businessDate, PnL, concat_ws(',',\n"
+    "  CASE WHEN NOT coalesce(regexp_full_match(PortfolioId, '-?[0-9]+'), false) THEN 'portfolio_id' END,\n"
+    "  CASE WHEN " + _duckdb_cascade("businessDate") + " IS NULL THEN 'business_date' END,\n"
+    "  CASE WHEN NOT coalesce(regexp_full_match(PnL, '-?[0-9]+(\\.[0-9]+)?'), false) OR TRY_CAST(PnL AS DECIMAL(35,2)) IS NULL THEN 'pnl' END\n"
+    ") AS reasons FROM trade_rows)\nSELECT * FROM checked WHERE reasons <> ''\n"
+)
+
+# Rows parsed by each date layout; 0 for none.
+DATE_LAYOUTS_SQL = (
+    "WITH numbered AS (SELECT " + _duckdb_layout_number("businessDate") + " AS layout FROM trade_rows),\n"
+    "layouts(layout) AS (VALUES (0), (1), (2), (3), (4), (5))\n"
+    "SELECT l.layout::INT AS layout, count(n.layout) AS row_count,\n"
+    "       CAST(count(n.layout) AS DOUBLE) / (SELECT count(*) FROM trade_rows) AS share\n"
+    "FROM layouts l LEFT JOIN numbered n ON n.layout = l.layout GROUP BY l.layout\n"
+)
