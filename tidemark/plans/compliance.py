@@ -110,3 +110,29 @@ def first_people(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
     top = people.orderBy("id").limit(n)
     numbered = row_ordinal(top, ["id"], name="position", start=1, buckets=1)
     return numbered.select(F.col("position").cast("int").alias("position"), "id", "full_name", "email", "signup_date", "transaction_amount")
+
+
+# DuckDB statements stating what the compliance jobs return, over views named like the inputs.
+
+# Masked people: SHA-256 hex of names and e-mails, other columns unchanged.
+MASK_SQL = """
+SELECT id, sha256(full_name) AS full_name, sha256(email) AS email, signup_date, transaction_amount
+FROM people_pii
+"""
+
+# Amount summary over the people table.
+AMOUNT_SUMMARY_SQL = """
+SELECT count(*) AS total_records, avg(transaction_amount) AS avg_amount,
+       max(transaction_amount) AS max_amount, min(transaction_amount) AS min_amount
+FROM people_pii
+"""
+
+# Zero-based rank of every person by id.
+ORDINAL_SQL = "SELECT id, row_number() OVER (ORDER BY id) - 1 AS ordinal FROM people_pii"
+
+# The ten smallest ids, masked, with a 1-based position.
+FIRST_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INT) AS position, id, sha256(full_name) AS full_name,
+       sha256(email) AS email, signup_date, transaction_amount
+FROM people_pii ORDER BY id LIMIT 10
+"""

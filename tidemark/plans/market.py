@@ -220,3 +220,44 @@ def lookback(spark: SparkSession, sf_dir: str, days_back: int = 7) -> DataFrame:
     """5-minute bars inside each request's lookback window, with the bounds as epoch seconds."""
     utc_session(spark)
     return quotes.lookback_window(quotes.normalize_intraday(payloads(spark, sf_dir), keep_request=True), days_back)
+
+
+# DuckDB statements stating what the stored-bar jobs return, over views named like the inputs.
+
+STORED_DATES_SQL = "SELECT DISTINCT ticker, date FROM stored_bars"
+
+DAY_COVERAGE_SQL = """
+SELECT ticker, date, count(*) AS bar_rows, count(DISTINCT datetime) AS distinct_bars,
+       min(datetime) AS first_bar, max(datetime) AS last_bar,
+       count(DISTINCT datetime) = 27 AND count(*) FILTER (WHERE NOT (
+           CAST(datetime AS DATE) = date AND extract(minute FROM datetime) % 15 = 0
+           AND extract(microsecond FROM datetime) % 60000000 = 0
+           AND strftime(datetime, '%H:%M:%S') BETWEEN '09:30:00' AND '16:00:00')) = 0 AS complete
+FROM stored_bars GROUP BY ticker, date
+"""
+
+DAILY_ROLLUP_SQL = """
+SELECT ticker, date,
+       min(open) FILTER (WHERE datetime = first_dt) AS open, max(high) AS high, min(low) AS low,
+       min(close) FILTER (WHERE datetime = last_dt) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bar_rows
+FROM (SELECT *, min(datetime) OVER (PARTITION BY ticker, date) AS first_dt, max(datetime) OVER (PARTITION BY ticker, date) AS last_dt
+      FROM stored_bars)
+GROUP BY ticker, date
+"""
+
+SORTED_BARS_SQL = """
+SELECT row_number() OVER (ORDER BY ticker, datetime DESC, inserted_at DESC, open, high, low, close, volume) AS position,
+       ticker, date, datetime, open, high, low, close, volume, inserted_at
+FROM stored_bars
+"""
+
+LAST_BARS_SQL = """
+SELECT ticker, CAST(recency AS INT) AS recency, datetime, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY datetime DESC, inserted_at DESC, close DESC) AS recency FROM stored_bars)
+WHERE recency <= 5
+"""
+
+QUALIFIED_SQL = """
+SELECT DISTINCT symbol, CASE WHEN contains(symbol, '.') THEN symbol ELSE symbol || '.US' END AS qualified
+FROM vendor_payloads WHERE endpoint IN ('eod', 'intraday_5m')
+"""

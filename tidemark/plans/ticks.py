@@ -44,3 +44,10 @@ def ohlcv(spark: SparkSession, sf_dir: str) -> DataFrame:
     utc_session(spark)
     unique = ticks.first_receipts(feed(spark, sf_dir))
     return ticks.ohlcv_bars(ticks.priced(ticks.ticks(unique), ticks.BAR_FEEDS))
+
+
+# DuckDB statement: first receipt of every (feed, message) text.
+DEDUP_SQL = """
+SELECT seq, feed, received_at, message FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, message ORDER BY seq) AS r FROM tick_feed) WHERE r = 1
+"""

@@ -81,3 +81,38 @@ def table_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     utc_session(spark)
     names = ("trade_rows", "gl_balances", "account_txns", "people_pii", "vendor_payloads", "stored_bars", "tick_feed", "order_topic", "message_types")
     return tables.row_counts({name: spark.read.parquet(table_path(sf_dir, name)) for name in names})
+
+
+# DuckDB statements stating what the transaction jobs return, over views named like the inputs.
+
+# Daily product summary.
+PRODUCT_DAILY_SQL = """
+SELECT transaction_date, product_name, count(*) AS txn_count,
+       CAST(coalesce(sum(amount_gbp), 0) AS DECIMAL(38,2)) AS total_gbp, CAST(avg(amount_gbp) AS DOUBLE) AS avg_gbp,
+       min(amount_gbp) AS min_gbp, max(amount_gbp) AS max_gbp, count(DISTINCT user_id) AS distinct_users
+FROM account_txns GROUP BY transaction_date, product_name
+"""
+
+# Transaction ids on two or more rows.
+ID_REPEATS_SQL = """
+SELECT transaction_id, count(*) AS row_count,
+       count(DISTINCT (transaction_id, user_id, product_name, transaction_date, amount_gbp)) AS distinct_rows,
+       count(DISTINCT user_id) AS users
+FROM account_txns GROUP BY transaction_id HAVING count(*) >= 2
+"""
+
+# The export read back equals the table.
+EXPORT_SQL = "SELECT transaction_id, user_id, product_name, transaction_date, amount_gbp FROM account_txns"
+
+# Row count of every input table.
+TABLE_COUNTS_SQL = """
+SELECT 'trade_rows' AS table_name, count(*) AS row_count FROM trade_rows
+UNION ALL SELECT 'gl_balances', count(*) FROM gl_balances
+UNION ALL SELECT 'account_txns', count(*) FROM account_txns
+UNION ALL SELECT 'people_pii', count(*) FROM people_pii
+UNION ALL SELECT 'vendor_payloads', count(*) FROM vendor_payloads
+UNION ALL SELECT 'stored_bars', count(*) FROM stored_bars
+UNION ALL SELECT 'tick_feed', count(*) FROM tick_feed
+UNION ALL SELECT 'order_topic', count(*) FROM order_topic
+UNION ALL SELECT 'message_types', count(*) FROM message_types
+"""
