@@ -20,20 +20,27 @@ def topic_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return runner.file_stream(spark, sf_dir, TOPIC_SCHEMA, glob="order_topic.parquet")
 
 
+def ingest_job(stream: DataFrame, p: runner.StreamPaths) -> DataFrame:
+    """Append every topic row decoded into the events table; returns the table."""
+    runner.append_to_folder(orders.decode_events(stream), p)
+    return stream.sparkSession.read.parquet(p.sink).select(*EVENT_COLUMNS)
+
+
 def ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode every topic row into the events table, exactly once through the checkpoint."""
     utc_session(spark)
-    p = runner.paths(run_dir(spark, "order_ingest"), "events")
-    runner.append_to_folder(orders.decode_events(topic_stream(spark, sf_dir)), p)
-    return spark.read.parquet(p.sink).select(*EVENT_COLUMNS)
+    return ingest_job(topic_stream(spark, sf_dir), runner.paths(run_dir(spark, "order_ingest"), "events"))
+
+
+def enrich_job(stream: DataFrame, lookup: DataFrame, p: runner.StreamPaths) -> DataFrame:
+    """Join each micro-batch of decoded JSON-object events with the static lookup and append."""
+    raw = orders.decode_events(stream, keep_raw=True).where(F.col("_is_object"))
+    enriched = orders.enrich_events(raw.select(*EVENT_COLUMNS), orders.lookup_side(lookup))
+    runner.append_to_folder(enriched, p)
+    return stream.sparkSession.read.parquet(p.sink)
 
 
 def enrich_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Join each micro-batch of decoded events with the static lookup; append the result."""
+    """Enrich streaming order events with the static message-type lookup as they arrive."""
     utc_session(spark)
-    p = runner.paths(run_dir(spark, "order_enrich"), "enriched")
-    raw = orders.decode_events(topic_stream(spark, sf_dir), keep_raw=True).where(F.col("_is_object"))
-    lookup = orders.lookup_side(message_types(spark, sf_dir))
-    enriched = orders.enrich_events(raw.select(*EVENT_COLUMNS), lookup)
-    runner.append_to_folder(enriched, p)
-    return spark.read.parquet(p.sink)
+    return enrich_job(topic_stream(spark, sf_dir), message_types(spark, sf_dir), runner.paths(run_dir(spark, "order_enrich"), "enriched"))

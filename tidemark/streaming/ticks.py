@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import stable_sum
+from tidemark.functions.dates import epoch_millis_to_wall
 from tidemark.operators import ticks
 from tidemark.schemas import TICK_FEED_SCHEMA
 from tidemark.session import run_dir, spread, table_path, utc_session
@@ -41,30 +42,42 @@ def _ended_after(df: DataFrame, start_col: str, size_ms: int, mark: dt.datetime
     return df.where(end > F.lit(mark))
 
 
+def capture_job(stream: DataFrame, p: runner.StreamPaths, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Write the feed rows received in ``[start, end)`` unchanged; returns the captured table."""
+    period = stream.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+    runner.append_to_folder(period, p)
+    return stream.sparkSession.read.schema(TICK_FEED_SCHEMA).parquet(p.sink)
+
+
 def capture(spark: SparkSession, sf_dir: str, start: dt.datetime = CAPTURE_START, end: dt.datetime = CAPTURE_END) -> DataFrame:
     """Record the raw feed received in ``[start, end)`` unchanged; count captured rows per feed."""
     utc_session(spark)
     p = runner.paths(run_dir(spark, "tick_capture"), "capture")
-    period = feed_stream(spark, sf_dir).where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-    runner.append_to_folder(period, p)
-    captured = spark.read.schema(TICK_FEED_SCHEMA).parquet(p.sink)
+    captured = capture_job(feed_stream(spark, sf_dir), p, start, end)
     return captured.groupBy("feed").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def decode_job(stream: DataFrame, p: runner.StreamPaths) -> DataFrame:
+    """Append every tick decoded into common typed columns; returns the table."""
+    runner.append_to_folder(ticks.decoded(ticks.ticks(stream)), p)
+    return stream.sparkSession.read.parquet(p.sink)
+
+
 def decode_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All four feeds decoded into common typed columns, continuously appended to a table."""
     utc_session(spark)
-    p = runner.paths(run_dir(spark, "tick_decode"), "decoded")
-    runner.append_to_folder(ticks.decoded(ticks.ticks(feed_stream(spark, sf_dir))), p)
-    return spark.read.parquet(p.sink)
+    return decode_job(feed_stream(spark, sf_dir), runner.paths(run_dir(spark, "tick_decode"), "decoded"))
 
 
-def last_price(spark: SparkSession, sf_dir: str, size_ms: int = 1000) -> DataFrame:
-    """One last crypto price per symbol per interval, closed windows appended, then the tail."""
-    utc_session(spark)
-    p = runner.paths(run_dir(spark, "tick_last_price"), "samples")
-    stream = ticks.priced(ticks.ticks(feed_stream(spark, sf_dir))).withWatermark("event_time", LATENESS)
-    windowed = stream.groupBy("symbol", F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
+def last_price_job(stream: DataFrame, batch: DataFrame, p: runner.StreamPaths, size_ms: int = 1000) -> DataFrame:
+    """Closed sampling windows appended by the stream, plus the windows still open at the end.
+
+    ``batch`` is the same input read as a table; it supplies only windows ending after the
+    stream's final watermark, which the stream has not emitted.
+    """
+    spark = stream.sparkSession
+    watermarked = ticks.priced(ticks.ticks(stream)).withWatermark("event_time", LATENESS)
+    windowed = watermarked.groupBy("symbol", F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
         F.max(F.struct("timestamp_ms", "seq", "price")).alias("b")
     )
     rows = windowed.select(
@@ -72,15 +85,22 @@ def last_price(spark: SparkSession, sf_dir: str, size_ms: int = 1000) -> DataFra
         F.col("w.start").alias("window_start"),
         F.bround(F.col("b.price"), 2).alias("price"),
         F.col("b.timestamp_ms").alias("timestamp_ms"),
-        F.date_format(F.timestamp_add("MILLISECOND", F.col("b.timestamp_ms"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")), "yyyy-MM-dd HH:mm:ss").alias("datetime"),
+        F.date_format(epoch_millis_to_wall(F.col("b.timestamp_ms")), "yyyy-MM-dd HH:mm:ss").alias("datetime"),
     )
     query = runner.append_to_folder(rows, p)
     emitted = spark.read.parquet(p.sink)
     mark = runner.final_watermark(query)
-    tail = _ended_after(ticks.last_price_per_window(ticks.priced(ticks.ticks(feed_batch(spark, sf_dir))), size_ms), "window_start", size_ms, mark)
+    tail = _ended_after(ticks.last_price_per_window(ticks.priced(ticks.ticks(batch)), size_ms), "window_start", size_ms, mark)
     return emitted.unionByName(tail)
 
 
+def last_price(spark: SparkSession, sf_dir: str, size_ms: int = 1000) -> DataFrame:
+    """One last crypto price per symbol per interval, closed windows appended, then the tail."""
+    utc_session(spark)
+    p = runner.paths(run_dir(spark, "tick_last_price"), "samples")
+    return last_price_job(feed_stream(spark, sf_dir), feed_batch(spark, sf_dir), p, size_ms)
+
+
 def price_snapshots(spark: SparkSession, sf_dir: str, size_s: int = 60) -> DataFrame:
     """At every interval, each crypto symbol's latest known price, repeated while it is silent.
 
@@ -88,32 +108,38 @@ def price_snapshots(spark: SparkSession, sf_dir: str, size_s: int = 60) -> DataF
     watermark); the carry-forward over intervals is then a per-symbol window over the
     interval grid, whose size follows the time span and not the tick count.
     """
-    size_ms = size_s * 1000
-    last = last_price(spark, sf_dir, size_ms).select("symbol", "window_start", "price", "timestamp_ms")
+    last = last_price(spark, sf_dir, size_s * 1000).select("symbol", "window_start", "price", "timestamp_ms")
+    return snapshots_from_samples(last, size_s)
+
+
+def snapshots_from_samples(last: DataFrame, size_s: int) -> DataFrame:
+    """Carry each symbol's last sample forward to the last interval of the whole feed."""
     final = last.agg(F.max("window_start")).first()[0]
     if final is None:
-        return last.select("symbol", "window_start", "price", "timestamp_ms")
+        return last
     return ticks.carry_forward(last, F.lit(final), size_s)
 
 
-def latest_price_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A latest-price table per crypto symbol, upserted every micro-batch; returns the final table."""
-    utc_session(spark)
-    root = run_dir(spark, "tick_latest_price")
-    p = runner.paths(root, "latest")
-    stream = ticks.priced(ticks.ticks(feed_stream(spark, sf_dir)))
-    best = stream.groupBy("symbol").agg(F.max(F.struct("timestamp_ms", "seq", "price")).alias("b")).select(
+def latest_price_job(stream: DataFrame, p: runner.StreamPaths) -> DataFrame:
+    """Upsert the newest crypto tick of each symbol every micro-batch; returns the final table."""
+    spark = stream.sparkSession
+    best = ticks.priced(ticks.ticks(stream)).groupBy("symbol").agg(F.max(F.struct("timestamp_ms", "seq", "price")).alias("b")).select(
         "symbol", F.col("b.price").alias("price"), F.col("b.timestamp_ms").alias("timestamp_ms"), F.col("b.seq").alias("seq")
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, p.sink, batch_id)
 
-    writer = best.writeStream.outputMode("update").foreachBatch(upsert)
-    runner.run_available(writer, p.checkpoint)
+    runner.run_available(best.writeStream.outputMode("update").foreachBatch(upsert), p.checkpoint)
     return read_latest(spark, p.sink)
 
 
+def latest_price_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A latest-price table per crypto symbol, upserted every micro-batch; returns the final table."""
+    utc_session(spark)
+    return latest_price_job(feed_stream(spark, sf_dir), runner.paths(run_dir(spark, "tick_latest_price"), "latest"))
+
+
 def _versions(spark: SparkSession, table: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -150,12 +176,10 @@ def upsert_latest(batch: DataFrame, table: str, batch_id: int) -> None:
     out.write.mode("overwrite").parquet(f"{table}/version={batch_id:012d}")
 
 
-def ohlcv_stream(spark: SparkSession, sf_dir: str, size_ms: int = 15 * 60 * 1000) -> DataFrame:
-    """Fifteen-minute bars from crypto and US ticks, redeliveries dropped within the stream."""
-    utc_session(spark)
-    p = runner.paths(run_dir(spark, "tick_ohlcv"), "bars")
-    raw = feed_stream(spark, sf_dir)
-    parsed = ticks.ticks(raw).withColumn("event_time", F.timestamp_millis("timestamp_ms")).withWatermark("event_time", LATENESS)
+def ohlcv_job(stream: DataFrame, batch: DataFrame, p: runner.StreamPaths, size_ms: int = 15 * 60 * 1000) -> DataFrame:
+    """Bars of closed windows appended by the stream, plus the bars of windows still open."""
+    spark = stream.sparkSession
+    parsed = ticks.ticks(stream).withColumn("event_time", F.timestamp_millis("timestamp_ms")).withWatermark("event_time", LATENESS)
     unique = parsed.dropDuplicatesWithinWatermark(["feed", "message"])
     priced = unique.where(F.col("feed").isin(*ticks.BAR_FEEDS)).withColumn("price", ticks.number("p")).where(F.col("price").isNotNull())
     volume = F.when(F.col("feed") == "crypto", ticks.number("q")).when(F.col("feed") == "us", ticks.number("v"))
@@ -171,5 +195,12 @@ def ohlcv_stream(spark: SparkSession, sf_dir: str, size_ms: int = 15 * 60 * 1000
     query = runner.append_to_folder(bars, p)
     emitted = spark.read.parquet(p.sink)
     mark = runner.final_watermark(query)
-    batch = ticks.ohlcv_bars(ticks.priced(ticks.ticks(ticks.first_receipts(feed_batch(spark, sf_dir))), ticks.BAR_FEEDS), size_ms)
-    return emitted.unionByName(_ended_after(batch, "window_start", size_ms, mark))
+    tail = ticks.ohlcv_bars(ticks.priced(ticks.ticks(ticks.first_receipts(batch)), ticks.BAR_FEEDS), size_ms)
+    return emitted.unionByName(_ended_after(tail, "window_start", size_ms, mark))
+
+
+def ohlcv_stream(spark: SparkSession, sf_dir: str, size_ms: int = 15 * 60 * 1000) -> DataFrame:
+    """Fifteen-minute bars from crypto and US ticks, redeliveries dropped within the stream."""
+    utc_session(spark)
+    p = runner.paths(run_dir(spark, "tick_ohlcv"), "bars")
+    return ohlcv_job(feed_stream(spark, sf_dir), feed_batch(spark, sf_dir), p, size_ms)
