@@ -82,12 +82,14 @@ def select_ranks(
 
     ``values`` must hold no null in ``column``. A position outside ``[0, n)`` gives None.
     Narrowing compares the value as a double, which keeps the order of any numeric type;
-    the final pick orders by the exact value.
+    the final pick orders by the exact value. Positions whose candidates end in the same
+    bracket are read by one bounded top-k job.
     """
     exact = F.col(column)
     key = exact.cast("double")
     n = values.count() if count is None else count
     out: dict[int, Any] = {}
+    brackets: dict[tuple[float | None, float | None], list[tuple[int, int]]] = {}
     for rank in sorted(set(int(r) for r in ranks)):
         if rank < 0 or rank >= n:
             out[rank] = None
@@ -108,13 +110,17 @@ def select_ranks(
             below, upto = int(row["below"]), int(row["upto"])
             if below <= pos < upto and upto - below < size:
                 lo, hi, pos, size = a, b, pos - below, upto - below
-                width = max(width, 8 * relative_error)
             elif width >= 0.5:
                 break
             else:
                 width *= 4
-        picked = _bracket(values, key, lo, hi).orderBy(exact).offset(pos).limit(1).collect()
-        out[rank] = picked[0][0] if picked else None
+        brackets.setdefault((lo, hi), []).append((rank, pos))
+    for (lo, hi), wanted in brackets.items():
+        first = min(p for _, p in wanted)
+        last = max(p for _, p in wanted)
+        picked = _bracket(values, key, lo, hi).orderBy(exact).offset(first).limit(last - first + 1).collect()
+        for rank, pos in wanted:
+            out[rank] = picked[pos - first][0] if pos - first < len(picked) else None
     return out
 
 

@@ -105,19 +105,49 @@ def historical_var(totals: DataFrame, confidences: Sequence[float], column: str
     return out
 
 
+def totals_by_sets(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """P&L totals for each key in one aggregation: ``(_set, total)`` with ``_set`` the key's index.
+
+    One shuffle serves every key (grouping sets); a null key value is a group of its own,
+    told apart from the rolled-up keys by the grouping id.
+    """
+    n = len(keys)
+    sets = silver.groupingSets([[k] for k in keys], *keys).agg(
+        F.coalesce(F.sum("pnl"), F.lit(0).cast(TOTAL_TYPE)).alias("total"),
+        F.grouping_id().alias("_gid"),
+    )
+    # grouping_id has a 1 bit for each key rolled up; the set of key i leaves only bit n-1-i clear.
+    which = F.lit(None).cast("int")
+    for i in range(n):
+        which = F.when(F.col("_gid") == F.lit(((1 << n) - 1) ^ (1 << (n - 1 - i))), F.lit(i)).otherwise(which)
+    return sets.select(which.alias("_set"), "total")
+
+
+def var_by_key(silver: DataFrame, wanted: dict[str, Sequence[float]]) -> dict[str, dict[float, tuple[int, int, float | None]]]:
+    """For each key and confidence: ``(n, k, value)`` of historical VaR over that key's totals."""
+    keys = list(wanted)
+    totals = persist(totals_by_sets(silver, keys))
+    try:
+        sizes = {int(r["_set"]): int(r["count"]) for r in totals.groupBy("_set").count().collect()}
+        out: dict[str, dict[float, tuple[int, int, float | None]]] = {}
+        for i, key in enumerate(keys):
+            n = sizes.get(i, 0)
+            ranks = {c: rank_for_confidence(n, c) for c in wanted[key]}
+            values = select_ranks(totals.where(F.col("_set") == i).select("total"), "total", list(ranks.values()), count=n)
+            out[key] = {c: (n, k, None if values.get(k) is None else float(values[k])) for c, k in ranks.items()}
+    finally:
+        totals.unpersist()
+    return out
+
+
 def gold_var(silver: DataFrame, specs: Sequence[VarSpec] = GOLD_VAR_SPECS) -> DataFrame:
     """One row per spec, in order: ``VaR_Type`` label and ``Value`` as a double."""
-    spark = silver.sparkSession
-    by_key: dict[str, list[VarSpec]] = {}
+    wanted: dict[str, list[float]] = {}
     for spec in specs:
-        by_key.setdefault(spec.key, []).append(spec)
-    figures: dict[str, float | None] = {}
-    for key, group in by_key.items():
-        result = historical_var(pnl_totals(silver, key), [s.confidence for s in group])
-        for spec in group:
-            figures[spec.label] = result[spec.confidence][2]
-    rows = [(i, spec.label, figures[spec.label]) for i, spec in enumerate(specs)]
-    return spark.createDataFrame(rows, "ordinal int, VaR_Type string, Value double").orderBy("ordinal").drop("ordinal")
+        wanted.setdefault(spec.key, []).append(spec.confidence)
+    result = var_by_key(silver, wanted)
+    rows = [(i, spec.label, result[spec.key][spec.confidence][2]) for i, spec in enumerate(specs)]
+    return silver.sparkSession.createDataFrame(rows, "ordinal int, VaR_Type string, Value double").orderBy("ordinal").drop("ordinal")
 
 
 def var_sweep(
@@ -126,11 +156,11 @@ def var_sweep(
     confidences: Sequence[float] = (0.9, 0.95, 0.975, 0.99, 0.995),
 ) -> DataFrame:
     """Historical VaR for each grouping and confidence, with the group count and chosen rank."""
+    result = var_by_key(silver, {key: list(confidences) for _, key in groupings})
     rows = []
     for name, key in groupings:
-        result = historical_var(pnl_totals(silver, key), confidences)
         for c in confidences:
-            n, k, v = result[c]
+            n, k, v = result[key][c]
             rows.append((name, float(c), n, k, v))
     return silver.sparkSession.createDataFrame(rows, "grouping string, confidence double, n bigint, k bigint, value double")
 

@@ -6,11 +6,14 @@ sits in the shared folder and replacing a table never touches another job's file
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(ValueError):
     """Raised when a job's source table does not exist."""
@@ -38,15 +41,19 @@ def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFra
 def replace_table(df: DataFrame, name: str, location: str, fmt: str = "parquet", compression: str | None = None) -> int:
     """Replace table ``name`` with the rows of ``df``, stored at ``location``; return the stored row count.
 
-    The count comes from the written table's file metadata, not from a second run of ``df``.
+    The count is observed while the rows are written, not by a second scan.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format(fmt).option("path", location)
+    seen = Observation(f"stored_{name}")
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.mode("overwrite").format(fmt).option("path", location)
     if compression:
         writer = writer.option("compression", compression)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer.saveAsTable(name)
-    return spark.table(name).count()
+    stored = int(seen.get["rows"])
+    log.info("replaced table %s with %d rows", name, stored)
+    return stored
 
 
 def append_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -> None:
