@@ -15,7 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemark.functions.dates import parse_wall_time
 from tidemark.operators import bars, quotes
 from tidemark.operators.ranking import row_ordinal
 from tidemark.schemas import BAR_COLUMNS, STORED_BARS_SCHEMA
@@ -23,6 +25,7 @@ from tidemark.session import run_dir, table_path, utc_session
 from tidemark.sources import files, tables
 
 LOAD_RUN_TS = dt.datetime(2025, 5, 1, 6, 0, 0)
+STAGED_REPLAY_SCHEMA = T.StructType([*STORED_BARS_SCHEMA.fields, T.StructField("run_day", T.DateType())])
 
 
 class ConstraintViolation(ValueError):
@@ -99,26 +102,63 @@ def load_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/rejects")
 
 
+def replay_candidates(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows each run day of a replay appends, computed for all days in one plan.
+
+    A run appends a ``(ticker, date)`` pair only if no stored row and no earlier run has it,
+    and then appends every candidate bar of that pair from its own responses. So a pair
+    is appended exactly by the first run day whose candidates hold it, which one grouped
+    minimum finds without running the days one after another.
+    """
+    intraday = landed.where(F.col("endpoint") == "intraday_15min").withColumn("_day", F.to_date("requested_at"))
+    entries = intraday.select(
+        F.col("symbol").alias("ticker"),
+        "requested_at",
+        "_day",
+        F.explode(F.from_json("payload", bars.INTRADAY_RESPONSE).getField(bars.SERIES_KEY)).alias("key", "_v"),
+    )
+    typed = entries.select(
+        "ticker",
+        "requested_at",
+        "_day",
+        parse_wall_time(F.col("key")).alias("datetime"),
+        *[F.col("_v").getField(src).try_cast(bars.PRICE_TYPE).alias(name) for name, src in bars.VALUE_KEYS],
+        F.col("_v").getField(bars.VOLUME_KEY).try_cast("int").alias("volume"),
+    ).where(bars.in_market_hours(F.col("datetime")))
+    values = F.struct(*[F.col(c) for c in (*bars.PRICE_FIELDS, "volume")])
+    per_day = typed.groupBy("_day", "ticker", "datetime").agg(F.max_by(values, F.col("requested_at")).alias("_v")).select(
+        "_day", "ticker", F.to_date("datetime").alias("date"), "datetime", *[F.col(f"_v.{c}").alias(c) for c in (*bars.PRICE_FIELDS, "volume")]
+    )
+    fresh = bars.new_dates_only(per_day, stored)
+    first = fresh.groupBy("ticker", "date").agg(F.min("_day").alias("_day"))
+    chosen = fresh.join(first, ["ticker", "date", "_day"], "inner")
+    return chosen.withColumn("inserted_at", F.date_add(F.col("_day"), 1).cast("timestamp_ntz"))
+
+
 def replay(spark: SparkSession, landed: DataFrame, store: BarStore) -> DataFrame:
     """Replay the daily load over every landed UTC day in order; returns all appended rows.
 
-    Each run sees what earlier runs appended. A day is marked done by its staged folder
-    and its ``inserted_at``; a stopped replay resumes at the first day whose stamp is not
-    yet in the table.
+    The rows of every run day are staged in one job against the table as it stands, then
+    appended one day at a time in date order. Days already appended contribute nothing
+    when staged again, so a stopped replay resumes at the first day not yet appended and a
+    finished replay run again appends nothing.
     """
-    intraday = landed.where(F.col("endpoint") == "intraday_15min").withColumn("_day", F.to_date("requested_at"))
-    days = [r["_day"] for r in intraday.select("_day").distinct().orderBy("_day").collect()]
-    done = {r[0] for r in store.read(spark).select("inserted_at").distinct().collect()}
-    for day in days:
-        stamp_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        name = f"day={day.isoformat()}"
-        if stamp_ts in done:
-            continue
-        runs = intraday.where(F.col("_day") == F.lit(day)).drop("_day")
-        incremental_load(spark, runs, store, stamp_ts, run_name=name)
-    if not days:
-        return spark.createDataFrame([], STORED_BARS_SCHEMA)
-    return spark.read.schema(STORED_BARS_SCHEMA).parquet(*[f"{store.work}/staged/day={d.isoformat()}" for d in days])
+    staged = f"{store.work}/staged_replay"
+    candidates = replay_candidates(landed, stored_dates_of(store.read(spark)))
+    tables.write_parquet(candidates.select(*BAR_COLUMNS, F.col("_day").alias("run_day")), staged, partition_by=["run_day"])
+    written = spark.read.schema(STAGED_REPLAY_SCHEMA).parquet(staged)
+    for (day,) in written.select("run_day").distinct().orderBy("run_day").collect():
+        rows = spark.read.schema(STORED_BARS_SCHEMA).parquet(f"{staged}/run_day={day.isoformat()}")
+        broken = check_constraints(rows).first()
+        if broken["not_null"] or broken["ticker_length"]:
+            raise ConstraintViolation(f"bars of {day} break the table constraints: {broken.asDict()}")
+        tables.write_parquet(rows, store.table, mode="append")
+    return written.select(*BAR_COLUMNS)
+
+
+def stored_dates_of(stored: DataFrame) -> DataFrame:
+    """Distinct ``(ticker, date)`` of the bar table before the replay starts."""
+    return stored.select("ticker", "date").distinct()
 
 
 def load_replay(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,6 +55,16 @@ def file_stream(
     return reader.load(folder)
 
 
+def spread_stream(stream: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread each micro-batch over ``partitions`` tasks (default: all cores) before heavy parsing.
+
+    A topic or a landing folder often yields fewer input splits per micro-batch than there
+    are cores; the round-robin exchange is deterministic, so a retried batch sees the same rows.
+    """
+    n = partitions or stream.sparkSession.sparkContext.defaultParallelism
+    return stream.repartition(n)
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
     """A topic read as a stream with its metadata columns (needs the Kafka connector)."""
     return (

@@ -27,7 +27,7 @@ CAPTURE_END = dt.datetime(2025, 4, 30, tzinfo=dt.timezone.utc)
 
 
 def feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return runner.file_stream(spark, sf_dir, TICK_FEED_SCHEMA, glob="tick_feed.parquet")
+    return runner.spread_stream(runner.file_stream(spark, sf_dir, TICK_FEED_SCHEMA, glob="tick_feed.parquet"))
 
 
 def feed_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
