@@ -55,12 +55,19 @@ def test_second_load_appends_nothing(spark, small):
 def test_replay_resumes_and_adds_nothing_twice(spark, small):
     from tidemark.session import run_dir
 
-    store = market.seed_store(spark, market.stored_bars(spark, small), run_dir(spark, "test_replay"))
+    stored = market.stored_bars(spark, small)
     landed = market.payloads(spark, small)
-    once = market.replay(spark, landed, store).count()
-    again = market.replay(spark, landed, store).count()
-    assert once == again
-    assert store.read(spark).count() == market.stored_bars(spark, small).count() + once
+    whole = market.seed_store(spark, stored, run_dir(spark, "test_replay"))
+    full = sorted(map(tuple, market.replay(spark, landed, whole).collect()), key=repr)
+    assert market.replay(spark, landed, whole).count() == 0
+    assert whole.read(spark).count() == stored.count() + len(full)
+    # A replay stopped after the first half of the days, then started again.
+    days = sorted(r[0] for r in landed.select(F.to_date("requested_at")).distinct().collect())
+    cut = days[len(days) // 2]
+    halted = market.seed_store(spark, stored, run_dir(spark, "test_replay_halted"))
+    first = market.replay(spark, landed.where(F.to_date("requested_at") < F.lit(cut)), halted).collect()
+    rest = market.replay(spark, landed, halted).collect()
+    assert sorted(map(tuple, first + rest), key=repr) == full
 
 
 def test_coverage_and_rollup(spark):
