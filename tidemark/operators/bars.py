@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_wall_time
+from tidemark.operators.relational import compute_once
 from tidemark.schemas import INTRADAY_RESPONSE, PRICE_TYPE
 
 SERIES_KEY = "Time Series (15min)"
@@ -111,8 +112,9 @@ def intraday_rejects(payloads: DataFrame, endpoint: str = "intraday_15min") -> D
         text = F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get("_v", f"$['{key}']", "string"))
         reason = F.when(present, F.lit(key)).otherwise(reason)
         message = F.when(present, text).otherwise(message)
-    with_raw = payloads.where(F.col("endpoint") == endpoint).select(
-        "symbol", "requested_at", F.col("payload").alias("_raw"), F.try_parse_json("payload").alias("_v")
+    with_raw = compute_once(
+        payloads.where(F.col("endpoint") == endpoint).select("symbol", "requested_at", F.col("payload").alias("_raw")),
+        F.try_parse_json("_raw").alias("_v"),
     )
     return with_raw.where(~has_series).select("symbol", "requested_at", reason.alias("reason"), message.alias("message"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import stable_avg
+from tidemark.operators.relational import compute_once
 from tidemark.schemas import ORDER_EVENT_FIELDS, ORDER_EVENT_SCHEMA, ORDER_TIME_FORMAT
 
 # Largest lookup that may be shipped whole to every task.
@@ -20,18 +21,21 @@ LOOKUP_BROADCAST_ROWS = 100_000
 def decode_events(topic: DataFrame, keep_raw: bool = False) -> DataFrame:
     """``partition, offset`` and the nine decoded fields of every topic row."""
     text = F.col("value").cast("string")
-    decoded = F.from_json(text, ORDER_EVENT_SCHEMA)
-    is_object = F.json_object_keys(text).isNotNull()
+    parsed = compute_once(
+        topic,
+        F.from_json(text, ORDER_EVENT_SCHEMA).alias("_d"),
+        F.json_object_keys(text).isNotNull().alias("_is_object"),
+    )
     fields = []
     for name in ORDER_EVENT_FIELDS:
-        value = decoded.getField(name)
+        value = F.col("_d").getField(name)
         if name == "timestamp":
             value = _event_time(value)
-        fields.append(F.when(is_object, value).alias(name))
+        fields.append(F.when(F.col("_is_object"), value).alias(name))
     cols = [F.col("partition"), F.col("offset"), *fields]
     if keep_raw:
-        cols += [is_object.alias("_is_object"), F.col("timestamp").alias("_broker_ts"), F.col("value").alias("_value")]
-    return topic.select(*cols)
+        cols += ["_is_object", F.col("timestamp").alias("_broker_ts"), F.col("value").alias("_value")]
+    return parsed.select(*cols)
 
 
 def _event_time(text):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import epoch_millis_to_wall
 from tidemark.functions.numbers import json_boolean, json_number_or_text, json_text, json_whole_number, stable_sum
+from tidemark.operators.relational import compute_once
 
 # Short keys of each feed and their names.
 FEED_KEYS = {
@@ -42,10 +43,9 @@ def parse_messages(feed: DataFrame) -> DataFrame:
 
     ``reason`` is null for a tick, else ``unparseable``, ``no_symbol`` or ``no_time``.
     """
-    # One parse per message. The members come out of a generator so that filters on the
-    # classification stay above it instead of being pushed down with the parse inlined.
+    # One parse per message, kept below the classification filters.
     members = F.try_variant_get(F.try_parse_json("message"), "$", _MEMBERS)
-    parsed = feed.select(*feed.columns, F.inline(F.array(F.struct(members.alias("_m")))))
+    parsed = compute_once(feed, members.alias("_m"))
     is_object = F.col("_m").isNotNull()
     symbol = json_text(_member("s"))
     t = json_whole_number(_member("t"), "bigint")
