@@ -121,3 +121,33 @@ def test_lookup_validation(spark):
     assert not any(orders.validate_lookup(good).values())
     bad = spark.createDataFrame([("A", "x"), ("A", None), ("AB", "z"), (None, "w")], "message_type string, order_book_impact string")
     assert orders.validate_lookup(bad) == {"null_code": 1, "bad_length": 1, "repeats": 2, "null_impact": 1}
+
+
+def test_each_feed_names_its_keys(spark):
+    msgs = [
+        ("forex", json.dumps({"s": "EURUSD", "a": 1.1, "b": "1.0", "dc": 0.1, "dd": 0.01, "t": 5})),
+        ("us", json.dumps({"s": "AAA", "p": 10, "v": 3, "c": [12, 37], "dp": False, "ms": "open", "t": 6})),
+        ("us-quote", json.dumps({"s": "AAA", "ap": 10.5, "as": 2, "bp": 10.4, "bs": 1, "t": 7})),
+    ]
+    t = ticks.ticks(_feed(spark, msgs))
+    fx = ticks.normalize_feed(t, "forex").first()
+    assert (fx["ask"], fx["bid"], fx["daily_change_pct"]) == (1.1, 1.0, 0.1)
+    us = ticks.normalize_feed(t, "us").first()
+    assert (us["price"], us["volume"], us["condition"], us["market_status"]) == (10.0, 3.0, "[12,37]", "open")
+    q = ticks.normalize_feed(t, "us-quote").first()
+    assert (q["ask_price"], q["ask_size"], q["bid_price"], q["bid_size"]) == (10.5, 2.0, 10.4, 1.0)
+    assert ticks.filter_symbols(t, ["EURUSD"]).count() == 1
+    assert ticks.filter_symbols(t, spark.createDataFrame([("AAA",)], "symbol string")).count() == 2
+
+
+def test_topic_folder_round_trip(spark):
+    import tempfile
+
+    from tidemark.sources.topic import publish, topic_scan
+
+    folder = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    decoded = orders.decode_events(_topic(spark, [_event(), _event(tracking_number="t2")]))
+    messages = orders.encode_events(decoded).withColumn("topic", F.lit("orders")).withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
+    publish(messages.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType"), folder)
+    back = orders.decode_events(topic_scan(spark, folder))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, decoded.collect()))

@@ -30,7 +30,7 @@ SIZE_KEY = {"crypto": "q", "us": "v"}
 
 
 # Every member any feed uses, pulled out of the parsed message in one pass.
-MEMBER_KEYS = ("s", "t", "p", "q", "v", "a", "b", "ap", "bp", "dc", "dd", "ppms")
+MEMBER_KEYS = ("s", "t", "p", "q", "v", "a", "b", "ap", "as", "bp", "bs", "c", "dc", "dd", "dp", "ms", "ppms")
 _MEMBERS = "struct<" + ", ".join(f"`{k}`: variant" for k in MEMBER_KEYS) + ">"
 
 
@@ -99,6 +99,41 @@ def normalize_crypto(ticks_df: DataFrame) -> DataFrame:
     )
 
 
+def normalize_feed(ticks_df: DataFrame, feed: str) -> DataFrame:
+    """Ticks of one feed with its short keys named, plus UTC time columns.
+
+    Numeric members read as doubles (numbers or decimal text); of the US trade feed, ``c`` is
+    kept as JSON text, ``dp`` as a boolean and ``ms`` as text. An unknown feed only gets its
+    symbol and time columns.
+    """
+    rows = ticks_df.where(F.col("feed") == feed)
+    named = []
+    for key, name in FEED_KEYS.get(feed, {}).items():
+        if key == "c":
+            named.append(F.to_json(_member(key)).alias(name))
+        elif key == "dp":
+            named.append(json_boolean(_member(key)).alias(name))
+        elif key == "ms":
+            named.append(json_text(_member(key)).alias(name))
+        else:
+            named.append(number(key).alias(name))
+    return rows.select(
+        F.date_format(epoch_millis_to_wall(F.col("timestamp_ms")), "yyyy-MM-dd HH:mm:ss").alias("datetime_str"),
+        F.timestamp_millis("timestamp_ms").alias("datetime"),
+        "symbol",
+        "seq",
+        *named,
+        "timestamp_ms",
+    )
+
+
+def filter_symbols(ticks_df: DataFrame, symbols: DataFrame | list[str]) -> DataFrame:
+    """Ticks of subscribed symbols only: a list literal, or a semi join with a symbol table."""
+    if isinstance(symbols, list):
+        return ticks_df.where(F.col("symbol").isin(symbols))
+    return ticks_df.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+
+
 def first_receipts(feed: DataFrame) -> DataFrame:
     """One row per ``(feed, message)`` text: the row with the smallest ``seq``."""
     best = feed.groupBy("feed", "message").agg(F.min_by(F.struct("seq", "received_at"), F.col("seq")).alias("r"))
