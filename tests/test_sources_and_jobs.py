@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import duckdb_rows, rows_of
-from tidemark.plans import compliance, ledger, market, ticks, trades, transactions
+from tidemark.plans import compliance, ledger, market, orders, ticks, trades, transactions
+from tidemark.streaming import orders as stream_orders
+from tidemark.streaming import ticks as stream_ticks
 from tidemark.session import run_dir
 from tidemark.sources import files, tables
 
@@ -42,10 +44,23 @@ JOBS = [
     (market.latest_bars, market.LAST_BARS_SQL),
     (market.qualified, market.QUALIFIED_SQL),
     (ticks.dedup, ticks.DEDUP_SQL),
+    (ticks.quarantined, ticks.QUARANTINE_SQL),
+    (ticks.latest, ticks.LATEST_SQL),
+    (ticks.normalize, ticks.NORMALIZE_SQL),
+    (ticks.ohlcv, ticks.OHLCV_SQL),
+    (stream_ticks.decode_stream, ticks.DECODE_SQL),
+    (stream_ticks.ohlcv_stream, ticks.OHLCV_SQL),
+    (orders.decode, orders.DECODE_SQL),
+    (stream_orders.ingest, orders.DECODE_SQL),
+    (orders.enriched, orders.ENRICHED_SQL),
+    (stream_orders.enrich_stream, orders.ENRICHED_SQL),
+    (orders.dedup, orders.DEDUP_SQL),
+    (orders.quarantined, orders.QUARANTINE_SQL),
+    (orders.impact, orders.IMPACT_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+@pytest.mark.parametrize("job,sql", JOBS, ids=[f"{j.__module__.rsplit('.', 1)[-1]}.{j.__name__}" for j, _ in JOBS])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)

@@ -51,3 +51,71 @@ DEDUP_SQL = """
 SELECT seq, feed, received_at, message FROM (
   SELECT *, row_number() OVER (PARTITION BY feed, message ORDER BY seq) AS r FROM tick_feed) WHERE r = 1
 """
+
+# The feed parsed in DuckDB: ``j`` the message when it is valid JSON, ``s`` and ``t`` when typed right.
+_PARSED_FEED_SQL = r"""
+parsed AS (
+  SELECT *, CASE WHEN json_valid(message) THEN CAST(message AS JSON) END AS j FROM tick_feed
+),
+typed AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.s') = 'VARCHAR' THEN j->>'$.s' END AS sym,
+    CASE WHEN json_type(j, '$.t') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.t' AS BIGINT) END AS t
+  FROM parsed
+),
+classified AS (
+  SELECT *,
+    CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'unparseable'
+         WHEN sym IS NULL OR sym = '' THEN 'no_symbol'
+         WHEN t IS NULL THEN 'no_time' END AS reason
+  FROM typed
+)"""
+
+
+def _duckdb_number(key: str) -> str:
+    """DuckDB: a member that is a JSON number, or text holding a plain decimal, as a double."""
+    return (
+        f"CASE WHEN json_type(j, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(j->>'$.{key}' AS DOUBLE) "
+        f"WHEN json_type(j, '$.{key}') = 'VARCHAR' AND regexp_full_match(j->>'$.{key}', '-?[0-9]+(\\.[0-9]+)?') THEN CAST(j->>'$.{key}' AS DOUBLE) END"
+    )
+
+
+# Rows that are not ticks, with the reason.
+QUARANTINE_SQL = "WITH " + _PARSED_FEED_SQL + "\nSELECT seq, feed, received_at, message, reason FROM classified WHERE reason IS NOT NULL\n"
+
+# Last tick of each feed and symbol.
+LATEST_SQL = (
+    "WITH " + _PARSED_FEED_SQL + ",\nranked AS (SELECT *, row_number() OVER (PARTITION BY feed, sym ORDER BY t DESC, seq DESC) AS r "
+    "FROM classified WHERE reason IS NULL)\nSELECT feed, sym AS symbol, seq, t AS timestamp_ms, message FROM ranked WHERE r = 1\n"
+)
+
+# Crypto ticks with named keys.
+NORMALIZE_SQL = (
+    "WITH " + _PARSED_FEED_SQL + "\nSELECT seq, strftime(make_timestamp(t * 1000), '%Y-%m-%d %H:%M:%S') AS datetime_str, make_timestamp(t * 1000) AS datetime, "
+    "sym AS symbol, " + _duckdb_number("p") + " AS price, " + _duckdb_number("q") + " AS quantity, " + _duckdb_number("dc") + " AS daily_change_pct, "
+    + _duckdb_number("dd") + " AS daily_diff, CASE WHEN json_type(j, '$.ppms') = 'BOOLEAN' THEN CAST(j->>'$.ppms' AS BOOLEAN) END AS ppms, t AS timestamp_ms\n"
+    "FROM classified WHERE reason IS NULL AND feed = 'crypto'\n"
+)
+
+# Common typed columns of every tick.
+DECODE_SQL = (
+    "WITH " + _PARSED_FEED_SQL + "\nSELECT seq, feed, received_at, sym AS symbol, t AS timestamp_ms,\n"
+    "  CASE WHEN feed IN ('crypto', 'us') THEN " + _duckdb_number("p") + " END AS price,\n"
+    "  CASE WHEN feed = 'crypto' THEN " + _duckdb_number("q") + " WHEN feed = 'us' THEN " + _duckdb_number("v") + " END AS size,\n"
+    "  CASE WHEN feed = 'forex' THEN " + _duckdb_number("a") + " WHEN feed = 'us-quote' THEN " + _duckdb_number("ap") + " END AS ask,\n"
+    "  CASE WHEN feed = 'forex' THEN " + _duckdb_number("b") + " WHEN feed = 'us-quote' THEN " + _duckdb_number("bp") + " END AS bid\n"
+    "FROM classified WHERE reason IS NULL\n"
+)
+
+# Fifteen-minute bars from crypto and US ticks, redeliveries counted once.
+OHLCV_SQL = (
+    "WITH firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed, message ORDER BY seq) AS r0 FROM tick_feed) WHERE r0 = 1),\n"
+    + _PARSED_FEED_SQL.replace("FROM tick_feed", "FROM firsts")
+    + ",\npriced AS (SELECT *, " + _duckdb_number("p") + " AS price, CASE WHEN feed = 'crypto' THEN " + _duckdb_number("q") + " ELSE " + _duckdb_number("v") + " END AS size,\n"
+    "  make_timestamp((t // 900000) * 900000 * 1000) AS window_start FROM classified WHERE reason IS NULL AND feed IN ('crypto', 'us')),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY feed, sym, window_start ORDER BY t, seq) AS up,\n"
+    "  row_number() OVER (PARTITION BY feed, sym, window_start ORDER BY t DESC, seq DESC) AS down FROM priced WHERE price IS NOT NULL)\n"
+    "SELECT feed, sym AS symbol, window_start, max(CASE WHEN up = 1 THEN price END) AS open, max(price) AS high, min(price) AS low,\n"
+    "  max(CASE WHEN down = 1 THEN price END) AS close, coalesce(sum(size), 0) AS volume, count(*) AS tick_count\n"
+    "FROM ranked GROUP BY feed, sym, window_start\n"
+)
