@@ -43,6 +43,14 @@ JOBS = [
     (market.sorted_bars, market.SORTED_BARS_SQL),
     (market.latest_bars, market.LAST_BARS_SQL),
     (market.qualified, market.QUALIFIED_SQL),
+    (market.flatten, market.FLATTEN_SQL),
+    (market.daily_load, market.INCREMENTAL_LOAD_SQL),
+    (market.union_with_fetched, market.BARS_UNION_SQL),
+    (market.load_rejects, market.REJECTS_SQL),
+    (market.daily_normalize, market.DAILY_NORMALIZE_SQL),
+    (market.intraday_normalize, market.INTRADAY_NORMALIZE_SQL),
+    (market.lookback, market.LOOKBACK_SQL),
+    (market.live_normalize, market.LIVE_NORMALIZE_SQL),
     (ticks.dedup, ticks.DEDUP_SQL),
     (ticks.quarantined, ticks.QUARANTINE_SQL),
     (ticks.latest, ticks.LATEST_SQL),

@@ -301,3 +301,102 @@ QUALIFIED_SQL = """
 SELECT DISTINCT symbol, CASE WHEN contains(symbol, '.') THEN symbol ELSE symbol || '.US' END AS qualified
 FROM vendor_payloads WHERE endpoint IN ('eod', 'intraday_5m')
 """
+
+
+# DuckDB statements for the landed-response jobs.
+_SERIES_SQL = r"""
+src AS (SELECT symbol, requested_at, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j
+        FROM vendor_payloads WHERE endpoint = 'intraday_15min'),
+series AS (SELECT symbol, requested_at, j->'$."Time Series (15min)"' AS s FROM src
+           WHERE json_type(j) = 'OBJECT' AND json_type(j, '$."Time Series (15min)"') = 'OBJECT'),
+entries AS (SELECT symbol, requested_at, s, unnest(json_keys(s)) AS k FROM series),
+typed AS (
+  SELECT symbol AS ticker, requested_at,
+    CASE WHEN regexp_full_match(k, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]') THEN try_strptime(k, '%Y-%m-%d %H:%M:%S') END AS datetime,
+    json_extract_string(s, '$."' || k || '"."1. open"') AS open_t,
+    json_extract_string(s, '$."' || k || '"."2. high"') AS high_t,
+    json_extract_string(s, '$."' || k || '"."3. low"') AS low_t,
+    json_extract_string(s, '$."' || k || '"."4. close"') AS close_t,
+    json_extract_string(s, '$."' || k || '"."5. volume"') AS volume_t
+  FROM entries
+)"""
+
+FLATTEN_SQL = (
+    "WITH " + _SERIES_SQL + "\nSELECT ticker, requested_at, datetime, TRY_CAST(open_t AS DECIMAL(10,4)) AS open, TRY_CAST(high_t AS DECIMAL(10,4)) AS high,\n"
+    "  TRY_CAST(low_t AS DECIMAL(10,4)) AS low, TRY_CAST(close_t AS DECIMAL(10,4)) AS close, TRY_CAST(volume_t AS BIGINT) AS volume FROM typed\n"
+)
+
+_CANDIDATES_SQL = (
+    _SERIES_SQL + ",\nhours AS (SELECT * FROM typed WHERE strftime(datetime, '%H:%M:%S') BETWEEN '09:30:00' AND '16:00:00'),\n"
+    "latest AS (SELECT *, row_number() OVER (PARTITION BY ticker, datetime ORDER BY requested_at DESC) AS r FROM hours),\n"
+    "candidates AS (SELECT ticker, CAST(datetime AS DATE) AS date, datetime, TRY_CAST(open_t AS DECIMAL(10,4)) AS open,\n"
+    "  TRY_CAST(high_t AS DECIMAL(10,4)) AS high, TRY_CAST(low_t AS DECIMAL(10,4)) AS low, TRY_CAST(close_t AS DECIMAL(10,4)) AS close,\n"
+    "  TRY_CAST(volume_t AS INTEGER) AS volume FROM latest WHERE r = 1)"
+)
+
+INCREMENTAL_LOAD_SQL = (
+    "WITH " + _CANDIDATES_SQL + "\nSELECT c.*, TIMESTAMP '2025-05-01 06:00:00' AS inserted_at FROM candidates c\n"
+    "WHERE NOT EXISTS (SELECT 1 FROM stored_bars s WHERE s.ticker = c.ticker AND s.date = c.date)\n"
+)
+
+BARS_UNION_SQL = (
+    "WITH " + _CANDIDATES_SQL + "\nSELECT ticker, date, datetime, open, high, low, close, volume, inserted_at, 'stored' AS source FROM stored_bars\n"
+    "UNION ALL SELECT ticker, date, datetime, open, high, low, close, volume, CAST(NULL AS TIMESTAMP), 'fetched' FROM candidates\n"
+)
+
+REJECTS_SQL = r"""
+WITH src AS (SELECT symbol, requested_at, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j
+             FROM vendor_payloads WHERE endpoint = 'intraday_15min'),
+flagged AS (SELECT *, coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$."Time Series (15min)"') = 'OBJECT', false) AS has_series,
+                  CASE WHEN json_type(j) = 'OBJECT' THEN json_keys(j) END AS keys FROM src),
+reasons AS (SELECT *, CASE WHEN list_contains(keys, 'Error Message') THEN 'Error Message' WHEN list_contains(keys, 'Note') THEN 'Note'
+                           WHEN list_contains(keys, 'Information') THEN 'Information' ELSE 'no_series' END AS reason FROM flagged WHERE NOT has_series)
+SELECT symbol, requested_at, reason,
+  CASE WHEN reason <> 'no_series' AND json_type(j, '$."' || reason || '"') = 'VARCHAR' THEN j->>('$."' || reason || '"') END AS message
+FROM reasons
+"""
+
+_RECORDS_SQL = r"""
+src AS (SELECT symbol, requested_at, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j FROM vendor_payloads WHERE endpoint = '{endpoint}'),
+arrays AS (SELECT row_number() OVER () AS rid, symbol, requested_at,
+                  CASE WHEN json_type(j) = 'ARRAY' THEN CAST(j AS JSON[]) WHEN json_type(j) = 'OBJECT' THEN [j] END AS elems FROM src),
+recs AS (SELECT rid, symbol, requested_at, unnest(elems) AS e FROM arrays WHERE elems IS NOT NULL),
+flags AS (SELECT rid, bool_or(json_type(e, '$.{text_key}') = 'VARCHAR') AS has_text FROM recs GROUP BY rid)"""
+
+DAILY_NORMALIZE_SQL = (
+    "WITH " + _RECORDS_SQL.format(endpoint="eod", text_key="date") + "\n"
+    "SELECT r.symbol, CASE WHEN f.has_text THEN TRY_CAST(r.e->>'$.date' AS DATE) ELSE CAST(to_timestamp(TRY_CAST(r.e->>'$.timestamp' AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) END AS date,\n"
+    "  TRY_CAST(r.e->>'$.open' AS DOUBLE) AS open, TRY_CAST(r.e->>'$.high' AS DOUBLE) AS high, TRY_CAST(r.e->>'$.low' AS DOUBLE) AS low,\n"
+    "  TRY_CAST(r.e->>'$.close' AS DOUBLE) AS close, TRY_CAST(r.e->>'$.adjusted_close' AS DOUBLE) AS adjusted_close, TRY_CAST(r.e->>'$.volume' AS BIGINT) AS volume\n"
+    "FROM recs r JOIN flags f USING (rid)\n"
+)
+
+INTRADAY_NORMALIZE_SQL = (
+    "WITH " + _RECORDS_SQL.format(endpoint="intraday_5m", text_key="datetime") + "\n"
+    "SELECT r.symbol, CASE WHEN f.has_text THEN try_strptime(r.e->>'$.datetime', '%Y-%m-%d %H:%M:%S') ELSE make_timestamp(TRY_CAST(r.e->>'$.timestamp' AS BIGINT) * 1000000) END AS ts,\n"
+    "  TRY_CAST(r.e->>'$.timestamp' AS BIGINT) AS timestamp, TRY_CAST(r.e->>'$.open' AS DOUBLE) AS open, TRY_CAST(r.e->>'$.high' AS DOUBLE) AS high,\n"
+    "  TRY_CAST(r.e->>'$.low' AS DOUBLE) AS low, TRY_CAST(r.e->>'$.close' AS DOUBLE) AS close, TRY_CAST(r.e->>'$.volume' AS BIGINT) AS volume\n"
+    "FROM recs r JOIN flags f USING (rid)\n"
+)
+
+LOOKBACK_SQL = (
+    "WITH " + _RECORDS_SQL.format(endpoint="intraday_5m", text_key="datetime") + ",\n"
+    "bars AS (SELECT r.symbol, r.requested_at, CASE WHEN f.has_text THEN try_strptime(r.e->>'$.datetime', '%Y-%m-%d %H:%M:%S') ELSE make_timestamp(TRY_CAST(r.e->>'$.timestamp' AS BIGINT) * 1000000) END AS ts,\n"
+    "  TRY_CAST(r.e->>'$.timestamp' AS BIGINT) AS timestamp, TRY_CAST(r.e->>'$.open' AS DOUBLE) AS open, TRY_CAST(r.e->>'$.high' AS DOUBLE) AS high,\n"
+    "  TRY_CAST(r.e->>'$.low' AS DOUBLE) AS low, TRY_CAST(r.e->>'$.close' AS DOUBLE) AS close, TRY_CAST(r.e->>'$.volume' AS BIGINT) AS volume,\n"
+    "  CAST(floor(epoch(r.requested_at)) AS BIGINT) AS to_epoch FROM recs r JOIN flags f USING (rid))\n"
+    "SELECT symbol, ts, timestamp, open, high, low, close, volume, to_epoch - 7 * 86400 AS from_epoch, to_epoch FROM bars\n"
+    "WHERE timestamp BETWEEN to_epoch - 7 * 86400 AND to_epoch\n"
+)
+
+LIVE_NORMALIZE_SQL = (
+    "WITH " + _RECORDS_SQL.format(endpoint="live", text_key="code") + ",\n"
+    "q AS (SELECT r.*, TRY_CAST(r.e->>'$.timestamp' AS BIGINT) AS ts FROM recs r),\n"
+    "z AS (SELECT *, timezone('America/New_York', to_timestamp(ts)) AS local FROM q)\n"
+    "SELECT e->>'$.code' AS code,\n"
+    "  strftime(local, '%Y-%m-%d %H:%M:%S') || ' ' || CASE CAST(epoch(local) AS BIGINT) - ts WHEN -14400 THEN 'EDT' WHEN -18000 THEN 'EST' END AS datetime_str,\n"
+    "  to_timestamp(ts) AS datetime, ts AS timestamp, TRY_CAST(e->>'$.open' AS DOUBLE) AS open, TRY_CAST(e->>'$.high' AS DOUBLE) AS high,\n"
+    "  TRY_CAST(e->>'$.low' AS DOUBLE) AS low, TRY_CAST(e->>'$.close' AS DOUBLE) AS close, TRY_CAST(e->>'$.volume' AS BIGINT) AS volume,\n"
+    "  TRY_CAST(e->>'$.previousClose' AS DOUBLE) AS previousClose, TRY_CAST(e->>'$.change' AS DOUBLE) AS change, TRY_CAST(e->>'$.change_p' AS DOUBLE) AS change_p\n"
+    "FROM z\n"
+)
