@@ -65,6 +65,15 @@ JOBS = [
     (orders.dedup, orders.DEDUP_SQL),
     (orders.quarantined, orders.QUARANTINE_SQL),
     (orders.impact, orders.IMPACT_SQL),
+    (orders.load_lookup, orders.LOOKUP_SQL),
+    (stream_ticks.last_price, ticks.LAST_PRICE_SQL),
+    (stream_ticks.price_snapshots, ticks.SNAPSHOTS_SQL),
+    (stream_ticks.latest_price_table, ticks.LATEST_PRICE_SQL),
+    (stream_ticks.capture, ticks.CAPTURE_SQL),
+    (market.latest_live, market.LATEST_LIVE_SQL),
+    (market.load_replay, market.REPLAY_SQL),
+    (compliance.audit_masked_people, compliance.AUDIT_SQL),
+    (compliance.compliance_run, compliance.AUDIT_SQL),
 ]
 
 

@@ -136,3 +136,17 @@ SELECT CAST(row_number() OVER (ORDER BY id) AS INT) AS position, id, sha256(full
        sha256(email) AS email, signup_date, transaction_amount
 FROM people_pii ORDER BY id LIMIT 10
 """
+
+# The audit log of the masked people, run at 2025-06-01 12:00:00 UTC by the service user.
+AUDIT_SQL = """
+WITH masked AS (SELECT id, sha256(full_name) AS full_name, sha256(email) AS email, signup_date, transaction_amount FROM people_pii),
+n AS (SELECT count(*) AS n FROM masked),
+batch AS (SELECT substr(sha256('2025-06-01T12:00:00+00:00' || CAST(n AS VARCHAR)), 1, 16) AS b, n FROM n)
+SELECT 'AUD-' || b || '-' || printf('%06d', row_number() OVER (ORDER BY id) - 1) AS audit_id, id AS record_id,
+       '2025-06-01T12:00:00+00:00' AS operation_time, 'mask_pii' AS operation_type, 'af_service_user' AS user_id, b AS batch_id,
+       n AS record_count, 1748779200.0::DOUBLE AS timestamp_utc,
+       substr(sha256(CAST(id AS VARCHAR) || coalesce(full_name, 'None') || coalesce(email, 'None')
+              || coalesce(strftime(signup_date, '%Y-%m-%d %H:%M:%S'), 'None') || coalesce(CAST(transaction_amount AS VARCHAR), 'None')), 1, 16) AS row_checksum,
+       'id,full_name,email,signup_date,transaction_amount' AS columns_accessed
+FROM masked, batch
+"""

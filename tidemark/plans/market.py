@@ -400,3 +400,26 @@ LIVE_NORMALIZE_SQL = (
     "  TRY_CAST(e->>'$.previousClose' AS DOUBLE) AS previousClose, TRY_CAST(e->>'$.change' AS DOUBLE) AS change, TRY_CAST(e->>'$.change_p' AS DOUBLE) AS change_p\n"
     "FROM z\n"
 )
+
+# The latest live quote of every code.
+LATEST_LIVE_SQL = (
+    "WITH live AS (" + LIVE_NORMALIZE_SQL.replace("SELECT e->>'$.code' AS code,", "SELECT requested_at, e->>'$.code' AS code,") + "),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY code ORDER BY timestamp DESC, requested_at DESC, close DESC NULLS LAST, datetime_str DESC, change_p DESC NULLS LAST) AS r\n"
+    "  FROM live WHERE code IS NOT NULL AND timestamp IS NOT NULL)\n"
+    "SELECT code, timestamp, datetime_str, close, change_p FROM ranked WHERE r = 1\n"
+)
+
+# Replay: a (ticker, date) pair is appended by the first UTC request day whose candidates hold it.
+REPLAY_SQL = (
+    "WITH " + _SERIES_SQL.replace("SELECT symbol, requested_at, j->", "SELECT symbol, requested_at, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, j->")
+    .replace("SELECT symbol, requested_at, s, unnest", "SELECT symbol, requested_at, day, s, unnest")
+    .replace("SELECT symbol AS ticker, requested_at,\n", "SELECT symbol AS ticker, requested_at, day,\n")
+    + ",\nhours AS (SELECT * FROM typed WHERE strftime(datetime, '%H:%M:%S') BETWEEN '09:30:00' AND '16:00:00'),\n"
+    "latest AS (SELECT *, row_number() OVER (PARTITION BY day, ticker, datetime ORDER BY requested_at DESC) AS r FROM hours),\n"
+    "cand AS (SELECT day, ticker, CAST(datetime AS DATE) AS date, datetime, TRY_CAST(open_t AS DECIMAL(10,4)) AS open, TRY_CAST(high_t AS DECIMAL(10,4)) AS high,\n"
+    "  TRY_CAST(low_t AS DECIMAL(10,4)) AS low, TRY_CAST(close_t AS DECIMAL(10,4)) AS close, TRY_CAST(volume_t AS INTEGER) AS volume FROM latest WHERE r = 1),\n"
+    "fresh AS (SELECT c.* FROM cand c WHERE NOT EXISTS (SELECT 1 FROM stored_bars s WHERE s.ticker = c.ticker AND s.date = c.date)),\n"
+    "firsts AS (SELECT ticker, date, min(day) AS day FROM fresh GROUP BY ticker, date)\n"
+    "SELECT f.ticker, f.date, f.datetime, f.open, f.high, f.low, f.close, f.volume, CAST(f.day + INTERVAL 1 DAY AS TIMESTAMP) AS inserted_at\n"
+    "FROM fresh f JOIN firsts USING (ticker, date, day)\n"
+)

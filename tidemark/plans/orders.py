@@ -142,3 +142,6 @@ IMPACT_SQL = (
     "  CAST(coalesce(sum(d.shares), 0) AS BIGINT) AS total_shares, avg(d.price) AS avg_price\n"
     "FROM ranked d LEFT JOIN message_types m ON d.message_type = m.message_type WHERE d.r = 1 GROUP BY d.stock, d.message_type\n"
 )
+
+# The lookup loads unchanged.
+LOOKUP_SQL = "SELECT message_type, order_book_impact FROM message_types"

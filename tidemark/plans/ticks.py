@@ -119,3 +119,46 @@ OHLCV_SQL = (
     "  max(CASE WHEN down = 1 THEN price END) AS close, coalesce(sum(size), 0) AS volume, count(*) AS tick_count\n"
     "FROM ranked GROUP BY feed, sym, window_start\n"
 )
+
+# Priced crypto ticks in DuckDB, with the interval number ``iv`` for a given interval in ms.
+_PRICED_SQL = (
+    _PARSED_FEED_SQL + ",\npriced AS (SELECT *, " + _duckdb_number("p") + " AS price FROM classified WHERE reason IS NULL AND feed = 'crypto'),\n"
+    "last_in AS (SELECT *, row_number() OVER (PARTITION BY sym, t // {ms} ORDER BY t DESC, seq DESC) AS r FROM priced WHERE price IS NOT NULL)"
+)
+
+
+def _duckdb_half_even(col: str) -> str:
+    return f"CAST(round_even(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,12)), 2) AS DOUBLE)"
+
+
+# One last price per symbol per one-second interval.
+LAST_PRICE_SQL = (
+    "WITH " + _PRICED_SQL.format(ms=1000) + "\nSELECT sym AS symbol, make_timestamp((t // 1000) * 1000000) AS window_start, "
+    + _duckdb_half_even("price") + " AS price, t AS timestamp_ms, strftime(make_timestamp(t * 1000), '%Y-%m-%d %H:%M:%S') AS datetime\n"
+    "FROM last_in WHERE r = 1\n"
+)
+
+# Each symbol's latest known price at every 60-second interval, carried forward while silent.
+SNAPSHOTS_SQL = (
+    "WITH " + _PRICED_SQL.format(ms=60000) + ",\nlast_per AS (SELECT sym, t // 60000 AS iv, price, t FROM last_in WHERE r = 1),\n"
+    "bounds AS (SELECT sym, min(iv) AS first_iv FROM last_per GROUP BY sym),\n"
+    "grid AS (SELECT b.sym, unnest(generate_series(b.first_iv, (SELECT max(iv) FROM last_per))) AS iv FROM bounds b),\n"
+    "joined AS (SELECT g.sym, g.iv, l.price, l.t FROM grid g LEFT JOIN last_per l ON l.sym = g.sym AND l.iv = g.iv),\n"
+    "filled AS (SELECT sym, iv, last_value(price IGNORE NULLS) OVER w AS price, last_value(t IGNORE NULLS) OVER w AS t FROM joined\n"
+    "  WINDOW w AS (PARTITION BY sym ORDER BY iv ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))\n"
+    "SELECT sym AS symbol, make_timestamp(iv * 60000 * 1000) AS window_start, " + _duckdb_half_even("price") + " AS price, t AS timestamp_ms FROM filled\n"
+)
+
+# The newest crypto tick of each symbol, unrounded.
+LATEST_PRICE_SQL = (
+    "WITH " + _PARSED_FEED_SQL + ",\npriced AS (SELECT *, " + _duckdb_number("p") + " AS price FROM classified WHERE reason IS NULL AND feed = 'crypto'),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY sym ORDER BY t DESC, seq DESC) AS r FROM priced WHERE price IS NOT NULL)\n"
+    "SELECT sym AS symbol, price, t AS timestamp_ms, seq FROM ranked WHERE r = 1\n"
+)
+
+# Rows received on 2025-04-29 (UTC), counted per feed.
+CAPTURE_SQL = """
+SELECT feed, count(*) AS messages FROM tick_feed
+WHERE received_at >= TIMESTAMPTZ '2025-04-29 00:00:00+00' AND received_at < TIMESTAMPTZ '2025-04-30 00:00:00+00'
+GROUP BY feed
+"""
