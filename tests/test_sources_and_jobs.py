@@ -72,6 +72,7 @@ JOBS = [
     (stream_ticks.capture, ticks.CAPTURE_SQL),
     (market.latest_live, market.LATEST_LIVE_SQL),
     (market.load_replay, market.REPLAY_SQL),
+    (market.constraint_check, market.CONSTRAINT_SQL),
     (compliance.audit_masked_people, compliance.AUDIT_SQL),
     (compliance.compliance_run, compliance.AUDIT_SQL),
 ]
@@ -155,3 +156,16 @@ def test_compliance_run_audits_masked_rows(spark, small):
     masked = spark.table("trx_clear_data")
     assert audit.count() == masked.count()
     assert sorted(r[0] for r in audit.select("audit_id").collect())[0].endswith("-000000")
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_approximate_counts_within_five_percent(spark, request, which):
+    folder = request.getfixturevalue(which)
+    approx = {(r[0], r[1]): r[2] for r in transactions.approx_users(spark, folder).collect()}
+    exact = {(r[0], r[1]): r[2] for r in duckdb_rows("SELECT transaction_date, product_name, count(DISTINCT user_id) FROM account_txns GROUP BY ALL", folder)}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    approx = {r[0]: r[1] for r in orders.approx_orders(spark, folder).collect()}
+    exact = {r[0]: r[1] for r in duckdb_rows(orders.DECODE_SQL.replace("SELECT " + orders._EVENT_COLUMNS_SQL + " FROM decoded", "SELECT stock, count(DISTINCT order_reference_number) FROM decoded WHERE is_object GROUP BY stock"), folder)}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)

@@ -423,3 +423,19 @@ REPLAY_SQL = (
     "SELECT f.ticker, f.date, f.datetime, f.open, f.high, f.low, f.close, f.volume, CAST(f.day + INTERVAL 1 DAY AS TIMESTAMP) AS inserted_at\n"
     "FROM fresh f JOIN firsts USING (ticker, date, day)\n"
 )
+
+# Violations per rule among market-hours entries of the landed 15-minute responses.
+CONSTRAINT_SQL = (
+    "WITH " + _SERIES_SQL + ",\nhours AS (SELECT * FROM typed WHERE strftime(datetime, '%H:%M:%S') BETWEEN '09:30:00' AND '16:00:00'),\n"
+    "flags AS (SELECT\n"
+    "  (ticker IS NULL OR datetime IS NULL OR open_t IS NULL OR high_t IS NULL OR low_t IS NULL OR close_t IS NULL OR volume_t IS NULL) AS not_null,\n"
+    "  coalesce(length(ticker) > 10, false) AS ticker_length,\n"
+    "  NOT (coalesce(regexp_full_match(open_t, '-?[0-9]{1,6}(\\.[0-9]{1,4})?'), false) AND coalesce(regexp_full_match(high_t, '-?[0-9]{1,6}(\\.[0-9]{1,4})?'), false)\n"
+    "       AND coalesce(regexp_full_match(low_t, '-?[0-9]{1,6}(\\.[0-9]{1,4})?'), false) AND coalesce(regexp_full_match(close_t, '-?[0-9]{1,6}(\\.[0-9]{1,4})?'), false)) AS price_precision,\n"
+    "  NOT coalesce(regexp_full_match(volume_t, '-?[0-9]+') AND TRY_CAST(volume_t AS INTEGER) IS NOT NULL, false) AS volume_range\n"
+    "  FROM hours)\n"
+    "SELECT 'not_null' AS rule, count(*) FILTER (WHERE not_null) AS violations FROM flags\n"
+    "UNION ALL SELECT 'ticker_length', count(*) FILTER (WHERE ticker_length) FROM flags\n"
+    "UNION ALL SELECT 'price_precision', count(*) FILTER (WHERE price_precision) FROM flags\n"
+    "UNION ALL SELECT 'volume_range', count(*) FILTER (WHERE volume_range) FROM flags\n"
+)
