@@ -26,7 +26,13 @@ _LOCAL_BITS = (1 << 33) - 1
 
 
 def _default_buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Range buckets: at least the shuffle partitions, and as many as the input has splits."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        splits = 1
+    return max(1, configured, splits)
 
 
 def row_ordinal(
@@ -137,15 +143,16 @@ def grouped_rank_value(
     column: str,
     confidence: float,
     *,
-    accuracy: int = 10_000,
-    band: float = 0.01,
+    accuracy: int = 20_000,
+    band: float = 0.0005,
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` and the value at position ``floor((1 - c) * n)`` ascending.
 
     Each group's candidates are cut to a quantile band around ``1 - c`` taken from a
     mergeable sketch (so a hot group is summarised by partial aggregation, not sorted
-    whole); the band is checked by exact counts and a group whose band misses falls back
-    to all of its rows. Only candidates are ranked.
+    whole); the band, ten times the sketch's rank error on each side, is checked by exact
+    counts, and a group whose band misses falls back to all of its rows. Only candidates,
+    about 0.1% of a large group, are ranked.
     """
     if not 0.0 <= confidence <= 1.0:
         raise ValueError(f"confidence must lie in [0, 1], got {confidence}")

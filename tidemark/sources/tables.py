@@ -134,6 +134,9 @@ def write_parquet(
 
 def write_sorted_parquet(df: DataFrame, path: str, keys: Sequence[str], compression: str = "snappy", files: int | None = None) -> None:
     """Write rows sorted by ``keys`` within and across files (file names follow key order)."""
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if files is None:
+        configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        files = max(configured, df.rdd.getNumPartitions())
+    n = files
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     ordered.write.mode("overwrite").option("compression", compression).parquet(path)
