@@ -66,14 +66,17 @@ def test_tick_streams_equal_batch_after_restart(spark):
         return spark.read.schema(TICK_FEED_SCHEMA).parquet(src)
 
     size = 60_000
-    stream_ticks.last_price_job(stream(), batch(), runner.paths(work, "last"), size).count()
-    stream_ticks.ohlcv_job(stream(), batch(), runner.paths(work, "bars"), size).count()
+    end_last = stream_ticks.end_of_input(spark, f"{work}/last")
+    end_bars = stream_ticks.end_of_input(spark, f"{work}/bars")
+    stream_ticks.last_price_job(stream(), runner.paths(work, "last"), end_last, size, close=False).count()
+    stream_ticks.ohlcv_job(stream(), runner.paths(work, "bars"), end_bars, size, close=False).count()
     stream_ticks.decode_job(stream(), runner.paths(work, "decode")).count()
     stream_ticks.latest_price_job(stream(), runner.paths(work, "latest")).count()
     # More input lands; the same checkpoints resume where they stopped.
     _write_chunks(spark, rows[400:], src, 2, TICK_FEED_SCHEMA)
-    last = stream_ticks.last_price_job(stream(), batch(), runner.paths(work, "last"), size)
-    bars = stream_ticks.ohlcv_job(stream(), batch(), runner.paths(work, "bars"), size)
+    # The input has now ended: each job closes its remaining windows.
+    last = stream_ticks.last_price_job(stream(), runner.paths(work, "last"), end_last, size)
+    bars = stream_ticks.ohlcv_job(stream(), runner.paths(work, "bars"), end_bars, size)
     decoded = stream_ticks.decode_job(stream(), runner.paths(work, "decode"))
     latest = stream_ticks.latest_price_job(stream(), runner.paths(work, "latest"))
 

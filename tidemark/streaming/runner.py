@@ -6,20 +6,22 @@ checkpoint neither loses nor repeats rows. ``availableNow`` processes everything
 at start, in micro-batches, and stops.
 
 Append-mode window aggregations emit a window only once the watermark has passed its end,
-so the last windows of a bounded input are still open when the input ends.
-:func:`final_watermark` reads where the watermark stopped; jobs compute the windows ending
-after it from the same input in batch form, which completes the result exactly without
-emitting any window twice.
+so the last windows of a bounded input are still open when the input ends. A job that is
+told its input has ended sends an end-of-input marker through a control stream of its own
+(:class:`EndOfInput`): the marker's event time lies past every window, so the next
+micro-batches move the watermark beyond all of them and emit the rest, exactly once and
+without reading the input again. The marker's own window never closes, so it never
+reaches the output.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 @dataclass(frozen=True)
@@ -91,15 +93,25 @@ def append_to_folder(stream: DataFrame, p: StreamPaths, fmt: str = "parquet", ou
     return run_available(writer, p.checkpoint)
 
 
-def final_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The event-time watermark the query ended with, as a UTC datetime (None before any)."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        for p in reversed(query.recentProgress or []):
-            mark = (p.get("eventTime") or {}).get("watermark")
-            if mark:
-                break
-    if not mark:
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+@dataclass(frozen=True)
+class EndOfInput:
+    """A control folder streamed beside the input; one marker row in it closes every window."""
+
+    folder: str
+    schema: T.StructType
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Create the (empty) control folder, so the stream can be defined before any marker."""
+        spark.createDataFrame([], self.schema).write.mode("append").parquet(self.folder)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return file_stream(spark, self.folder, self.schema)
+
+    def send(self, spark: SparkSession, row: tuple) -> None:
+        """Land the marker row as a new file of the control folder."""
+        spark.createDataFrame([row], self.schema).coalesce(1).write.mode("append").parquet(self.folder)
+
+
+def with_end_marker(stream: DataFrame, control: DataFrame, flag: str = "_end") -> DataFrame:
+    """The input stream and the control stream as one, rows flagged by origin."""
+    return stream.withColumn(flag, F.lit(False)).unionByName(control.withColumn(flag, F.lit(True)))

@@ -2,14 +2,15 @@
 
 The feed folder is read as a stream; each job writes to its own sink folder with a
 checkpoint. Window jobs use an event-time watermark of one hour: a tick more than an hour
-behind the newest event time seen may be dropped, every other tick counts. When the input
-is exhausted the windows still open are computed from the same input in batch form
-(:mod:`tidemark.streaming.runner`).
+behind the newest event time seen may be dropped, every other tick counts. A job that is
+told its input has ended closes the remaining windows with an end-of-input marker
+(:class:`tidemark.streaming.runner.EndOfInput`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tidemark.functions.numbers import stable_sum
 from tidemark.functions.dates import epoch_millis_to_wall
 from tidemark.operators import ticks
 from tidemark.schemas import TICK_FEED_SCHEMA
-from tidemark.session import run_dir, spread, table_path, utc_session
+from tidemark.session import run_dir, utc_session
 from tidemark.streaming import runner
 
 LATENESS = "1 hour"
@@ -30,18 +31,6 @@ def feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return runner.spread_stream(runner.file_stream(spark, sf_dir, TICK_FEED_SCHEMA, glob="tick_feed.parquet"))
 
 
-def feed_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(spark.read.schema(TICK_FEED_SCHEMA).parquet(table_path(sf_dir, "tick_feed")))
-
-
-def _ended_after(df: DataFrame, start_col: str, size_ms: int, mark: dt.datetime | None) -> DataFrame:
-    """Rows of windows that end after ``mark`` (all rows when there is no watermark yet)."""
-    if mark is None:
-        return df
-    end = F.col(start_col) + F.expr(f"INTERVAL {size_ms // 1000} SECONDS")
-    return df.where(end > F.lit(mark))
-
-
 def capture_job(stream: DataFrame, p: runner.StreamPaths, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Write the feed rows received in ``[start, end)`` unchanged; returns the captured table."""
     period = stream.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
@@ -69,14 +58,49 @@ def decode_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decode_job(feed_stream(spark, sf_dir), runner.paths(run_dir(spark, "tick_decode"), "decoded"))
 
 
-def last_price_job(stream: DataFrame, batch: DataFrame, p: runner.StreamPaths, size_ms: int = 1000) -> DataFrame:
-    """Closed sampling windows appended by the stream, plus the windows still open at the end.
+# Event time of the end-of-input marker: the last millisecond of year 9999.
+END_OF_INPUT_MS = 253402300799999
+
+
+def _marker(feed: str = "crypto") -> tuple:
+    """A feed row that parses as a priced tick, far past any real event.
+
+    It moves the watermark past every real window. Its own window ends after the
+    watermark it sets, so it stays in the state and is never emitted; it is not filtered
+    out earlier, since a filter could be moved below the watermark and hide the marker.
+    """
+    body = json.dumps({"s": "~end-of-input", "p": 0, "q": 0, "v": 0, "t": END_OF_INPUT_MS})
+    return (-1, feed, dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc), body)
+
+
+def _run_and_close(rows: DataFrame, p: runner.StreamPaths, end: runner.EndOfInput, close: bool) -> None:
+    """Process all available input; when ``close``, then send the marker and process it too."""
+    spark = rows.sparkSession
+    runner.append_to_folder(rows, p)
+    if close:
+        end.send(spark, _marker())
+        runner.append_to_folder(rows, p)
+
+
+def _feed_with_end(stream: DataFrame, end: runner.EndOfInput) -> DataFrame:
+    # The control stream is always part of the query, so its checkpoint stays valid.
+    return runner.with_end_marker(stream, end.stream(stream.sparkSession))
+
+
+def end_of_input(spark: SparkSession, root: str) -> runner.EndOfInput:
+    """A prepared control folder under ``root`` for the end-of-input marker."""
+    end = runner.EndOfInput(folder=f"{root}/end_of_input", schema=TICK_FEED_SCHEMA)
+    end.prepare(spark)
+    return end
 
-    ``batch`` is the same input read as a table; it supplies only windows ending after the
-    stream's final watermark, which the stream has not emitted.
+
+def last_price_job(stream: DataFrame, p: runner.StreamPaths, end: runner.EndOfInput, size_ms: int = 1000, close: bool = True) -> DataFrame:
+    """Last crypto price per symbol and interval; closed windows are appended to the table.
+
+    With ``close`` the input is treated as finished once read, and every window is closed.
     """
     spark = stream.sparkSession
-    watermarked = ticks.priced(ticks.ticks(stream)).withWatermark("event_time", LATENESS)
+    watermarked = ticks.priced(ticks.ticks(_feed_with_end(stream, end))).withWatermark("event_time", LATENESS)
     windowed = watermarked.groupBy("symbol", F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
         F.max(F.struct("timestamp_ms", "seq", "price")).alias("b")
     )
@@ -87,18 +111,15 @@ def last_price_job(stream: DataFrame, batch: DataFrame, p: runner.StreamPaths, s
         F.col("b.timestamp_ms").alias("timestamp_ms"),
         F.date_format(epoch_millis_to_wall(F.col("b.timestamp_ms")), "yyyy-MM-dd HH:mm:ss").alias("datetime"),
     )
-    query = runner.append_to_folder(rows, p)
-    emitted = spark.read.parquet(p.sink)
-    mark = runner.final_watermark(query)
-    tail = _ended_after(ticks.last_price_per_window(ticks.priced(ticks.ticks(batch)), size_ms), "window_start", size_ms, mark)
-    return emitted.unionByName(tail)
+    _run_and_close(rows, p, end, close)
+    return spark.read.parquet(p.sink)
 
 
 def last_price(spark: SparkSession, sf_dir: str, size_ms: int = 1000) -> DataFrame:
     """One last crypto price per symbol per interval, closed windows appended, then the tail."""
     utc_session(spark)
-    p = runner.paths(run_dir(spark, "tick_last_price"), "samples")
-    return last_price_job(feed_stream(spark, sf_dir), feed_batch(spark, sf_dir), p, size_ms)
+    root = run_dir(spark, "tick_last_price")
+    return last_price_job(feed_stream(spark, sf_dir), runner.paths(root, "samples"), end_of_input(spark, root), size_ms)
 
 
 def price_snapshots(spark: SparkSession, sf_dir: str, size_s: int = 60) -> DataFrame:
@@ -176,10 +197,13 @@ def upsert_latest(batch: DataFrame, table: str, batch_id: int) -> None:
     out.write.mode("overwrite").parquet(f"{table}/version={batch_id:012d}")
 
 
-def ohlcv_job(stream: DataFrame, batch: DataFrame, p: runner.StreamPaths, size_ms: int = 15 * 60 * 1000) -> DataFrame:
-    """Bars of closed windows appended by the stream, plus the bars of windows still open."""
+def ohlcv_job(stream: DataFrame, p: runner.StreamPaths, end: runner.EndOfInput, size_ms: int = 15 * 60 * 1000, close: bool = True) -> DataFrame:
+    """Bars of crypto and US ticks per window, redeliveries dropped within the stream.
+
+    With ``close`` the input is treated as finished once read, and every window is closed.
+    """
     spark = stream.sparkSession
-    parsed = ticks.ticks(stream).withColumn("event_time", F.timestamp_millis("timestamp_ms")).withWatermark("event_time", LATENESS)
+    parsed = ticks.ticks(_feed_with_end(stream, end)).withColumn("event_time", F.timestamp_millis("timestamp_ms")).withWatermark("event_time", LATENESS)
     unique = parsed.dropDuplicatesWithinWatermark(["feed", "message"])
     priced = unique.where(F.col("feed").isin(*ticks.BAR_FEEDS)).withColumn("price", ticks.number("p")).where(F.col("price").isNotNull())
     volume = F.when(F.col("feed") == "crypto", ticks.number("q")).when(F.col("feed") == "us", ticks.number("v"))
@@ -192,15 +216,12 @@ def ohlcv_job(stream: DataFrame, batch: DataFrame, p: runner.StreamPaths, size_m
         F.count(F.lit(1)).alias("tick_count"),
     )
     bars = windowed.select("feed", "symbol", F.col("w.start").alias("window_start"), F.col("_o.price").alias("open"), "high", "low", F.col("_c.price").alias("close"), "volume", "tick_count")
-    query = runner.append_to_folder(bars, p)
-    emitted = spark.read.parquet(p.sink)
-    mark = runner.final_watermark(query)
-    tail = ticks.ohlcv_bars(ticks.priced(ticks.ticks(ticks.first_receipts(batch)), ticks.BAR_FEEDS), size_ms)
-    return emitted.unionByName(_ended_after(tail, "window_start", size_ms, mark))
+    _run_and_close(bars, p, end, close)
+    return spark.read.parquet(p.sink)
 
 
 def ohlcv_stream(spark: SparkSession, sf_dir: str, size_ms: int = 15 * 60 * 1000) -> DataFrame:
     """Fifteen-minute bars from crypto and US ticks, redeliveries dropped within the stream."""
     utc_session(spark)
-    p = runner.paths(run_dir(spark, "tick_ohlcv"), "bars")
-    return ohlcv_job(feed_stream(spark, sf_dir), feed_batch(spark, sf_dir), p, size_ms)
+    root = run_dir(spark, "tick_ohlcv")
+    return ohlcv_job(feed_stream(spark, sf_dir), runner.paths(root, "bars"), end_of_input(spark, root), size_ms)
