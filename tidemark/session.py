@@ -89,8 +89,9 @@ def spread(df):
     spark = df.sparkSession
     try:
         cores = spark.sparkContext.defaultParallelism
-    except Exception:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote session exposes neither
         return df
-    if df.rdd.getNumPartitions() >= cores:
+    if splits >= cores:
         return df
     return df.repartition(cores)

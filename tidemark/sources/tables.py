@@ -136,7 +136,11 @@ def write_sorted_parquet(df: DataFrame, path: str, keys: Sequence[str], compress
     """Write rows sorted by ``keys`` within and across files (file names follow key order)."""
     if files is None:
         configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        files = max(configured, df.rdd.getNumPartitions())
+        try:
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # a remote session has no RDD view
+            splits = 1
+        files = max(configured, splits)
     n = files
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     ordered.write.mode("overwrite").option("compression", compression).parquet(path)
