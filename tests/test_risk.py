@@ -124,3 +124,20 @@ def test_layout_profile_has_six_rows(spark):
     rows = [("A", "1", "3/4/2025", "1"), ("B", "1", "nope", "1")]
     got = {r["layout"]: (r["row_count"], r["share"]) for r in risk.date_layout_profile(_raw(spark, rows)).collect()}
     assert got == {0: (1, 0.5), 1: (0, 0.0), 2: (1, 0.5), 3: (0, 0.0), 4: (0, 0.0), 5: (0, 0.0)}
+
+
+def test_grouped_rank_narrows_large_groups_exactly(spark):
+    rng = random.Random(13)
+    rows = []
+    for g in [1, 2, 3]:
+        size = {1: 6000, 2: 900, 3: 30}[g]
+        rows += [(g, Decimal(str(round(rng.gauss(0, 100), 2)))) for _ in range(size)]
+    rows += [(1, Decimal("0.00"))] * 500
+    df = spark.createDataFrame(rows, "g bigint, total decimal(38,2)").repartition(5)
+    for c in (0.95, 0.5, 0.0, 1.0):
+        # Small limits force the grid rounds on the two larger groups.
+        got = {r["g"]: (r["n"], r["value"]) for r in ranking.grouped_rank_value(df, ["g"], "total", c, band=0.01, local_limit=50).collect()}
+        for g in [1, 2, 3]:
+            vals = sorted(v for k, v in rows if k == g)
+            k = math.floor((1.0 - c) * len(vals))
+            assert got[g] == (len(vals), vals[k] if k < len(vals) else None)

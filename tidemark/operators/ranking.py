@@ -145,14 +145,18 @@ def grouped_rank_value(
     *,
     accuracy: int = 20_000,
     band: float = 0.0005,
+    local_limit: int = 200_000,
+    grid: int = 100,
+    max_rounds: int = 4,
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` and the value at position ``floor((1 - c) * n)`` ascending.
 
     Each group's candidates are cut to a quantile band around ``1 - c`` taken from a
     mergeable sketch (so a hot group is summarised by partial aggregation, not sorted
     whole); the band, ten times the sketch's rank error on each side, is checked by exact
-    counts, and a group whose band misses falls back to all of its rows. Only candidates,
-    about 0.1% of a large group, are ranked.
+    counts, and a group whose band misses falls back to all of its rows. Groups still
+    holding more than ``local_limit`` candidates are narrowed again with a quantile grid
+    over their candidates, about 30 times per round. Only the final candidates are ranked.
     """
     if not 0.0 <= confidence <= 1.0:
         raise ValueError(f"confidence must lie in [0, 1], got {confidence}")
@@ -169,35 +173,77 @@ def grouped_rank_value(
         gk,
         "n",
         F.floor(F.lit(tail) * F.col("n")).cast("bigint").alias("k"),
-        F.col("_tm_q")[0].alias("_tm_lo"),
-        F.col("_tm_q")[1].alias("_tm_hi"),
-    )
-    checks = keyed.join(bands, gk, "inner").groupBy(gk).agg(
-        F.count_if(key < F.col("_tm_lo")).alias("_tm_below"),
-        F.count_if(key <= F.col("_tm_hi")).alias("_tm_upto"),
-    )
-    hit = (F.col("_tm_below") <= F.col("k")) & (F.col("k") < F.col("_tm_upto"))
-    bands = bands.join(checks, gk, "inner").select(
-        gk,
-        "n",
-        "k",
-        F.when(hit, F.col("_tm_lo")).alias("_tm_lo"),
-        F.when(hit, F.col("_tm_hi")).alias("_tm_hi"),
-        F.when(hit, F.col("_tm_below")).otherwise(F.lit(0)).alias("_tm_skip"),
-    )
-    cand = keyed.join(bands, gk, "inner").where(
-        (F.col("_tm_lo").isNull() | (key >= F.col("_tm_lo"))) & (F.col("_tm_hi").isNull() | (key <= F.col("_tm_hi")))
+        F.col("_tm_q")[0].alias("_tm_a"),
+        F.col("_tm_q")[1].alias("_tm_b"),
+        F.lit(None).cast("double").alias("_tm_lo"),
+        F.lit(None).cast("double").alias("_tm_hi"),
+        F.lit(0).cast("bigint").alias("_tm_skip"),
+        F.col("n").alias("_tm_m"),
     )
+
+    def in_bracket(lo: str, hi: str):
+        return (F.col(lo).isNull() | (key >= F.col(lo))) & (F.col(hi).isNull() | (key <= F.col(hi)))
+
+    def narrow(state: DataFrame) -> DataFrame:
+        """Check each group's proposed bracket ``[_tm_a, _tm_b]`` and adopt it where it holds the rank."""
+        cand = keyed.join(state, gk, "inner").where(in_bracket("_tm_lo", "_tm_hi"))
+        counts = cand.groupBy(gk).agg(
+            F.count_if(key < F.col("_tm_a")).alias("_tm_below"),
+            F.count_if(key <= F.col("_tm_b")).alias("_tm_upto"),
+        )
+        joined = state.join(counts, gk, "left")
+        pos = F.col("k") - F.col("_tm_skip")
+        hit = F.col("_tm_a").isNotNull() & (F.col("_tm_below") <= pos) & (pos < F.col("_tm_upto"))
+        return joined.select(
+            gk,
+            "n",
+            "k",
+            F.when(hit, F.col("_tm_a")).otherwise(F.col("_tm_lo")).alias("_tm_lo"),
+            F.when(hit, F.col("_tm_b")).otherwise(F.col("_tm_hi")).alias("_tm_hi"),
+            F.when(hit, F.col("_tm_skip") + F.col("_tm_below")).otherwise(F.col("_tm_skip")).alias("_tm_skip"),
+            F.when(hit, F.col("_tm_upto") - F.col("_tm_below")).otherwise(F.col("_tm_m")).alias("_tm_m"),
+        )
+
+    # The per-group state has one row per group. Before each further round it is
+    # checkpointed: that cuts the plan's lineage, which would otherwise grow with every
+    # round, and survives lost executors.
+    state = persist(narrow(bands))
+    for _ in range(max_rounds):
+        wide = state.where(F.col("_tm_m") > local_limit)
+        if wide.limit(1).count() == 0:
+            break
+        state = _checkpoint(state)
+        wide = state.where(F.col("_tm_m") > local_limit)
+        cand = keyed.join(wide, gk, "inner").where(in_bracket("_tm_lo", "_tm_hi"))
+        points = [i / grid for i in range(grid + 1)]
+        sketch = cand.groupBy(gk).agg(F.percentile_approx(key, points, accuracy).alias("_tm_g"))
+        cell = F.floor((F.col("k") - F.col("_tm_skip") + F.lit(0.5)) / F.col("_tm_m") * F.lit(grid)).cast("int")
+        proposal = wide.join(sketch, gk, "inner").select(
+            gk, "n", "k", "_tm_lo", "_tm_hi", "_tm_skip", "_tm_m",
+            F.element_at("_tm_g", F.greatest(cell, F.lit(1))).alias("_tm_a"),
+            F.element_at("_tm_g", F.least(cell + F.lit(3), F.lit(grid + 1))).alias("_tm_b"),
+        )
+        refined = narrow(proposal)
+        state = _checkpoint(state.where(F.col("_tm_m") <= local_limit).unionByName(refined))
+    cand = keyed.join(state, gk, "inner").where(in_bracket("_tm_lo", "_tm_hi"))
     w = Window.partitionBy(gk).orderBy(F.col(column))
     picked = (
         cand.withColumn("_tm_rn", F.row_number().over(w))
         .where(F.col("_tm_rn") == F.col("k") - F.col("_tm_skip") + F.lit(1))
         .select(gk, F.col(column).alias("value"))
     )
-    result = bands.select(gk, "n", "k").join(picked, gk, "left")
+    result = state.select(gk, "n", "k").join(picked, gk, "left")
     return result.select(*[F.col(f"{gk}.{k}").alias(k) for k in keys], "n", "k", "value")
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    from tidemark.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Keep a reused intermediate result in memory, spilling to disk."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -60,6 +60,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     found = _configured_checkpoint_dir(spark)
     if found:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(found)
+        except Exception:  # a remote session has no SparkContext
+            pass
         return found.rstrip("/")
     local = tempfile.mkdtemp(prefix="tidemark-")
     spark.conf.set("spark.checkpoint.dir", local)
