@@ -22,9 +22,6 @@ from tidemark.operators.ranking import persist, rank_for_confidence, select_rank
 PNL_TYPE = "decimal(35,2)"
 TOTAL_TYPE = "decimal(38,2)"
 
-# Raw column name -> bronze column name.
-RAW_TO_BRONZE = {"TradeID": "trade_id", "PortfolioId": "portfolio_id", "businessDate": "business_date", "PnL": "pnl"}
-
 
 @dataclass(frozen=True)
 class VarSpec:

@@ -26,7 +26,6 @@ FEED_KEYS = {
     "us-quote": {"ap": "ask_price", "as": "ask_size", "bp": "bid_price", "bs": "bid_size"},
 }
 BAR_FEEDS = ("crypto", "us")
-SIZE_KEY = {"crypto": "q", "us": "v"}
 
 
 # Every member any feed uses, pulled out of the parsed message in one pass.
