@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import orders
 from tidemark.session import run_dir, spread, table_path, utc_session
 from tidemark.sources import files, tables
+from tidemark.sources.topic import publish
 
 EVENT_COLUMNS = ("partition", "offset", "message_type", "tracking_number", "timestamp", "order_reference_number", "buy_sell_indicator", "stock", "shares", "price", "attribution")
 
@@ -67,7 +68,7 @@ def encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     utc_session(spark)
     messages = orders.encode_events(orders.decode_events(topic(spark, sf_dir)))
     path = f"{run_dir(spark, 'order_encode')}/messages"
-    tables.write_parquet(messages, path)
+    publish(messages, path)
     return spark.read.parquet(path)
 
 
