@@ -124,3 +124,18 @@ def test_lookback_bounds(spark):
             ("A", None, to_epoch - 7 * 86400 - 1, 1.0, 1.0, 1.0, 1.0, 1, req), ("A", None, None, 1.0, 1.0, 1.0, 1.0, 1, req)]
     got = sorted(r["timestamp"] for r in quotes.lookback_window(spark.createDataFrame(rows, schema)).collect())
     assert got == [to_epoch - 7 * 86400, to_epoch]
+
+
+def test_load_refuses_bars_breaking_constraints(spark, small):
+    import pytest
+
+    from tidemark.session import run_dir
+
+    store = market.seed_store(spark, market.stored_bars(spark, small), run_dir(spark, "test_refuse"))
+    before = store.read(spark).count()
+    landed = spark.createDataFrame(
+        [("ABCDEFGHIJKL", "intraday_15min", dt.datetime(2025, 1, 3), _series({"2025-01-02 10:00:00": ("1", "1")}))], PAYLOADS
+    )
+    with pytest.raises(market.ConstraintViolation):
+        market.incremental_load(spark, landed, store, dt.datetime(2025, 1, 3, 6))
+    assert store.read(spark).count() == before

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,15 +58,24 @@ def seed_store(spark: SparkSession, stored: DataFrame, root: str) -> BarStore:
     return store
 
 
-def check_constraints(rows: DataFrame) -> DataFrame:
-    """Counts of rows breaking NOT NULL, ticker length <= 10 or the price precision."""
+def constraint_counts() -> list:
+    """Aggregates counting rows that break NOT NULL or the ticker length of the bar table."""
     not_null = F.lit(False)
     for c in BAR_COLUMNS:
         not_null = not_null | F.col(c).isNull()
-    return rows.agg(
-        F.count_if(not_null).alias("not_null"),
-        F.count_if(F.length("ticker") > 10).alias("ticker_length"),
-    )
+    return [F.count_if(not_null).alias("not_null"), F.count_if(F.length("ticker") > 10).alias("ticker_length")]
+
+
+def stage_checked(rows: DataFrame, path: str, name: str, **write_options) -> None:
+    """Write rows to a staging folder, counting constraint breaches while writing; fail on any.
+
+    Prices that do not fit ``DECIMAL(10,4)`` are already null here, so NOT NULL covers them.
+    """
+    seen = Observation(name)
+    tables.write_parquet(rows.observe(seen, *constraint_counts()), path, mode="overwrite", **write_options)
+    broken = {k: int(v) for k, v in seen.get.items()}
+    if any(broken.values()):
+        raise ConstraintViolation(f"bars break the table constraints: {broken}")
 
 
 def incremental_load(spark: SparkSession, landed: DataFrame, store: BarStore, run_ts: dt.datetime, run_name: str = "run") -> DataFrame:
@@ -78,11 +87,8 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: BarStore, ru
     candidates = bars.candidate_bars(landed)
     fresh = bars.stamp(bars.new_dates_only(candidates, bars.stored_dates(store.read(spark))), run_ts).select(*BAR_COLUMNS)
     staged = f"{store.work}/staged/{run_name}"
-    tables.write_parquet(fresh, staged, mode="overwrite")
+    stage_checked(fresh, staged, f"bar_load_{run_name}")
     new_rows = spark.read.schema(STORED_BARS_SCHEMA).parquet(staged)
-    broken = check_constraints(new_rows).first()
-    if broken["not_null"] or broken["ticker_length"]:
-        raise ConstraintViolation(f"bars break the table constraints: {broken.asDict()}")
     tables.write_parquet(new_rows, store.table, mode="append")
     return new_rows
 
@@ -145,13 +151,10 @@ def replay(spark: SparkSession, landed: DataFrame, store: BarStore) -> DataFrame
     """
     staged = f"{store.work}/staged_replay"
     candidates = replay_candidates(landed, stored_dates_of(store.read(spark)))
-    tables.write_parquet(candidates.select(*BAR_COLUMNS, F.col("_day").alias("run_day")), staged, partition_by=["run_day"])
+    stage_checked(candidates.select(*BAR_COLUMNS, F.col("_day").alias("run_day")), staged, "bar_replay", partition_by=["run_day"])
     written = spark.read.schema(STAGED_REPLAY_SCHEMA).parquet(staged)
     for (day,) in written.select("run_day").distinct().orderBy("run_day").collect():
         rows = spark.read.schema(STORED_BARS_SCHEMA).parquet(f"{staged}/run_day={day.isoformat()}")
-        broken = check_constraints(rows).first()
-        if broken["not_null"] or broken["ticker_length"]:
-            raise ConstraintViolation(f"bars of {day} break the table constraints: {broken.asDict()}")
         tables.write_parquet(rows, store.table, mode="append")
     return written.select(*BAR_COLUMNS)
 
