@@ -57,7 +57,8 @@ def file_inventory(spark: SparkSession, root: str, glob: str = "*.parquet") -> D
         .load(base)
         .select("path", "length")
     )
-    prefix = r"^.*?" + base.replace("\\", "\\\\").lstrip("/").replace(".", r"\.") + "/"
+    # Everything up to and including the root folder, matched literally whatever its characters.
+    prefix = r"^.*?\Q" + base.lstrip("/") + r"\E/"
     return files.select(
         F.regexp_replace("path", prefix, "").alias("key"),
         F.col("length").alias("size_bytes"),
