@@ -140,3 +140,18 @@ def test_grouped_rank_narrows_large_groups_exactly(spark):
             vals = sorted(v for k, v in rows if k == g)
             k = math.floor((1.0 - c) * len(vals))
             assert got[g] == (len(vals), vals[k] if k < len(vals) else None)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rng = random.Random(21)
+    rows = [(f"T{rng.randint(0, 400)}", str(rng.randint(100, 110)), "1/2/2025", f"{rng.uniform(-1000, 1000):.2f}") for _ in range(3000)]
+    seen = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, splits in ((1, 1), (3, 5), (16, 2)):
+            spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+            silver = risk.silver_trades(risk.bronze_trades(_raw(spark, rows).repartition(splits)), RUN)
+            seen.append((tuple(map(tuple, risk.gold_var(silver).collect())), tuple(map(tuple, risk.var_sweep(silver).collect()))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen[0] == seen[1] == seen[2]
