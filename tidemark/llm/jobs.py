@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.edits import apply_edits, segment_trees
 from tidemark.llm.exact import exact_copies
+from tidemark.llm.mixing import mix_sources
+from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality import quality_score, train_quality
 from tidemark.llm.rules import quality_rules
-from tidemark.llm.secrets import find_secrets, spans_text
+from tidemark.llm.secrets import find_secrets, match_spans, spans_text
 from tidemark.llm.shards import assign_shards
-from tidemark.session import table_path
+from tidemark.llm.tokens import count_tokens
+from tidemark.session import shared_dir, table_path
+
+#: Scores from here on call a text good.
+GOOD_SCORE = 0.3
+SEQUENCE_TOKENS = 2048
+#: Target weights of the corpus mix among siblings of its tree; 1 where absent.
+MIX_WEIGHTS = {"prose": 4.0, "tables": 1.0, "en": 3.0}
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+
+
+def _tokenizer(folder: str | None = None) -> str:
+    """Content of the byte-level tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +65,53 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spans_text(F.col("base_spans")), 256).alias("base_sha256"),
         spans_text(F.array_sort(F.concat("base_spans", "random_spans"))).alias("spans"),
     )
+
+
+def held_out(key: Column) -> Column:
+    """True for the fifth of all ids whose labels are kept for testing."""
+    return F.pmod(F.crc32(key.cast("string")), F.lit(5)) == 0
+
+
+def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of documents labelled good, without those held out."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    return labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))).select("doc_id")
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from documents labelled good and unlabelled ones."""
+    docs = _documents(spark, folder)
+    model = train_quality(docs, trusted_texts(spark, folder))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences."""
+    return pack_documents(_documents(spark, folder), _tokenizer(), SEQUENCE_TOKENS)
+
+
+def corpus_tree() -> dict[str, Column]:
+    """Domain, language and source of a document; texts with table cells are a domain of their own."""
+    return {"domain": F.when(F.contains("text", F.lit(" | ")), "tables").otherwise("prose"), "lang": F.col("lang"), "source": F.col("source")}
+
+
+def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of a corpus as large as the stored one at the target weights; scarce sources are read twice."""
+    tokens = count_tokens(F.col("text"), _tokenizer())
+    mixed = mix_sources(_documents(spark, folder), corpus_tree(), tokens, 1.0, MIX_WEIGHTS, max_epochs=2)
+    return mixed.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+
+
+def count_redacted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document before and after its e-mail addresses are replaced."""
+    docs, tokenizer = _documents(spark, folder), _tokenizer()
+    found = F.transform(match_spans(F.coalesce("text", F.lit("")), EMAIL, 0), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("<email>").alias("replacement")))
+    edited = docs.where(F.col("text").rlike(EMAIL)).select(F.col("doc_id").alias("id"), "text", found.alias("edits"))
+    shared_dir(spark)
+    trees = segment_trees(docs, tokenizer).checkpoint()
+    after = apply_edits(trees, edited, tokenizer).select("id", "tokens_after", "bytes_encoded")
+    before = F.get("sums", F.lit(1)).cast("long")
+    return trees.join(after, "id", "left").select(
+        F.col("id").alias("doc_id"), before.alias("tokens_before"), F.coalesce("tokens_after", before).alias("tokens_after"), F.coalesce("bytes_encoded", F.lit(0)).alias("bytes_encoded")
+    )
