@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.edits import apply_edits, segment_trees
 from tidemark.llm.exact import exact_copies
+from tidemark.llm.jaccard import near_copies
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import quality_score, train_quality
@@ -27,7 +28,7 @@ MIX_WEIGHTS = {"prose": 4.0, "tables": 1.0, "en": 3.0}
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 
 
-def _tokenizer(folder: str | None = None) -> str:
+def tokenizer_file(folder: str | None = None) -> str:
     """Content of the byte-level tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
 
@@ -88,7 +89,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with their places in training sequences."""
-    return pack_documents(_documents(spark, folder), _tokenizer(), SEQUENCE_TOKENS)
+    return pack_documents(_documents(spark, folder), tokenizer_file(), SEQUENCE_TOKENS)
 
 
 def corpus_tree() -> dict[str, Column]:
@@ -98,14 +99,14 @@ def corpus_tree() -> dict[str, Column]:
 
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of a corpus as large as the stored one at the target weights; scarce sources are read twice."""
-    tokens = count_tokens(F.col("text"), _tokenizer())
+    tokens = count_tokens(F.col("text"), tokenizer_file())
     mixed = mix_sources(_documents(spark, folder), corpus_tree(), tokens, 1.0, MIX_WEIGHTS, max_epochs=2)
     return mixed.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
 
 
 def count_redacted_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document before and after its e-mail addresses are replaced."""
-    docs, tokenizer = _documents(spark, folder), _tokenizer()
+    docs, tokenizer = _documents(spark, folder), tokenizer_file()
     found = F.transform(match_spans(F.coalesce("text", F.lit("")), EMAIL, 0), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("<email>").alias("replacement")))
     edited = docs.where(F.col("text").rlike(EMAIL)).select(F.col("doc_id").alias("id"), "text", found.alias("edits"))
     shared_dir(spark)
@@ -115,3 +116,8 @@ def count_redacted_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return trees.join(after, "id", "left").select(
         F.col("id").alias("doc_id"), before.alias("tokens_before"), F.coalesce("tokens_after", before).alias("tokens_after"), F.coalesce("bytes_encoded", F.lit(0)).alias("bytes_encoded")
     )
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document."""
+    return near_copies(_documents(spark, folder))
