@@ -17,6 +17,7 @@ from tidemark.llm.quality import quality_score, train_quality
 from tidemark.llm.rules import quality_rules
 from tidemark.llm.secrets import find_secrets, match_spans, spans_text
 from tidemark.llm.shards import assign_shards
+from tidemark.llm.substrings import drop_repeated_passages
 from tidemark.llm.tokens import count_tokens
 from tidemark.session import shared_dir, table_path
 
@@ -121,3 +122,8 @@ def count_redacted_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document."""
     return near_copies(_documents(spark, folder))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document without passages of 20 words or more that occurred before, and a digest of what stays."""
+    return drop_repeated_passages(_documents(spark, folder)).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
