@@ -114,3 +114,10 @@ def test_topic_ingest_and_enrich_survive_restart(spark):
     raw = orders.decode_events(full, keep_raw=True).where("_is_object").select(*EVENT_COLUMNS)
     assert _sorted(enriched) == _sorted(orders.enrich_events(raw, lookup))
     assert ingested.count() == len(rows)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
+    from tidemark.streaming import ticks as stream_ticks
+
+    spark.read.parquet(f"{small}/tick_feed.parquet").repartition(3).write.parquet(str(tmp_path / "tick_feed.parquet"))
+    assert rows_of(stream_ticks.capture(spark, str(tmp_path))) == rows_of(stream_ticks.capture(spark, small)) != []

@@ -40,11 +40,11 @@ _Y4 = r"([0-9]{4})"
 # The five business-date layouts of the trade files, in the order they are tried:
 # M/d/yyyy H:mm, M/d/yyyy, d/M/yyyy H:mm:ss, d-M-yyyy, d-M-yyyy H:mm:ss.
 TRADE_DATE_LAYOUTS: tuple[DateLayout, ...] = (
-    DateLayout("M/d/yyyy H:mm", rf"^{_D12}/{_D12}/{_Y4} {_D12}:{_D2}$", ("month", "day", "year", "hour", "minute")),
-    DateLayout("M/d/yyyy", rf"^{_D12}/{_D12}/{_Y4}$", ("month", "day", "year")),
-    DateLayout("d/M/yyyy H:mm:ss", rf"^{_D12}/{_D12}/{_Y4} {_D12}:{_D2}:{_D2}$", ("day", "month", "year", "hour", "minute", "second")),
-    DateLayout("d-M-yyyy", rf"^{_D12}-{_D12}-{_Y4}$", ("day", "month", "year")),
-    DateLayout("d-M-yyyy H:mm:ss", rf"^{_D12}-{_D12}-{_Y4} {_D12}:{_D2}:{_D2}$", ("day", "month", "year", "hour", "minute", "second")),
+    DateLayout("M/d/yyyy H:mm", rf"^{_D12}/{_D12}/{_Y4} {_D12}:{_D2}\z", ("month", "day", "year", "hour", "minute")),
+    DateLayout("M/d/yyyy", rf"^{_D12}/{_D12}/{_Y4}\z", ("month", "day", "year")),
+    DateLayout("d/M/yyyy H:mm:ss", rf"^{_D12}/{_D12}/{_Y4} {_D12}:{_D2}:{_D2}\z", ("day", "month", "year", "hour", "minute", "second")),
+    DateLayout("d-M-yyyy", rf"^{_D12}-{_D12}-{_Y4}\z", ("day", "month", "year")),
+    DateLayout("d-M-yyyy H:mm:ss", rf"^{_D12}-{_D12}-{_Y4} {_D12}:{_D2}:{_D2}\z", ("day", "month", "year", "hour", "minute", "second")),
 )
 
 
@@ -83,7 +83,7 @@ def wall_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 def parse_wall_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` text as a wall time; null when it does not fit."""
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
     parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
     value = F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], parts[4], parts[5].cast("decimal(16,6)"))
     return F.when(text.rlike(pattern), value)
@@ -91,7 +91,7 @@ def parse_wall_time(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """Read ``yyyy-MM-dd`` text as a date; null when it does not fit or the day does not exist."""
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
     ts = F.try_make_timestamp_ntz(
         F.regexp_extract(text, pattern, 1).cast("int"),
         F.regexp_extract(text, pattern, 2).cast("int"),

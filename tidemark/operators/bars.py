@@ -126,7 +126,7 @@ def constraint_violations(entries: DataFrame) -> DataFrame:
     ``price_precision``: a price text is not a decimal with at most 6 + 4 digits;
     ``volume_range``: volume text is not a whole number fitting a 32-bit integer.
     """
-    price_ok = r"^-?[0-9]{1,6}(\.[0-9]{1,4})?$"
+    price_ok = r"^-?[0-9]{1,6}(\.[0-9]{1,4})?\z"
     dt_col = parse_wall_time(F.col("key"))
     values = [F.col(f"{n}_text") for n in PRICE_FIELDS] + [F.col("volume_text")]
     not_null = F.col("ticker").isNull() | dt_col.isNull()
@@ -136,7 +136,7 @@ def constraint_violations(entries: DataFrame) -> DataFrame:
     bad_price = F.lit(False)
     for n in PRICE_FIELDS:
         bad_price = bad_price | ~F.coalesce(F.col(f"{n}_text").rlike(price_ok), F.lit(False))
-    bad_volume = ~F.coalesce(F.col("volume_text").rlike(r"^-?[0-9]+$") & F.col("volume_text").try_cast("int").isNotNull(), F.lit(False))
+    bad_volume = ~F.coalesce(F.col("volume_text").rlike(r"^-?[0-9]+\z") & F.col("volume_text").try_cast("int").isNotNull(), F.lit(False))
     counted = entries.agg(
         F.count_if(not_null).alias("not_null"),
         F.count_if(F.coalesce(ticker_length, F.lit(False))).alias("ticker_length"),

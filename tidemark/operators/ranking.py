@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 _LOCAL_BITS = (1 << 33) - 1
 
 
@@ -45,7 +47,10 @@ def row_ordinal(
     """Number rows ``start, start + 1, ...`` in ``order`` with no gap or repeat.
 
     Rows tied on every sort key get distinct consecutive numbers in an unspecified order.
+    The numbered buckets are stored once in the shared folder: a second evaluation could sample
+    other range borders.
     """
+    shared_dir(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     n_buckets = buckets or _default_buckets(df)
     ranged = (
@@ -53,6 +58,7 @@ def row_ordinal(
         .sortWithinPartitions(*keys)
         .withColumn("_tm_bucket", F.spark_partition_id())
         .withColumn("_tm_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_tm_bucket").agg(F.count(F.lit(1)).alias("_tm_size"))
     offsets = sizes.select(

@@ -17,7 +17,7 @@ from tidemark.streaming import runner
 
 
 def topic_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return runner.spread_stream(runner.file_stream(spark, sf_dir, TOPIC_SCHEMA, glob="order_topic.parquet"))
+    return runner.table_stream(spark, sf_dir, "order_topic", TOPIC_SCHEMA)
 
 
 def ingest_job(stream: DataFrame, p: runner.StreamPaths) -> DataFrame:

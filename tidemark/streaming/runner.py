@@ -57,14 +57,13 @@ def file_stream(
     return reader.load(folder)
 
 
-def spread_stream(stream: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread each micro-batch over ``partitions`` tasks (default: all cores) before heavy parsing.
+def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, max_files_per_trigger: int = 1000) -> DataFrame:
+    """An input table as a stream, whether ``<folder>/<table>.parquet`` is one file or a folder of files.
 
-    A topic or a landing folder often yields fewer input splits per micro-batch than there
-    are cores; the round-robin exchange is deterministic, so a retried batch sees the same rows.
+    The path is a pattern, which Spark resolves to either.
     """
-    n = partitions or stream.sparkSession.sparkContext.defaultParallelism
-    return stream.repartition(n)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:

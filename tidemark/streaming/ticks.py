@@ -28,7 +28,7 @@ CAPTURE_END = dt.datetime(2025, 4, 30, tzinfo=dt.timezone.utc)
 
 
 def feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return runner.spread_stream(runner.file_stream(spark, sf_dir, TICK_FEED_SCHEMA, glob="tick_feed.parquet"))
+    return runner.table_stream(spark, sf_dir, "tick_feed", TICK_FEED_SCHEMA)
 
 
 def capture_job(stream: DataFrame, p: runner.StreamPaths, start: dt.datetime, end: dt.datetime) -> DataFrame:
