@@ -65,14 +65,15 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
+    """A 64-bit hash of each word; the words are those of :func:`words_of` over the same bytes."""
     if not len(first):
         return np.zeros(0, np.uint64)
     lengths = last - first
     begin = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(begin, lengths)
-    letters = data[place + np.repeat(first, lengths)]
-    return mix(np.add.reduceat(BYTE_VALUES[letters] * PLACE_FACTORS[place % 4096], begin) + lengths.astype(np.uint64))
+    letters = data[~SPACE[data]]
+    place = np.arange(len(letters), dtype=np.int32) - np.repeat(begin.astype(np.int32), lengths)
+    place &= len(PLACE_FACTORS) - 1
+    return mix(np.add.reduceat(BYTE_VALUES[letters] * PLACE_FACTORS[place], begin) + lengths.astype(np.uint64))
 
 
 def gram_hashes(words: np.ndarray, n: int, seed: int = 3) -> np.ndarray:
