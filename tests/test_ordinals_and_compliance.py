@@ -94,8 +94,6 @@ def test_default_user_and_padding(spark):
 
 
 def test_ordinals_stay_gapless_when_written_with_other_columns(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     rows = spark.range(100_000).select((F.col("id") * 7919 % 100_003).alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
     row_ordinal(rows, ["key"]).write.parquet(str(tmp_path / "numbered"))
     found = spark.read.parquet(str(tmp_path / "numbered")).agg(F.min("ordinal"), F.max("ordinal"), F.countDistinct("ordinal")).first()

@@ -117,7 +117,5 @@ def test_topic_ingest_and_enrich_survive_restart(spark):
 
 
 def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
-    from tidemark.streaming import ticks as stream_ticks
-
     spark.read.parquet(f"{small}/tick_feed.parquet").repartition(3).write.parquet(str(tmp_path / "tick_feed.parquet"))
-    assert rows_of(stream_ticks.capture(spark, str(tmp_path))) == rows_of(stream_ticks.capture(spark, small)) != []
+    assert sorted(stream_ticks.capture(spark, str(tmp_path)).collect()) == sorted(stream_ticks.capture(spark, small).collect()) != []
