@@ -6,9 +6,9 @@ whose nodes hold the combined bitmaps and the size range of the documents below;
 compared further only if their largest possible overlap could reach the threshold. Pairs that remain
 are compared in full, on their whole texts.
 
-First every document meets only the first one of each of its groups, which joins nearly all copies
-into components. The trees then look for links between different components, so a group of
-thousands of copies never gives all its pairs.
+Documents with equal sets count as one from the start. Every set first meets only the first one of
+each of its groups, which joins nearly all copies into components. The trees then look for links
+between different components, so a group of thousands of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -17,15 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import gram_hashes, mix, slices, text_bytes, word_hashes, words_of
+from tidemark.llm.columns import gram_hashes, mix, slices, text_bytes, whole_keys, word_hashes, words_of
 from tidemark.llm.components import components
 from tidemark.session import shared_dir
 
 SHINGLE_WORDS = 5
-SIGNATURE_WORDS = 8  # of 64 bits
+#: Bits of a bitmap per member of its set, at least; widths are powers of two, so a wide bitmap folds onto a narrow one.
+BITS_PER_MEMBER = 2
 FAN_OUT = 8
 COUNT_BITS = 22
 #: Bits of a shingle's hash; the other 16 number the texts of a slice, which has 10,000 rows at most.
@@ -54,74 +56,114 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed & np.uint64((1 << MEMBER_BITS) - 1), np.searchsorted(packed >> np.uint64(MEMBER_BITS), np.arange(len(per_text) + 1, dtype=np.uint64))
 
 
-def frequent_places(docs: DataFrame) -> np.ndarray:
-    """How common shingles are, as one small number for each of 4 million hash places.
+def signature(members: np.ndarray) -> bytes:
+    """A bitmap with one bit set by each member, at least twice as wide as the set is large."""
+    width = max(64, 1 << int(BITS_PER_MEMBER * len(members) - 1).bit_length()) if len(members) else 64
+    bits = np.zeros(width, np.uint8)
+    bits[(members & np.uint64(width - 1)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
 
-    All documents are counted. Each task reports only places far above its average, and the result
-    has a fixed size. It only orders the shingles, so its errors cost time, not links.
+
+def measured_sets(docs: DataFrame) -> DataFrame:
+    """Rows of two kinds: (id, n_shingles, set, bits) for every document, and (place, seen) for places of common shingles.
+
+    Equal sets have the same number ``set``; a text without words has one of its own. Places are 4
+    million parts of the hash range. Each task counts all its documents' shingles and reports places
+    far above its average. Both kinds come from one reading of the texts.
     """
+    names = ["id", "n_shingles", "set", "bits", "place", "seen"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(*columns: pa.Array | None) -> pa.RecordBatch:
+        n = next(len(c) for c in columns if c is not None)
+        return pa.RecordBatch.from_arrays([pa.nulls(n, k) if c is None else c for c, k in zip(columns, kinds)], names)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << COUNT_BITS, np.int32)
-        for batch in slices(batches, 0):
-            seen += np.bincount((shingles(batch.column(0))[0] >> np.uint64(MEMBER_BITS - COUNT_BITS)).astype(np.int64), minlength=len(seen)).astype(np.int32)
+        for batch in slices(batches, 1):
+            members, bounds = shingles(batch.column(1))
+            seen += np.bincount((members >> np.uint64(MEMBER_BITS - COUNT_BITS)).astype(np.int64), minlength=len(seen)).astype(np.int32)
+            bits = [signature(members[a:b]) for a, b in zip(bounds, bounds[1:])]
+            yield rows(batch.column(0), pa.array(np.diff(bounds)), pa.array(set_numbers(members, bounds, batch.column(0))), pa.array(bits, pa.binary()), None, None)
         high = np.flatnonzero(seen > 3 + 4 * seen.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(high, pa.int32()), pa.array(seen[high], pa.int64())], ["place", "n"])
+        yield rows(None, None, None, None, pa.array(high, pa.int32()), pa.array(seen[high], pa.int64()))
+
+    return docs.mapInArrow(measure, "id long, n_shingles long, set long, bits binary, place int, seen long")
 
-    found = docs.mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    classes = np.zeros(1 << COUNT_BITS, np.uint8)
-    classes[found["place"]] = np.log2(found["n"].to_numpy(float) + 1).astype(np.uint8)
-    return classes
 
+def set_numbers(members: np.ndarray, bounds: np.ndarray, ids: pa.Array) -> np.ndarray:
+    """A 64-bit number for each set, equal for equal sets; empty sets take theirs from the id."""
+    sums = np.append(np.uint64(0), np.cumsum(mix(members), dtype=np.uint64))
+    sizes = np.diff(bounds)
+    own = mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(1))
+    return np.where(sizes > 0, mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)), own).view(np.int64)
 
-def rare_members(docs: DataFrame, percent: int) -> DataFrame:
-    """Rows (key, id, size, bits) for each document's rarest shingles, of which similar documents share one or more.
 
-    Only keys that two rows or more share are returned.
+def rare_members(docs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Rows (key, set, size, head, head_size): sets that have a rare shingle in common with ``head``, the first such set.
+
+    The keys of a set are its rarest shingles, of which similar sets share one or more. ``places``
+    only orders the shingles, so its errors cost time, not links; it has a fixed size.
     """
-    classes = docs.sparkSession.sparkContext.broadcast(frequent_places(docs.select("text")))
+    found = places.groupBy("place").agg(F.sum("seen").alias("n")).toPandas()
+    known = np.zeros(1 << COUNT_BITS, np.uint8)
+    known[found["place"]] = np.log2(found["n"].to_numpy(float) + 1).astype(np.uint8)
+    classes = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = classes.value
+        common, met = classes.value, np.zeros(0, np.int64)
         for batch in slices(batches, 1):
             members, bounds = shingles(batch.column(1))
-            sizes = np.diff(bounds)
+            sets, sizes = set_numbers(members, bounds, batch.column(0)), np.diff(bounds)
+            fresh = np.zeros(len(sets), bool)  # copies in one task send their keys once
+            fresh[np.unique(sets, return_index=True)[1]] = True
+            fresh &= ~np.isin(sets, met)
+            met = np.append(met, sets[fresh])
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.argsort(common[(members >> np.uint64(MEMBER_BITS - COUNT_BITS)).astype(np.int64)], kind="stable")
-            order = order[np.argsort(owner[order].astype(np.uint16), kind="stable")]
-            rank = np.arange(len(members)) - bounds[:-1][owner]
+            mine = fresh[owner]
+            members, owner, rank = members[mine], owner[mine], (np.arange(len(members)) - bounds[:-1][owner])[mine]
+            rareness = common[(members >> np.uint64(MEMBER_BITS - COUNT_BITS)).astype(np.int64)]
+            order = np.argsort((owner.astype(np.uint32) << np.uint32(8)) | rareness, kind="stable")
             taken = rank < (sizes - (percent * sizes + 99) // 100 + 1)[owner]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(members[order][taken].view(np.int64)), batch.column(0).take(pa.array(owner[taken])), pa.array(sizes[owner[taken]].astype(np.int32))], ["key", "id", "size"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(members[order][taken].view(np.int64)), pa.array(sets[owner[taken]]), pa.array(sizes[owner[taken]].astype(np.int32))], ["key", "set", "size"])
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key = last_set = head = head_size = None
         for batch in batches:
-            table = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks()
-            keys = table.column("key").to_numpy()
-            twice = np.zeros(len(keys), bool)
-            same = keys[1:] == keys[:-1]
-            twice[1:] |= same
-            twice[:-1] |= same
-            if held is not None and was_shared:
-                twice[0] = True
-            if len(keys):
-                was_shared = bool(twice[-1])
-                held = table.slice(len(keys) - 1).to_batches()[0]
-                yield from table.slice(0, len(keys) - 1).filter(pa.array(twice[:-1])).to_batches()
-        if held is not None and was_shared:
-            yield held
-
-    rows = docs.select("id", "text").mapInArrow(run, "key long, id long, size int")
-    return rows.repartition("key").sortWithinPartitions("key", "id").mapInArrow(shared, "key long, id long, size int")
-
-
-def signature(members: np.ndarray) -> np.ndarray:
-    """A bitmap of fixed width with one bit set by each member."""
-    bits = np.zeros(SIGNATURE_WORDS * 64, np.uint8)
-    bits[(members % np.uint64(len(bits))).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.uint64)
+            keys, sets, sizes = (c.to_numpy() for c in batch.columns)
+            if not len(keys):
+                continue
+            first = np.append(keys[0] != last_key, keys[1:] != keys[:-1])
+            at = np.maximum.accumulate(np.where(first, np.arange(len(keys)), -1))
+            heads, head_sizes = sets[at], sizes[at]
+            if not first[0]:
+                heads[at < 0], head_sizes[at < 0] = head, head_size
+            again = np.append(not first[0] and sets[0] == last_set, ~first[1:] & (sets[1:] == sets[:-1]))
+            kept = (sets != heads) & ~again
+            last_key, last_set, head, head_size = keys[-1], sets[-1], heads[-1], head_sizes[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (keys, sets, sizes, heads, head_sizes)], ["key", "set", "size", "head", "head_size"])
+
+    rows = docs.mapInArrow(run, "key long, set long, size int")
+    return rows.repartition("key").sortWithinPartitions("key", "set").mapInArrow(follow, "key long, set long, size int, head long, head_size int")
+
+
+def folded(bits: pa.Array, words: int) -> np.ndarray:
+    """Bitmaps of one width as rows of ``words`` 64-bit numbers, where parts of wider ones are combined by OR."""
+    rows = np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(len(bits), -1, words)
+    return np.bitwise_or.reduce(rows, axis=1)
+
+
+def may_reach(sizes: tuple[np.ndarray, np.ndarray], bits: tuple[pa.Array, pa.Array], percent: int) -> np.ndarray:
+    """Pairs whose bitmaps leave room for the wanted similarity."""
+    widths = [pc.binary_length(b).to_numpy(zero_copy_only=False) // 8 for b in bits]
+    fits = np.zeros(len(sizes[0]), bool)
+    for a, b in np.unique(np.stack(widths, 1), axis=0):
+        at = np.flatnonzero((widths[0] == a) & (widths[1] == b))
+        x, y = (folded(side.take(pa.array(at)), min(a, b)) for side in bits)
+        n, m = sizes[0][at], sizes[1][at]
+        overlap = np.minimum(n - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), m - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
+        fits[at] = 100 * overlap >= percent * (n + m - overlap)
+    return fits
 
 
 def tree_pairs(sizes: np.ndarray, bits: np.ndarray, parts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +199,61 @@ def tree_pairs(sizes: np.ndarray, bits: np.ndarray, parts: np.ndarray, percent:
     return order[a[a != b]], order[b[a != b]]
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def group_pairs(sizes: np.ndarray, bits: pa.Array, parts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one group that may reach the threshold: one tree per width of bitmap, with all rows not too large for it."""
+    widths = pc.binary_length(bits).to_numpy(zero_copy_only=False) // 8
+    found = []
+    for width in np.unique(widths):
+        at = np.flatnonzero((widths >= width) & (percent * sizes <= 100 * sizes[widths == width].max()))
+        rows = np.zeros((len(at), width), np.uint64)
+        for w in np.unique(widths[at]):
+            rows[widths[at] == w] = folded(bits.take(pa.array(at[widths[at] == w])), width)
+        found.append([at[x] for x in tree_pairs(sizes[at], rows, parts[at], percent)])
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def walk_groups(groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets of different parts that meet in a group (key, set, size, part, bits) and may reach the threshold."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_keys(batches):
+            keys, sets, parts = (table.column(c).to_numpy() for c in ("key", "set", "part"))
+            sizes, bits = table.column("size").to_numpy().astype(np.int64), table.column("bits").combine_chunks()
+            bits = bits.combine_chunks() if isinstance(bits, pa.ChunkedArray) else bits
+            begin = np.append(True, keys[1:] != keys[:-1])
+            length = np.diff(np.append(np.flatnonzero(begin), len(keys)))
+            # A group that fits into one node has no tree above it: its pairs are compared at once with those of other such groups.
+            small = np.repeat(length <= FAN_OUT, length)
+            pairs = []
+            for step in range(1, FAN_OUT):
+                x = np.flatnonzero((keys[step:] == keys[:-step]) & small[step:] & (parts[step:] != parts[:-step]))
+                y = x + step
+                x, y = (side[100 * np.minimum(sizes[x], sizes[y]) >= percent * np.maximum(sizes[x], sizes[y])] for side in (x, y))
+                fits = may_reach((sizes[x], sizes[y]), (bits.take(pa.array(x)), bits.take(pa.array(y))), percent)
+                pairs.append((x[fits], y[fits]))
+            for i, n in zip(np.flatnonzero(begin)[length > FAN_OUT], length[length > FAN_OUT]):
+                x, y = group_pairs(sizes[i : i + n], bits.slice(i, n), parts[i : i + n], percent)
+                pairs.append((i + x, i + y))
+            x, y = (np.concatenate(side) for side in zip(*pairs))
+            found = np.unique(np.sort(np.stack([sets[x], sets[y]], 1), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return groups.repartition("key").sortWithinPartitions("key").mapInArrow(walk, "a long, b long").distinct()
+
+
+def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose bitmaps leave room for the wanted similarity."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = tuple(batch.column(i).to_numpy() for i in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array(may_reach(sizes, (batch.column(4), batch.column(5)), percent)))
+
+    named = lambda side: sets.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
+    return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(look, "a long, b long")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole texts have the wanted similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +263,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
             both = np.array(both, np.int64)
             yield batch.select([0, 1]).filter(pa.array(100 * both >= percent * (np.diff(i) + np.diff(j) - both)))
 
-    named = lambda side: texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set")
+    texts = docs.join(wanted, "id").select("set", "text").checkpoint()
+    named = lambda side: texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
@@ -179,57 +277,27 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    groups = rare_members(docs, percent).checkpoint()
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            members, bounds = shingles(batch.column(1))
-            bits = [signature(members[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(bounds)), pa.array(bits, pa.binary())], ["id", "n_shingles", "bits"])
-
-    measured = docs.mapInArrow(measure, "id long, n_shingles long, bits binary").checkpoint()
-    texts = docs.join(groups.select("id").distinct(), "id").checkpoint()
-
-    heads = groups.groupBy("key").agg(F.min("id").alias("a"), F.min_by("size", "id").alias("first_size"))
-    fits = F.least("size", "first_size") * 100 >= F.greatest("size", "first_size") * percent
-    stars = groups.join(heads, "key").where(fits & (F.col("id") != F.col("a"))).select("a", F.col("id").alias("b")).distinct()
-    links = similar_pairs(stars, texts, percent).checkpoint()
-    found = components(links)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["a", "b"]
-
-        def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            keys, ids = table.column("key").to_numpy(), table.column("id").to_numpy()
-            sizes, parts = table.column("size").to_numpy().astype(np.int64), table.column("part").to_numpy()
-            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
-            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-            out = []
-            for i, j in zip(cuts, cuts[1:]):
-                x, y = tree_pairs(sizes[i:j], bits[i:j], parts[i:j], percent)
-                out.append(np.sort(np.stack([ids[i:j][x], ids[i:j][y]], 1), axis=1))
-            found = np.unique(np.concatenate(out), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names)
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
-            if cut or (held and held[-1].column(0)[-1].as_py() != keys[0]):
-                yield from pairs(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield from pairs(pa.Table.from_batches(held))
-
-    parted = groups.join(found, "id", "left").withColumn("part", F.coalesce("component", "id"))
-    # Keys shared by the same documents make equal groups, of which one is enough.
-    same = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
-    open_keys = same.where("low < high").groupBy("n", "ids").agg(F.min("key").alias("key")).select("key")
-    rest = parted.join(open_keys, "key").join(measured.select("id", "bits"), "id").select("key", "id", "size", "part", "bits")
-    across = rest.repartition("key").sortWithinPartitions("key").mapInArrow(walk, "a long, b long").distinct()
-    tried = across.join(stars, ["a", "b"], "left_anti")
-    more = similar_pairs(tried, texts, percent).checkpoint()
-    if not more.isEmpty():
-        found = components(links.union(more))
-    return measured.join(found, "id", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    measured = measured_sets(docs).checkpoint()
+    documents = measured.where("set is not null").select("id", "n_shingles", "set", "bits")
+    sets = documents.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")).checkpoint()
+    groups = rare_members(docs, measured.where("place is not null").select("place", "seen"), percent).checkpoint()
+
+    fits = F.least("size", "head_size") * 100 >= F.greatest("size", "head_size") * percent
+    stars = groups.where(fits).select(F.col("head").alias("a"), F.col("set").alias("b")).distinct()
+    links = similar_pairs(close_pairs(stars, sets, percent).checkpoint(), sets, docs, percent).checkpoint()
+    found = components(links).withColumnRenamed("id", "set")
+
+    heads = groups.groupBy("key").agg(F.first("head").alias("set"), F.first("head_size").alias("size"))
+    parted = groups.select("key", "set", "size").union(heads).join(found, "set", "left").withColumn("part", F.coalesce("component", "set"))
+    # Keys shared by the same sets make equal groups, of which one is enough.
+    same = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets"))
+    open_keys = same.where("low < high").groupBy("n", "sets").agg(F.min("key").alias("key")).select("key")
+    rest = parted.join(open_keys, "key").join(sets.select("set", "bits"), "set").select("key", "set", "size", "part", "bits")
+    across = walk_groups(rest, percent).checkpoint()
+    if not across.isEmpty():
+        found = components(links.union(similar_pairs(across, sets, docs, percent))).withColumnRenamed("id", "set")
+
+    parts = sets.select("set", "id").join(found, "set", "left").select("set", "id", F.coalesce("component", "set").alias("part"))
+    lowest = parts.groupBy("part").agg(F.min("id").alias("component_id"))
+    named = parts.join(lowest, "part").select("set", "component_id")
+    return documents.join(named, "set", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

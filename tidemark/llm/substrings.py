@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import gram_hashes, mix, ranges, slices, text_bytes, word_hashes, words_of
+from tidemark.llm.columns import gram_hashes, mix, ranges, slices, text_bytes, whole_keys, word_hashes, words_of
 from tidemark.llm.fm_index import FMIndex
 from tidemark.session import shared_dir
 
@@ -46,24 +46,6 @@ def anchored_runs(column: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     return least[at].view(np.int64), content.view(np.int64), owner[at], at - bounds[owner[at]], count
 
 
-def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that all rows of one key (column 0) are in one table."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(0).to_numpy()
-        if not len(keys):
-            continue
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if held and (cut or held[-1].column(0)[-1].as_py() != keys[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
-            held = []
-        elif cut:
-            yield pa.Table.from_batches([batch.slice(0, cut)])
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Rows (id, start, n): windows ``start`` to ``start + n - 1`` of a document whose words start earlier elsewhere."""
     found = "anchor long, content long, id long, start long, n long"
