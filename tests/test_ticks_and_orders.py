@@ -151,3 +151,11 @@ def test_topic_folder_round_trip(spark):
     publish(messages.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType"), folder)
     back = orders.decode_events(topic_scan(spark, folder))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, decoded.collect()))
+
+
+def test_order_fields_of_another_json_kind_are_null(spark):
+    # Made-up messages: a number where text belongs, and text where numbers belong.
+    values = ['{"stock": 77, "price": "NaN", "shares": "5", "message_type": "A"}', '{"stock": "QQ", "price": 5, "shares": 7}']
+    topic = spark.createDataFrame([(0, i, bytearray(v.encode())) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    rows = orders.decode_events(topic.withColumn("timestamp", F.current_timestamp())).orderBy("offset").collect()
+    assert [(r.stock, r.price, r.shares, r.message_type) for r in rows] == [(None, None, None, "A"), ("QQ", 5.0, 7, None)]

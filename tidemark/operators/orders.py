@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numbers import stable_avg
+from tidemark.functions.numbers import json_number_or_text, json_text, json_whole_number, stable_avg
 from tidemark.operators.relational import compute_once
-from tidemark.schemas import ORDER_EVENT_FIELDS, ORDER_EVENT_SCHEMA, ORDER_TIME_FORMAT
+from tidemark.schemas import ORDER_EVENT_FIELDS, ORDER_TIME_FORMAT
 
 # Largest lookup that may be shipped whole to every task.
 LOOKUP_BROADCAST_ROWS = 100_000
@@ -23,14 +23,18 @@ def decode_events(topic: DataFrame, keep_raw: bool = False) -> DataFrame:
     text = F.col("value").cast("string")
     parsed = compute_once(
         topic,
-        F.from_json(text, ORDER_EVENT_SCHEMA).alias("_d"),
+        F.try_parse_json(text).alias("_d"),
         F.json_object_keys(text).isNotNull().alias("_is_object"),
     )
     fields = []
     for name in ORDER_EVENT_FIELDS:
-        value = F.col("_d").getField(name)
-        if name == "timestamp":
-            value = _event_time(value)
+        member = F.try_variant_get("_d", f"$.{name}", "variant")
+        if name in ("shares", "attribution"):
+            value = json_whole_number(member, "int")
+        elif name == "price":
+            value = F.when(F.schema_of_variant(member) != "STRING", json_number_or_text(member))
+        else:
+            value = _event_time(json_text(member)) if name == "timestamp" else json_text(member)
         fields.append(F.when(F.col("_is_object"), value).alias(name))
     cols = [F.col("partition"), F.col("offset"), *fields]
     if keep_raw:
