@@ -7,8 +7,9 @@ compared further only if their largest possible overlap could reach the threshol
 are compared in full, on their whole texts.
 
 Documents with equal sets count as one from the start. Every set first meets only the first one of
-each of its groups, which joins nearly all copies into components. The trees then look for links
-between different components, so a group of thousands of copies never gives all its pairs.
+each of its groups, which joins most copies into components. The trees then look for links between
+different components: first for the likeliest ones that would connect them, and once these are
+settled for all others. So a group of thousands of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -28,11 +29,18 @@ from tidemark.session import shared_dir
 SHINGLE_WORDS = 5
 #: Bits of a bitmap per member of its set, at least; widths are powers of two, so a wide bitmap folds onto a narrow one.
 BITS_PER_MEMBER = 2
+#: The same in large groups, where a bitmap has to tell a similarity of 0.73 from one of 0.75.
+WIDE_BITS_PER_MEMBER = 8
 FAN_OUT = 8
+#: 64-bit numbers of bitmaps that are compared in one step.
+STEP_WORDS = 1 << 19
 COUNT_BITS = 22
 #: Bits of a shingle's hash; the other 16 number the texts of a slice, which has 10,000 rows at most.
 MEMBER_BITS = 48
 
+#: Bits of the bitmap that marks wanted ids.
+MARKS = 1 << 24
+
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct runs of five words of every text, and where each text's begin.
@@ -56,23 +64,23 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed & np.uint64((1 << MEMBER_BITS) - 1), np.searchsorted(packed >> np.uint64(MEMBER_BITS), np.arange(len(per_text) + 1, dtype=np.uint64))
 
 
-def signature(members: np.ndarray) -> bytes:
-    """A bitmap with one bit set by each member, at least twice as wide as the set is large."""
-    width = max(64, 1 << int(BITS_PER_MEMBER * len(members) - 1).bit_length()) if len(members) else 64
+def signature(members: np.ndarray, per_member: int = BITS_PER_MEMBER) -> bytes:
+    """A bitmap with one bit set by each member, at least ``per_member`` times as wide as the set is large."""
+    width = max(64, 1 << int(per_member * len(members) - 1).bit_length()) if len(members) else 64
     bits = np.zeros(width, np.uint8)
     bits[(members & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
 
 
 def measured_sets(docs: DataFrame) -> DataFrame:
-    """Rows of two kinds: (id, n_shingles, set, bits) for every document, and (place, seen) for places of common shingles.
+    """Rows of two kinds: (id, n_shingles, set, bits, wide) for every document, and (place, seen) for places of common shingles.
 
     Equal sets have the same number ``set``; a text without words has one of its own. Places are 4
     million parts of the hash range. Each task counts all its documents' shingles and reports places
     far above its average. Both kinds come from one reading of the texts.
     """
-    names = ["id", "n_shingles", "set", "bits", "place", "seen"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+    names = ["id", "n_shingles", "set", "bits", "wide", "place", "seen"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int64()]
 
     def rows(*columns: pa.Array | None) -> pa.RecordBatch:
         n = next(len(c) for c in columns if c is not None)
@@ -83,12 +91,12 @@ def measured_sets(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, 1):
             members, bounds = shingles(batch.column(1))
             seen += np.bincount((members >> np.uint64(MEMBER_BITS - COUNT_BITS)).astype(np.int64), minlength=len(seen)).astype(np.int32)
-            bits = [signature(members[a:b]) for a, b in zip(bounds, bounds[1:])]
-            yield rows(batch.column(0), pa.array(np.diff(bounds)), pa.array(set_numbers(members, bounds, batch.column(0))), pa.array(bits, pa.binary()), None, None)
+            bits, wide = ([signature(members[a:b], n) for a, b in zip(bounds, bounds[1:])] for n in (BITS_PER_MEMBER, WIDE_BITS_PER_MEMBER))
+            yield rows(batch.column(0), pa.array(np.diff(bounds)), pa.array(set_numbers(members, bounds, batch.column(0))), pa.array(bits, pa.binary()), pa.array(wide, pa.binary()), None, None)
         high = np.flatnonzero(seen > 3 + 4 * seen.mean())
-        yield rows(None, None, None, None, pa.array(high, pa.int32()), pa.array(seen[high], pa.int64()))
+        yield rows(None, None, None, None, None, pa.array(high, pa.int32()), pa.array(seen[high], pa.int64()))
 
-    return docs.mapInArrow(measure, "id long, n_shingles long, set long, bits binary, place int, seen long")
+    return docs.mapInArrow(measure, "id long, n_shingles long, set long, bits binary, wide binary, place int, seen long")
 
 
 def set_numbers(members: np.ndarray, bounds: np.ndarray, ids: pa.Array) -> np.ndarray:
@@ -166,8 +174,10 @@ def may_reach(sizes: tuple[np.ndarray, np.ndarray], bits: tuple[pa.Array, pa.Arr
     return fits
 
 
-def tree_pairs(sizes: np.ndarray, bits: np.ndarray, parts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of different ``parts`` that may reach the threshold, by walking a signature tree against itself.
+def tree_pairs(sizes: np.ndarray, bits: np.ndarray, parts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Pairs of rows of different ``parts`` that may reach the threshold, and the greatest similarity each may have.
+
+    They are found by walking a signature tree against itself.
 
     Rows are leaves in order of size. A node keeps the union and the intersection of its bitmaps, its
     sizes and its parts. Members that a document surely has and the other node surely lacks bound the
@@ -187,20 +197,43 @@ def tree_pairs(sizes: np.ndarray, bits: np.ndarray, parts: np.ndarray, percent:
             a, b = (x.ravel() for x in np.broadcast_arrays(a[:, None, None] * FAN_OUT + step[:, None], b[:, None, None] * FAN_OUT + step))
             real = (a < len(low)) & (b < len(low)) & (a <= b)
             a, b = a[real], b[real]
-        keep = []
-        for i in range(0, len(a), 1 << 18):
-            x, y = a[i : i + (1 << 18)], b[i : i + (1 << 18)]
+        apart = (first[a] != last[a]) | (first[b] != last[b]) | (first[a] != first[b])
+        a, b = a[apart], b[apart]
+        best, step = [np.zeros(0)], max(1, STEP_WORDS // bits.shape[1])
+        for i in range(0, len(a), step):
+            x, y = a[i : i + step], b[i : i + step]
             only_x, only_y = (np.bitwise_count(every[p] & ~some[q]).sum(1, dtype=np.int64) for p, q in ((x, y), (y, x)))
             overlap = np.minimum(high[x] - only_x, high[y] - only_y)
-            fits = 100 * overlap >= percent * np.maximum(low[y], low[x] + only_y)
-            keep.append(fits & ~((first[x] == last[x]) & (first[y] == last[y]) & (first[x] == first[y])))
-        kept = np.concatenate(keep) if keep else np.zeros(0, bool)
-        a, b = a[kept], b[kept]
-    return order[a[a != b]], order[b[a != b]]
-
-
-def group_pairs(sizes: np.ndarray, bits: pa.Array, parts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of one group that may reach the threshold: one tree per width of bitmap, with all rows not too large for it."""
+            best.append(np.where(100 * overlap >= percent * (union := np.maximum(low[y], low[x] + only_y)), overlap / union, -1))
+        most = np.concatenate(best)
+        a, b, most = a[most >= 0], b[most >= 0], most[most >= 0]
+    return order[a], order[b], most
+
+
+def spanning_pairs(x: np.ndarray, y: np.ndarray, most: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Numbers of pairs that connect all parts which any pair connects: each part's most similar one, then again for the joined parts."""
+    order = np.argsort(-most, kind="stable")
+    ends = np.unique(parts[np.stack([x[order], y[order]], 1)], return_inverse=True)[1].reshape(-1, 2)
+    root, taken = np.arange(ends.max(initial=-1) + 1), []
+    while len(ends):
+        nearest = np.unique(np.unique(ends, return_index=True)[1] // 2)
+        taken.append(order[nearest])
+        for a, b in ends[nearest].tolist():
+            while root[a] != a:
+                a = root[a]
+            while root[b] != b:
+                b = root[b]
+            root[max(a, b)] = min(a, b)
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        apart = ends[:, 0] != ends[:, 1]
+        ends, order = ends[apart], order[apart]
+    return np.concatenate(taken) if taken else np.zeros(0, np.int64)
+
+
+def group_pairs(sizes: np.ndarray, bits: pa.Array, parts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Pairs of rows of one group that may reach the threshold, and their greatest similarity: one tree per width of bitmap, with all rows not too large for it."""
     widths = pc.binary_length(bits).to_numpy(zero_copy_only=False) // 8
     found = []
     for width in np.unique(widths):
@@ -208,12 +241,18 @@ def group_pairs(sizes: np.ndarray, bits: pa.Array, parts: np.ndarray, percent: i
         rows = np.zeros((len(at), width), np.uint64)
         for w in np.unique(widths[at]):
             rows[widths[at] == w] = folded(bits.take(pa.array(at[widths[at] == w])), width)
-        found.append([at[x] for x in tree_pairs(sizes[at], rows, parts[at], percent)])
+        x, y, most = tree_pairs(sizes[at], rows, parts[at], percent)
+        x, y = at[x], at[y]
+        here = np.minimum(widths[x], widths[y]) == width  # wider bitmaps have a tree of their own, which tells more
+        found.append((x[here], y[here], most[here]))
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
-def walk_groups(groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets of different parts that meet in a group (key, set, size, part, bits) and may reach the threshold."""
+def walk_groups(groups: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """Pairs (a, b) of sets of different parts that meet in a group (key, set, size, part, bits) and may reach the threshold.
+
+    With ``spanning``, a large group gives only as many as connect its parts, fewer than it has rows.
+    """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
@@ -232,7 +271,10 @@ def walk_groups(groups: DataFrame, percent: int) -> DataFrame:
                 fits = may_reach((sizes[x], sizes[y]), (bits.take(pa.array(x)), bits.take(pa.array(y))), percent)
                 pairs.append((x[fits], y[fits]))
             for i, n in zip(np.flatnonzero(begin)[length > FAN_OUT], length[length > FAN_OUT]):
-                x, y = group_pairs(sizes[i : i + n], bits.slice(i, n), parts[i : i + n], percent)
+                x, y, most = group_pairs(sizes[i : i + n], bits.slice(i, n), parts[i : i + n], percent)
+                if spanning:
+                    some = spanning_pairs(x, y, most, parts[i : i + n])
+                    x, y = x[some], y[some]
                 pairs.append((i + x, i + y))
             x, y = (np.concatenate(side) for side in zip(*pairs))
             found = np.unique(np.sort(np.stack([sets[x], sets[y]], 1), axis=1), axis=0)
@@ -253,6 +295,19 @@ def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(look, "a long, b long")
 
 
+def likely_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``id`` may be in ``wanted``, so that a join with it moves few others.
+
+    The ids are marked in a bitmap by their hashes. It has ``MARKS`` bits (2 MB) however many ids there are.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1
+    part, bit = F.bitmap_bucket_number(spot), F.bitmap_bit_position(spot)
+    marks = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.call_function("getbit", byte, (bit % 8).cast("int")) == 1
+    return docs.withColumn("part", part).join(F.broadcast(marks), "part").where(marked).select(*docs.columns)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole texts have the wanted similarity."""
 
@@ -264,7 +319,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: i
             yield batch.select([0, 1]).filter(pa.array(100 * both >= percent * (np.diff(i) + np.diff(j) - both)))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set")
-    texts = docs.join(wanted, "id").select("set", "text").checkpoint()
+    texts = likely_rows(docs, wanted).join(wanted, "id").select("set", "text").checkpoint()
     named = lambda side: texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -278,24 +333,33 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     measured = measured_sets(docs).checkpoint()
-    documents = measured.where("set is not null").select("id", "n_shingles", "set", "bits")
-    sets = documents.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")).checkpoint()
+    documents = measured.where("set is not null").select("id", "n_shingles", "set", "bits", "wide")
+    sets = documents.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("wide").alias("wide")).checkpoint()
     groups = rare_members(docs, measured.where("place is not null").select("place", "seen"), percent).checkpoint()
 
     fits = F.least("size", "head_size") * 100 >= F.greatest("size", "head_size") * percent
     stars = groups.where(fits).select(F.col("head").alias("a"), F.col("set").alias("b")).distinct()
-    links = similar_pairs(close_pairs(stars, sets, percent).checkpoint(), sets, docs, percent).checkpoint()
+    tested = close_pairs(stars, sets, percent).checkpoint()
+    links = similar_pairs(tested, sets, docs, percent).checkpoint()
     found = components(links).withColumnRenamed("id", "set")
 
     heads = groups.groupBy("key").agg(F.first("head").alias("set"), F.first("head_size").alias("size"))
-    parted = groups.select("key", "set", "size").union(heads).join(found, "set", "left").withColumn("part", F.coalesce("component", "set"))
-    # Keys shared by the same sets make equal groups, of which one is enough.
-    same = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets"))
-    open_keys = same.where("low < high").groupBy("n", "sets").agg(F.min("key").alias("key")).select("key")
-    rest = parted.join(open_keys, "key").join(sets.select("set", "bits"), "set").select("key", "set", "size", "part", "bits")
-    across = walk_groups(rest, percent).checkpoint()
-    if not across.isEmpty():
-        found = components(links.union(similar_pairs(across, sets, docs, percent))).withColumnRenamed("id", "set")
+    members = groups.select("key", "set", "size").union(heads)
+    # Likely links come first, so that parts which belong together are one before all other pairs are looked at.
+    for spanning in (True, False):
+        parted = members.join(found, "set", "left").withColumn("part", F.coalesce("component", "set"))
+        # Keys shared by the same sets make equal groups, of which one is enough.
+        same = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets"))
+        # Small groups give all their pairs the first time.
+        open_keys = same.where("low < high").where(F.lit(spanning) | (F.col("n") > FAN_OUT)).groupBy("n", "sets").agg(F.min("key").alias("key"))
+        bits = F.when(F.col("n") > FAN_OUT, F.col("wide")).otherwise(F.col("bits")).alias("bits")
+        rest = parted.join(open_keys, "key").join(sets.select("set", "bits", "wide"), "set").select("key", "set", "size", "part", bits)
+        across = walk_groups(rest, percent, spanning).join(tested, ["a", "b"], "left_anti").checkpoint()
+        if across.isEmpty():
+            break
+        tested = tested.union(across)
+        links = links.union(similar_pairs(across, sets, docs, percent)).checkpoint()
+        found = components(links).withColumnRenamed("id", "set")
 
     parts = sets.select("set", "id").join(found, "set", "left").select("set", "id", F.coalesce("component", "set").alias("part"))
     lowest = parts.groupBy("part").agg(F.min("id").alias("component_id"))
