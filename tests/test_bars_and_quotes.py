@@ -1,10 +1,12 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars, quotes
 from tidemark.plans import market
+from tidemark.session import run_dir
 
 PAYLOADS = "symbol string, endpoint string, requested_at timestamp, payload string"
 
@@ -126,15 +128,12 @@ def test_lookback_bounds(spark):
     assert got == [to_epoch - 7 * 86400, to_epoch]
 
 
-def test_load_refuses_bars_breaking_constraints(spark, small):
-    import pytest
-
-    from tidemark.session import run_dir
-
+@pytest.mark.parametrize(("ticker", "price"), [("ABCDEFGHIJKL", "1"), ("ABCD", "1.234567")])
+def test_load_refuses_bars_breaking_constraints(spark, small, ticker, price):
     store = market.seed_store(spark, market.stored_bars(spark, small), run_dir(spark, "test_refuse"))
     before = store.read(spark).count()
     landed = spark.createDataFrame(
-        [("ABCDEFGHIJKL", "intraday_15min", dt.datetime(2025, 1, 3), _series({"2025-01-02 10:00:00": ("1", "1")}))], PAYLOADS
+        [(ticker, "intraday_15min", dt.datetime(2025, 1, 3), _series({"2025-01-02 10:00:00": (price, "1")}))], PAYLOADS
     )
     with pytest.raises(market.ConstraintViolation):
         market.incremental_load(spark, landed, store, dt.datetime(2025, 1, 3, 6))

@@ -5,12 +5,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duckdb_rows, rows_of
 from tidemark.plans import compliance, ledger, market, orders, ticks, trades, transactions
 from tidemark.streaming import orders as stream_orders
 from tidemark.streaming import ticks as stream_ticks
 from tidemark.session import run_dir
+from tidemark.schemas import BALANCES_SCHEMA
 from tidemark.sources import files, tables
 
 JOBS = [
@@ -169,3 +171,20 @@ def test_approximate_counts_within_five_percent(spark, request, which):
     exact = {r[0]: r[1] for r in duckdb_rows(orders.DECODE_SQL.replace("SELECT " + orders._EVENT_COLUMNS_SQL + " FROM decoded", "SELECT stock, count(DISTINCT order_reference_number) FROM decoded WHERE is_object GROUP BY stock"), folder)}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_partitioned_export_tells_empty_codes_from_missing_ones(spark):
+    rows = [(None, code, "a", "1", 1.0, "USD") for code in ("", None, "Company_A")]
+    path = f"{run_dir(spark, 'test_partitioned')}/by_company"
+    ledger.export_partitioned(spark.createDataFrame(rows, BALANCES_SCHEMA), path)
+    assert {r["COMPANY_CODE"] for r in ledger.read_partitioned(spark, path).collect()} == {"", None, "Company_A"}
+
+
+def test_a_failed_replace_keeps_the_old_table(spark):
+    folder = run_dir(spark, "test_replace")
+    tables.replace_table(spark.range(3), "kept_table", folder)
+    with pytest.raises(Exception):
+        tables.replace_table(spark.range(3).select(F.raise_error(F.lit("stop")).alias("id")), "kept_table", folder)
+    assert spark.table("kept_table").count() == 3
+    tables.replace_table(spark.table("kept_table").where("id > 0"), "kept_table", folder)
+    assert spark.table("kept_table").count() == 2

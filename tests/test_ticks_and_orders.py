@@ -159,3 +159,17 @@ def test_order_fields_of_another_json_kind_are_null(spark):
     topic = spark.createDataFrame([(0, i, bytearray(v.encode())) for i, v in enumerate(values)], "partition int, offset long, value binary")
     rows = orders.decode_events(topic.withColumn("timestamp", F.current_timestamp())).orderBy("offset").collect()
     assert [(r.stock, r.price, r.shares, r.message_type) for r in rows] == [(None, None, None, "A"), ("QQ", 5.0, 7, None)]
+
+
+def test_text_after_a_json_object_makes_a_message_unparseable(spark):
+    # Messages corrupted for this test.
+    bad = ['{"s":"A","t":1} trailing', '{"s":"A","t":1},{"s":"B","t":1}', '[{"s":"A","t":1}]']
+    assert [r["reason"] for r in ticks.quarantine(_feed(spark, [("crypto", m) for m in bad])).collect()] == ["unparseable"] * 3
+    assert orders.decode_events(_topic(spark, [m.encode() for m in bad]), keep_raw=True).where("_is_object").count() == 0
+
+
+def test_bars_survive_extreme_quantities_and_times(spark):
+    messages = [{"s": "A", "t": 1, "p": 2, "q": 1e30}, {"s": "B", "t": 1, "p": 2, "q": 4e-13}, {"s": "C", "t": 9 * 10**18, "p": 2, "q": 1}]
+    rows = ticks.ticks(_feed(spark, [("crypto", json.dumps(m)) for m in messages]))
+    assert {r["symbol"]: r["volume"] for r in ticks.ohlcv_bars(ticks.priced(rows)).collect()} == {"A": 1e30, "B": 4e-13}
+    assert {r["symbol"]: r["datetime"] is None for r in ticks.normalize_crypto(rows).collect()} == {"A": False, "B": False, "C": True}

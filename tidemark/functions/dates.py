@@ -108,9 +108,13 @@ def epoch_seconds_to_wall(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, _epoch_ntz())
 
 
+def _in_calendar(millis: Column) -> Column:
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), millis)
+
+
 def epoch_millis_to_wall(millis: Column) -> Column:
-    """UTC wall time (``TIMESTAMP_NTZ``) of epoch milliseconds."""
-    return F.timestamp_add("MILLISECOND", millis, _epoch_ntz())
+    """UTC wall time (``TIMESTAMP_NTZ``) of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.timestamp_add("MILLISECOND", _in_calendar(millis), _epoch_ntz())
 
 
 def epoch_seconds_to_instant(seconds: Column) -> Column:
@@ -119,8 +123,8 @@ def epoch_seconds_to_instant(seconds: Column) -> Column:
 
 
 def epoch_millis_to_instant(millis: Column) -> Column:
-    """Instant (``TIMESTAMP``) of epoch milliseconds."""
-    return F.timestamp_millis(millis)
+    """Instant (``TIMESTAMP``) of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.timestamp_millis(_in_calendar(millis))
 
 
 def zone_labels(zone: str, first_year: int = 1990, last_year: int = 2060) -> dict[int, str]:

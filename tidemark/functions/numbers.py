@@ -60,16 +60,33 @@ def json_boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
+def whole_json(text: Column) -> Column:
+    """Text parsed as the VARIANT array ``[value, 1]``; :func:`is_json_object` tells whether nothing else stood there.
+
+    A parser stops at the end of the first value, so text after it would go unnoticed without the second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
+
+
+def is_json_object(whole: Column) -> Column:
+    """Whether text parsed by :func:`whole_json` is one JSON object and nothing more."""
+    kind = F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant"))
+    end = F.try_variant_get(whole, "$[1]", "variant")
+    return F.coalesce(kind.startswith("OBJECT") & (F.to_json(end) == "1"), F.lit(False))
+
+
 # Doubles read from decimal text are summed as decimals, so a total does not depend on the
 # order in which partitions combine.
 EXACT_SUM_TYPE = "decimal(38,12)"
 
 
 def stable_sum(value: Column) -> Column:
-    """Sum of a double column computed in decimal, returned as a double (null when all null)."""
-    return F.sum(value.cast(EXACT_SUM_TYPE)).cast("double")
+    """Sum of a double column (null when all null), in decimal where that holds every value exactly, else in doubles."""
+    exact = value.try_cast(EXACT_SUM_TYPE)
+    fits = F.bool_and(value.isNull() | F.coalesce(exact.cast("double") == value, F.lit(False)))
+    return F.coalesce(F.when(fits, F.try_sum(exact).cast("double")), F.sum(value))
 
 
 def stable_avg(value: Column) -> Column:
-    """Mean of a double column computed in decimal, returned as a double (null when all null)."""
-    return F.avg(value.cast(EXACT_SUM_TYPE)).cast("double")
+    """Mean of a double column (null when all null), summed like :func:`stable_sum`."""
+    return stable_sum(value) / F.nullif(F.count(value), F.lit(0))

@@ -10,25 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numbers import json_number_or_text, json_text, json_whole_number, stable_avg
+from tidemark.functions.numbers import is_json_object, json_number_or_text, json_text, json_whole_number, stable_avg, whole_json
 from tidemark.operators.relational import compute_once
 from tidemark.schemas import ORDER_EVENT_FIELDS, ORDER_TIME_FORMAT
 
-# Largest lookup that may be shipped whole to every task.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 def decode_events(topic: DataFrame, keep_raw: bool = False) -> DataFrame:
     """``partition, offset`` and the nine decoded fields of every topic row."""
     text = F.col("value").cast("string")
     parsed = compute_once(
         topic,
-        F.try_parse_json(text).alias("_d"),
-        F.json_object_keys(text).isNotNull().alias("_is_object"),
-    )
+        whole_json(text).alias("_d"),
+    ).withColumn("_is_object", is_json_object(F.col("_d")))
     fields = []
     for name in ORDER_EVENT_FIELDS:
-        member = F.try_variant_get("_d", f"$.{name}", "variant")
+        member = F.try_variant_get("_d", f"$[0].{name}", "variant")
         if name in ("shares", "attribution"):
             value = json_whole_number(member, "int")
         elif name == "price":
@@ -44,7 +40,7 @@ def decode_events(topic: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 def _event_time(text):
     """``yyyy-MM-dd HH:mm:ss.SSS`` wall-time text as ``TIMESTAMP_NTZ``; null when it does not fit."""
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9]\.[0-9]{3})$"
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9]\.[0-9]{3})\z"
     parts = [F.regexp_extract(text, pattern, i) for i in range(1, 7)]
     value = F.try_make_timestamp_ntz(
         parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"), parts[3].cast("int"), parts[4].cast("int"), parts[5].cast("decimal(16,6)")
@@ -61,11 +57,6 @@ def encode_events(events: DataFrame) -> DataFrame:
     return complete.select("partition", "offset", F.lit(None).cast("binary").alias("key"), body.cast("binary").alias("value"))
 
 
-def lookup_side(lookup: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """The lookup, marked for broadcast when its row count is within ``max_rows``."""
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
-
-
 def enrich_events(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``order_book_impact`` by exact ``message_type``; unmatched rows stay with a null impact."""
     side = lookup.select("message_type", "order_book_impact")

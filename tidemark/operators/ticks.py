@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import epoch_millis_to_wall
-from tidemark.functions.numbers import json_boolean, json_number_or_text, json_text, json_whole_number, stable_sum
+from tidemark.functions.dates import epoch_millis_to_instant, epoch_millis_to_wall
+from tidemark.functions.numbers import is_json_object, json_boolean, json_number_or_text, json_text, json_whole_number, stable_sum, whole_json
 from tidemark.operators.relational import compute_once
 
 # Short keys of each feed and their names.
@@ -43,8 +43,9 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     ``reason`` is null for a tick, else ``unparseable``, ``no_symbol`` or ``no_time``.
     """
     # One parse per message, kept below the classification filters.
-    members = F.try_variant_get(F.try_parse_json("message"), "$", _MEMBERS)
-    parsed = compute_once(feed, members.alias("_m"))
+    whole = compute_once(feed, whole_json(F.col("message")).alias("_whole"))
+    members = F.when(is_json_object(F.col("_whole")), F.try_variant_get("_whole", "$[0]", _MEMBERS))
+    parsed = compute_once(whole, members.alias("_m"))
     is_object = F.col("_m").isNotNull()
     symbol = json_text(_member("s"))
     t = json_whole_number(_member("t"), "bigint")
@@ -90,7 +91,7 @@ def normalize_crypto(ticks_df: DataFrame) -> DataFrame:
     return crypto.select(
         "seq",
         F.date_format(epoch_millis_to_wall(F.col("timestamp_ms")), "yyyy-MM-dd HH:mm:ss").alias("datetime_str"),
-        F.timestamp_millis("timestamp_ms").alias("datetime"),
+        epoch_millis_to_instant(F.col("timestamp_ms")).alias("datetime"),
         "symbol",
         *[number(k).alias(name) for k, name in FEED_KEYS["crypto"].items()],
         json_boolean(_member("ppms")).alias("ppms"),
@@ -118,7 +119,7 @@ def normalize_feed(ticks_df: DataFrame, feed: str) -> DataFrame:
             named.append(number(key).alias(name))
     return rows.select(
         F.date_format(epoch_millis_to_wall(F.col("timestamp_ms")), "yyyy-MM-dd HH:mm:ss").alias("datetime_str"),
-        F.timestamp_millis("timestamp_ms").alias("datetime"),
+        epoch_millis_to_instant(F.col("timestamp_ms")).alias("datetime"),
         "symbol",
         "seq",
         *named,
@@ -135,8 +136,8 @@ def filter_symbols(ticks_df: DataFrame, symbols: DataFrame | list[str]) -> DataF
 
 def first_receipts(feed: DataFrame) -> DataFrame:
     """One row per ``(feed, message)`` text: the row with the smallest ``seq``."""
-    best = feed.groupBy("feed", "message").agg(F.min_by(F.struct("seq", "received_at"), F.col("seq")).alias("r"))
-    return best.select("r.seq", "feed", "r.received_at", "message")
+    first = feed.groupBy("feed", "message").agg(F.min("seq").alias("first_seq"), F.min_by("received_at", "seq").alias("first_time"))
+    return first.select(F.col("first_seq").alias("seq"), "feed", F.col("first_time").alias("received_at"), "message")
 
 
 def latest_per_symbol(ticks_df: DataFrame) -> DataFrame:
@@ -146,18 +147,19 @@ def latest_per_symbol(ticks_df: DataFrame) -> DataFrame:
 
 
 def priced(ticks_df: DataFrame, feeds: Sequence[str] = ("crypto",)) -> DataFrame:
-    """Ticks of ``feeds`` with a price and their event instant ``event_time``."""
+    """Ticks of ``feeds`` with a price and a time that a calendar can hold, with their event instant ``event_time``."""
     return (
         ticks_df.where(F.col("feed").isin(*feeds))
         .withColumn("price", number("p"))
         .where(F.col("price").isNotNull())
-        .withColumn("event_time", F.timestamp_millis("timestamp_ms"))
+        .withColumn("event_time", epoch_millis_to_instant(F.col("timestamp_ms")))
+        .where(F.col("event_time").isNotNull())
     )
 
 
 def window_start(millis: Column, size_ms: int) -> Column:
     """Start instant of the epoch-aligned window of ``size_ms`` holding ``millis``."""
-    return F.timestamp_millis(F.floor(millis / F.lit(size_ms)).cast("bigint") * F.lit(size_ms))
+    return epoch_millis_to_instant(F.floor(millis / F.lit(size_ms)).cast("bigint") * F.lit(size_ms))
 
 
 def last_price_per_window(priced_df: DataFrame, size_ms: int = 1000) -> DataFrame:

@@ -78,12 +78,20 @@ def stage_checked(rows: DataFrame, path: str, name: str, **write_options) -> Non
         raise ConstraintViolation(f"bars break the table constraints: {broken}")
 
 
+def require_storable(landed: DataFrame) -> None:
+    """Fail when a landed market-hours bar breaks a constraint of the bar table, judged on its text before any cast rounds it."""
+    broken = {r["rule"]: r["violations"] for r in bars.constraint_violations(bars.market_hours_entries(landed)).collect()}
+    if any(broken.values()):
+        raise ConstraintViolation(f"landed bars break the table constraints: {broken}")
+
+
 def incremental_load(spark: SparkSession, landed: DataFrame, store: BarStore, run_ts: dt.datetime, run_name: str = "run") -> DataFrame:
     """One daily load: stage the new bars, check them, append them; returns the appended rows.
 
     Responses without a series are written to the rejects folder beside the load.
     """
     tables.write_parquet(bars.intraday_rejects(landed), f"{store.work}/rejects/{run_name}", mode="overwrite")
+    require_storable(landed)
     candidates = bars.candidate_bars(landed)
     fresh = bars.stamp(bars.new_dates_only(candidates, bars.stored_dates(store.read(spark))), run_ts).select(*BAR_COLUMNS)
     staged = f"{store.work}/staged/{run_name}"
@@ -149,6 +157,7 @@ def replay(spark: SparkSession, landed: DataFrame, store: BarStore) -> DataFrame
     when staged again, so a stopped replay resumes at the first day not yet appended and a
     finished replay run again appends nothing.
     """
+    require_storable(landed)
     staged = f"{store.work}/staged_replay"
     candidates = replay_candidates(landed, stored_dates_of(store.read(spark)))
     stage_checked(candidates.select(*BAR_COLUMNS, F.col("_day").alias("run_day")), staged, "bar_replay", partition_by=["run_day"])

@@ -37,7 +37,7 @@ def enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     utc_session(spark)
     raw = orders.decode_events(topic(spark, sf_dir), keep_raw=True).where(F.col("_is_object"))
     events = raw.select(*EVENT_COLUMNS)
-    return orders.enrich_events(events, orders.lookup_side(message_types(spark, sf_dir)))
+    return orders.enrich_events(events, message_types(spark, sf_dir))
 
 
 def dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def quarantined(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unusable messages with the reason, written to a quarantine table."""
     utc_session(spark)
     raw = orders.decode_events(topic(spark, sf_dir), keep_raw=True)
-    bad = orders.quarantine(raw, orders.lookup_side(message_types(spark, sf_dir)))
+    bad = orders.quarantine(raw, message_types(spark, sf_dir))
     path = f"{run_dir(spark, 'order_quarantine')}/quarantine"
     tables.write_parquet(bad, path)
     return spark.read.parquet(path)
@@ -60,7 +60,7 @@ def impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per stock and message type: events, shares, mean price and impact, retries removed."""
     utc_session(spark)
     first = orders.first_copies(orders.decode_events(topic(spark, sf_dir), keep_raw=True)).select(*EVENT_COLUMNS)
-    return orders.impact_summary(orders.enrich_events(first, orders.lookup_side(message_types(spark, sf_dir))))
+    return orders.impact_summary(orders.enrich_events(first, message_types(spark, sf_dir)))
 
 
 def encode(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ or a test) does :func:`shared_dir` make a private folder and register it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -66,6 +67,9 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:  # a remote session has no SparkContext
             pass
         return found.rstrip("/")
+    master = spark.conf.get("spark.master", "local")
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tidemark-")
     spark.conf.set("spark.checkpoint.dir", local)
     try:

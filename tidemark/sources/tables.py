@@ -7,6 +7,7 @@ sits in the shared folder and replacing a table never touches another job's file
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,18 +40,21 @@ def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFra
 
 
 def replace_table(df: DataFrame, name: str, location: str, fmt: str = "parquet", compression: str | None = None) -> int:
-    """Replace table ``name`` with the rows of ``df``, stored at ``location``; return the stored row count.
+    """Replace table ``name`` with the rows of ``df``, stored in a new folder below ``location``; return the stored row count.
 
-    The count is observed while the rows are written, not by a second scan.
+    The rows are written before the table points to them, so a failed write leaves the old table as it was.
+    The count is observed while writing, not by a second scan.
     """
     spark = df.sparkSession
     seen = Observation(f"stored_{name}")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format(fmt).option("path", location)
+    writer = observed.write.format(fmt)
     if compression:
         writer = writer.option("compression", compression)
+    folder = f"{location}/{uuid.uuid4().hex[:12]}"
+    writer.save(folder)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path=folder, source=fmt)
     stored = int(seen.get["rows"])
     log.info("replaced table %s with %d rows", name, stored)
     return stored

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import stable_sum
-from tidemark.functions.dates import epoch_millis_to_wall
+from tidemark.functions.dates import epoch_millis_to_instant, epoch_millis_to_wall
 from tidemark.operators import ticks
 from tidemark.schemas import TICK_FEED_SCHEMA
 from tidemark.session import run_dir, utc_session
@@ -203,7 +203,7 @@ def ohlcv_job(stream: DataFrame, p: runner.StreamPaths, end: runner.EndOfInput,
     With ``close`` the input is treated as finished once read, and every window is closed.
     """
     spark = stream.sparkSession
-    parsed = ticks.ticks(_feed_with_end(stream, end)).withColumn("event_time", F.timestamp_millis("timestamp_ms")).withWatermark("event_time", LATENESS)
+    parsed = ticks.ticks(_feed_with_end(stream, end)).withColumn("event_time", epoch_millis_to_instant(F.col("timestamp_ms"))).withWatermark("event_time", LATENESS)
     unique = parsed.dropDuplicatesWithinWatermark(["feed", "message"])
     priced = unique.where(F.col("feed").isin(*ticks.BAR_FEEDS)).withColumn("price", ticks.number("p")).where(F.col("price").isNotNull())
     volume = F.when(F.col("feed") == "crypto", ticks.number("q")).when(F.col("feed") == "us", ticks.number("v"))
