@@ -24,8 +24,8 @@ PATTERNS = (
 )
 LONG_HEX = "[0-9a-f]{24}"
 TOKEN = "[A-Za-z0-9+/_=-]"
-#: Strings that may be random: 16 characters or more with a digit among them.
-CANDIDATE = f"(?<!{TOKEN})(?=[A-Za-z+/_=-]*[0-9]){TOKEN}{{16,}}"
+#: Strings that may be random: all of 16 characters or more.
+CANDIDATE = f"(?<!{TOKEN}){TOKEN}{{16,}}"
 #: Strings that people write: long words, also joined by underscores.
 ORDINARY = "[A-Za-z_]{12,}"
 ALPHABET = string.ascii_letters + string.digits + "+/_=-."
@@ -60,11 +60,17 @@ def _transitions(value: Column) -> Column:
     return F.when(F.length(value) > 1, F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: place(i) * (len(ALPHABET) + 1) + place(i + 1)))
 
 
+def _capital(place: int) -> int:
+    """The place of a small letter's capital; other characters keep theirs."""
+    return place + 26 if 1 <= place <= 26 else place
+
+
 def random_string_model(labelled: DataFrame) -> list[float]:
     """Log-likelihood ratio of every transition, random over ordinary, from rows (value, is_random).
 
     The result has one entry per pair of characters, whatever the number of rows. Counts start at
-    one, so without rows of a kind its transitions count as equally likely.
+    one, so without rows of a kind its transitions count as equally likely. Ordinary strings count
+    once more in capitals, in which names are written too.
     """
     width = len(ALPHABET) + 1
     seen = labelled.select("is_random", F.explode(_transitions(F.col("value"))).alias("pair")).groupBy("is_random", "pair").count().collect()
@@ -74,6 +80,8 @@ def random_string_model(labelled: DataFrame) -> list[float]:
         for row in seen:
             if row["is_random"] == kind:
                 counts[row["pair"]] += row["count"]
+                if not kind:
+                    counts[_capital(row["pair"] // width) * width + _capital(row["pair"] % width)] += row["count"]
         logs.append([math.log(counts[i] / sum(counts[i - i % width : i - i % width + width])) for i in range(width**2)])
     return [a - b for a, b in zip(*logs)]
 
