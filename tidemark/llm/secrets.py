@@ -2,7 +2,8 @@
 
 Two first-order Markov models over characters are compared by their log-likelihood ratio: one of
 random strings, trained on the values that the fixed patterns found, and one of ordinary
-identifiers, trained on long words. A string that the first explains better is reported too.
+identifiers, trained on long names outside those values. A string that the first explains better is
+reported too.
 All steps are built-in Spark expressions; only the bounded table of transitions reaches the driver.
 """
 
@@ -26,8 +27,11 @@ LONG_HEX = "[0-9a-f]{24}"
 TOKEN = "[A-Za-z0-9+/_=-]"
 #: Strings that may be random: all of 16 characters or more.
 CANDIDATE = f"(?<!{TOKEN}){TOKEN}{{16,}}"
-#: Strings that people write: long words, also joined by underscores.
-ORDINARY = "[A-Za-z_]{12,}"
+#: Strings that people write: long words and names, also with digits and joined by underscores.
+ORDINARY = "(?<![A-Za-z0-9_])[A-Za-z_][A-Za-z0-9_]{11,}"
+#: Weight of evenly likely transitions beside a character's counted ones, in random and in ordinary strings. It is high for
+#: random ones: the keys found use few alphabets, others may use any.
+EVEN = {True: 0.5, False: 0.05}
 ALPHABET = string.ascii_letters + string.digits + "+/_=-."
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
@@ -68,21 +72,26 @@ def _capital(place: int) -> int:
 def random_string_model(labelled: DataFrame) -> list[float]:
     """Log-likelihood ratio of every transition, random over ordinary, from rows (value, is_random).
 
-    The result has one entry per pair of characters, whatever the number of rows. Counts start at
-    one, so without rows of a kind its transitions count as equally likely. Ordinary strings count
-    once more in capitals, in which names are written too.
+    The result has one entry per pair of characters, whatever the number of rows. Unseen pairs get a
+    share of their first character's count, so the ratios don't drift as a table grows. That is one at
+    least: without rows of a kind its transitions count as equally likely. Ordinary strings count once
+    more in capitals, in which names are written too.
     """
     width = len(ALPHABET) + 1
     seen = labelled.select("is_random", F.explode(_transitions(F.col("value"))).alias("pair")).groupBy("is_random", "pair").count().collect()
     logs = []
     for kind in (True, False):
-        counts = [1.0] * width**2
+        counts = [0.0] * width**2
         for row in seen:
             if row["is_random"] == kind:
                 counts[row["pair"]] += row["count"]
                 if not kind:
                     counts[_capital(row["pair"] // width) * width + _capital(row["pair"] % width)] += row["count"]
-        logs.append([math.log(counts[i] / sum(counts[i - i % width : i - i % width + width])) for i in range(width**2)])
+        for first in range(0, width**2, width):
+            row = counts[first : first + width]
+            start = max(1.0, EVEN[kind] * sum(row) / width)
+            counts[first : first + width] = [math.log((n + start) / (sum(row) + start * width)) for n in row]
+        logs.append(counts)
     return [a - b for a, b in zip(*logs)]
 
 
@@ -99,13 +108,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text", margin: float = 0.5) -
     base = [match_spans(text, p, k, group, least, present[k]) for k, (_, p, group, least) in enumerate(PATTERNS)]
     fixed = compute_once(kept, F.array_sort(F.concat(*base)).alias("base_spans"))
     random = fixed.select(F.explode("base_spans.value").alias("value"), F.lit(True).alias("is_random"))
-    ordinary = kept.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("value"), F.lit(False).alias("is_random"))
+    apart = lambda span: ~F.exists("base_spans", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    names = F.when(F.size("base_spans") > 0, F.transform(F.filter(match_spans(text, ORDINARY, 0), apart), lambda s: s["value"])).otherwise(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0)))
+    ordinary = fixed.select(F.explode(names).alias("value"), F.lit(False).alias("is_random"))
     model = F.split(F.lit(",".join(f"{x:.6f}" for x in random_string_model(random.unionByName(ordinary)))), ",").cast("array<double>")
 
     def is_random(span: Column) -> Column:
         ratio = F.aggregate(_transitions(span["value"]), F.lit(0.0), lambda total, pair: total + F.get(model, pair))
-        apart = ~F.exists("base_spans", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return apart & (ratio > margin * (F.length(span["value"]) - 1))
+        return apart(span) & (ratio > margin * (F.length(span["value"]) - 1))
 
     return fixed.withColumn("random_spans", F.filter(match_spans(text, CANDIDATE, len(PATTERNS)), is_random))
 
