@@ -16,8 +16,11 @@ from tidemark.session import shared_dir
 WINDOW_WORDS = 8
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
-#: Measures with adaptive limits, and the least distance of a limit from the group's median.
-LIMITS = {"symbol_rate": 0.05, "repeat_rate": 0.30, "dup_line_rate": 0.50, "upper_rate": 0.20, "word_length": 3.0}
+#: Measures with adaptive limits: a high quantile of the group, and how many times its distance to the median is added to it.
+#: Junk fills the far tail of some measures, so their quantile lies below it; repeats are rare in any text and show only there.
+LIMITS = {"symbol_rate": (0.8, 8.0), "repeat_rate": (0.99, 1.0), "dup_line_rate": (0.99, 1.0), "upper_rate": (0.8, 8.0), "word_length": (0.8, 8.0)}
+#: What the rates of single characters and words are shares of.
+WHOLES = {"symbol_rate": "word_chars", "repeat_rate": "n_words", "upper_rate": "word_chars"}
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -65,8 +68,8 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def adaptive_limits(rates: DataFrame, spread: float = 4.0, least_rows: int = 200) -> DataFrame:
-    """Upper limit of every measure per ``lang`` and ``source``: median plus ``spread`` times the distance to the upper quartile.
+def adaptive_limits(rates: DataFrame, least_rows: int = 200) -> DataFrame:
+    """Upper limit of every measure per ``lang`` and ``source``, from the group's own upper tail as ``LIMITS`` says.
 
     A group of fewer than ``least_rows`` rows takes the limits of its language. Nulls are a group of
     their own.
@@ -77,7 +80,8 @@ def adaptive_limits(rates: DataFrame, spread: float = 4.0, least_rows: int = 200
     def limit(measure: str) -> Column:
         sketch = F.when(F.col("rows") >= least_rows, F.col(measure)).otherwise(F.col(f"all_{measure}"))
         at = lambda share: F.kll_sketch_get_quantile_double(sketch, F.lit(share))
-        return (at(0.5) + F.greatest(F.lit(LIMITS[measure]), spread * (at(0.75) - at(0.5)))).alias(f"max_{measure}")
+        share, times = LIMITS[measure]
+        return (at(share) + times * (at(share) - at(0.5))).alias(f"max_{measure}")
 
     langs = merged.withColumnRenamed("lang", "__lang")
     return sketches.join(langs, F.col("lang").eqNullSafe(F.col("__lang"))).select("lang", "source", *[limit(m) for m in LIMITS])
@@ -87,8 +91,9 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per document with its measures, ``base_failed`` and ``kept``.
 
     The base rule fails texts of fewer than 20 words or with more than 30 % of their words in
-    repeated windows; the others are kept when no measure exceeds its group's limit. Empty and null
-    texts fail the base rule.
+    repeated windows; the others are kept when no measure exceeds its group's limit. A rate has to
+    exceed it by more than chance, two standard deviations of its count, so a few symbols fail no
+    text. Empty and null texts fail the base rule.
     """
     shared_dir(docs.sparkSession)
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
@@ -97,7 +102,8 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     limits = adaptive_limits(measured.where(~base_failed)).withColumnsRenamed({"lang": "__lang", "source": "__source"})
     within = F.lit(True)
     for m in LIMITS:
-        within = within & F.coalesce(F.col(m) <= F.col(f"max_{m}"), F.lit(True))
+        chance = 2 * F.sqrt(F.col(m) / F.greatest(F.col(WHOLES[m]), F.lit(1))) if m in WHOLES else F.lit(0.0)
+        within = within & F.coalesce(F.col(m) - chance <= F.col(f"max_{m}"), F.lit(True))
     same = F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source"))
     return measured.join(limits, same, "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"), (~base_failed & within).alias("kept"), *LIMITS
