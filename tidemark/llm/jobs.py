@@ -8,15 +8,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.audit import filter_audit, filter_masks
 from tidemark.llm.edits import apply_edits, segment_trees
 from tidemark.llm.exact import exact_copies
 from tidemark.llm.jaccard import near_copies
+from tidemark.llm.manifest import fold_proof, merkle_manifest, record_digest
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import quality_score, train_quality
 from tidemark.llm.rules import quality_rules
 from tidemark.llm.secrets import find_secrets, match_spans, spans_text
 from tidemark.llm.shards import assign_shards
+from tidemark.llm.simhash import simhash_groups
 from tidemark.llm.substrings import drop_repeated_passages
 from tidemark.llm.tokens import count_tokens
 from tidemark.session import shared_dir, table_path
@@ -127,3 +130,28 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of every document without passages of 20 words or more that occurred before, and a digest of what stays."""
     return drop_repeated_passages(_documents(spark, folder)).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still leads to the root once half of all texts lose their line breaks."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    found = record_digest(*[F.col(c) for c in fields[:-1]], F.replace("text", F.lit("\n"), F.lit("")))
+    docs = _documents(spark, folder).select(*fields, F.when(altered, found).alias("altered_leaf"))
+    proven = merkle_manifest(docs, fields, carry=["altered_leaf"])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = fold_proof(F.coalesce("altered_leaf", "leaf"), F.col("proof"))
+    result = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def group_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that close fingerprints link it to."""
+    return simhash_groups(_documents(spark, folder))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, in all orders, and how many good and toxic texts go with it."""
+    labels = spark.read.parquet(table_path(folder, "labels")).groupBy(F.col("doc_id").alias("id"))
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit(filter_masks(_documents(spark, folder)).join(labels, "id", "left"), ["good", "toxic"])
