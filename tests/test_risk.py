@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import ranking, risk
 
@@ -60,19 +61,27 @@ def test_rank_rule():
 
 def test_var_of_empty_input_is_null(spark):
     empty = spark.createDataFrame([], "total decimal(38,2)")
-    assert risk.historical_var(empty, [0.95]) == {0.95: (0, 0, None)}
+    assert risk.historical_var(empty.withColumn("g", F.lit(1)), ["g"], [0.95]).collect() == []
+    silver = risk.silver_trades(risk.bronze_trades(_raw(spark, [])), RUN)
+    assert [r["Value"] for r in risk.gold_var(silver).collect()] == [None] * 4
 
 
-def test_select_ranks_matches_sorting_when_narrowing(spark):
+def test_values_at_positions_match_sorting(spark):
     rng = random.Random(7)
     values = [round(rng.gauss(0, 1000), 2) for _ in range(5000)] + [0.0] * 300 + [12.5] * 200
-    df = spark.createDataFrame([(Decimal(str(v)),) for v in values], "total decimal(38,2)").repartition(7)
-    ranks = [0, 1, 249, 250, 2600, 4999, 5499]
-    # A small local limit forces the quantile-bracket path.
-    got = ranking.select_ranks(df, "total", ranks, local_limit=100)
+    df = spark.createDataFrame([(Decimal(str(v)),) for v in values], "total decimal(38,2)").repartition(7).withColumn("g", F.lit("all"))
+    ranks = [0, 1, 249, 250, 2600, 4999, 5499, 5500, -1]
+    got = ranking.values_at(df, ["g"], "total", {f"at{i}": lambda n, k=k: F.lit(k) for i, k in enumerate(ranks)}).first()
     ordered = sorted(Decimal(str(v)) for v in values)
-    assert got == {k: ordered[k] for k in ranks}
-    assert ranking.select_ranks(df, "total", [5500, -1]) == {5500: None, -1: None}
+    assert tuple(got) == ("all", 5500, *[ordered[k] for k in ranks[:-2]], None, None)
+
+
+def test_values_at_positions_of_equal_and_counted_values(spark):
+    equal = spark.range(20_000).select(F.lit("g").alias("g"), F.lit(7).alias("v"))
+    assert tuple(ranking.values_at(equal, ["g"], "v", {"mid": lambda n: n / 2, "last": lambda n: n - 1}).first()) == ("g", 20_000, 7, 7)
+    counted = spark.createDataFrame([("a", 1, 3), ("a", 5, 2), (None, 9, 4)], "g string, v int, c int")
+    got = ranking.values_at(counted, ["g"], "v", {f"at{i}": lambda n, i=i: F.lit(i) for i in range(5)}, copies="c").collect()
+    assert sorted(map(tuple, got), key=repr) == [("a", 5, 1, 1, 1, 5, 5), (None, 4, 9, 9, 9, 9, None)]
 
 
 def test_grouped_rank_matches_brute_force(spark):
@@ -82,7 +91,7 @@ def test_grouped_rank_matches_brute_force(spark):
         size = 4000 if g == 1 else rng.randint(1, 40)
         rows += [(g, Decimal(str(round(rng.uniform(-500, 500), 2)))) for _ in range(size)]
     df = spark.createDataFrame(rows, "g bigint, total decimal(38,2)")
-    got = {r["g"]: (r["n"], r["value"]) for r in ranking.grouped_rank_value(df, ["g"], "total", 0.95).collect()}
+    got = {r["g"]: (r["n"], r["var_0"]) for r in risk.historical_var(df, ["g"], [0.95]).collect()}
     for g in [None, 1, 2, 3]:
         vals = sorted(v for k, v in rows if k == g)
         k = math.floor((1.0 - 0.95) * len(vals))
@@ -125,7 +134,7 @@ def test_layout_profile_has_six_rows(spark):
     assert got == {0: (1, 0.5), 1: (0, 0.0), 2: (1, 0.5), 3: (0, 0.0), 4: (0, 0.0), 5: (0, 0.0)}
 
 
-def test_grouped_rank_narrows_large_groups_exactly(spark):
+def test_grouped_var_is_exact_for_large_groups(spark):
     rng = random.Random(13)
     rows = []
     for g in [1, 2, 3]:
@@ -134,8 +143,7 @@ def test_grouped_rank_narrows_large_groups_exactly(spark):
     rows += [(1, Decimal("0.00"))] * 500
     df = spark.createDataFrame(rows, "g bigint, total decimal(38,2)").repartition(5)
     for c in (0.95, 0.5, 0.0, 1.0):
-        # Small limits force the grid rounds on the two larger groups.
-        got = {r["g"]: (r["n"], r["value"]) for r in ranking.grouped_rank_value(df, ["g"], "total", c, band=0.01, local_limit=50).collect()}
+        got = {r["g"]: (r["n"], r["var_0"]) for r in risk.historical_var(df, ["g"], [c]).collect()}
         for g in [1, 2, 3]:
             vals = sorted(v for k, v in rows if k == g)
             k = math.floor((1.0 - c) * len(vals))

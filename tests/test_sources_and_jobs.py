@@ -22,6 +22,7 @@ JOBS = [
     (trades.var_report, trades.GOLD_VAR_SQL),
     (trades.confidence_sweep, trades.VAR_SWEEP_SQL),
     (trades.var_per_book, trades.VAR_PER_BOOK_SQL),
+    (trades.backtest, trades.BACKTEST_SQL),
     (trades.trade_totals, trades.TRADE_TOTALS_SQL),
     (trades.portfolio_daily, trades.PORTFOLIO_DAILY_SQL),
     (trades.quality_rejects, trades.QUALITY_REJECTS_SQL),
@@ -48,6 +49,7 @@ JOBS = [
     (market.flatten, market.FLATTEN_SQL),
     (market.daily_load, market.INCREMENTAL_LOAD_SQL),
     (market.union_with_fetched, market.BARS_UNION_SQL),
+    (market.landed_load, market.PAYLOADS_SQL),
     (market.load_rejects, market.REJECTS_SQL),
     (market.daily_normalize, market.DAILY_NORMALIZE_SQL),
     (market.intraday_normalize, market.INTRADAY_NORMALIZE_SQL),
@@ -57,6 +59,11 @@ JOBS = [
     (ticks.quarantined, ticks.QUARANTINE_SQL),
     (ticks.latest, ticks.LATEST_SQL),
     (ticks.normalize, ticks.NORMALIZE_SQL),
+    (ticks.normalize_forex, ticks.FOREX_SQL),
+    (ticks.normalize_us_trades, ticks.US_TRADES_SQL),
+    (ticks.normalize_us_quotes, ticks.US_QUOTES_SQL),
+    (ticks.us_trades_with_quotes, ticks.TRADES_WITH_QUOTES_SQL),
+    (ticks.latency, ticks.LATENCY_SQL),
     (ticks.ohlcv, ticks.OHLCV_SQL),
     (stream_ticks.decode_stream, ticks.DECODE_SQL),
     (stream_ticks.ohlcv_stream, ticks.OHLCV_SQL),

@@ -119,3 +119,17 @@ def test_topic_ingest_and_enrich_survive_restart(spark):
 def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
     spark.read.parquet(f"{small}/tick_feed.parquet").repartition(3).write.parquet(str(tmp_path / "tick_feed.parquet"))
     assert sorted(stream_ticks.capture(spark, str(tmp_path)).collect()) == sorted(stream_ticks.capture(spark, small).collect()) != []
+
+
+def test_subscription_records_chosen_symbols_once_across_a_restart(spark):
+    # Made-up messages: another case, another feed, no time, a broken one and a redelivery.
+    bodies = [{"s": "A", "t": 1}, {"s": "a", "t": 1}, {"s": "A"}, {"s": "B", "t": "x"}, {"s": "C", "t": 3}, {"t": 4}, {"s": "A", "t": 1}, {"s": " A"}]
+    rows = [(i, "forex" if i == 11 else "crypto", T0, json.dumps(bodies[i % len(bodies)]) + ("," if i == 8 else "")) for i in range(24)]
+    expected = sorted((seq, t, json.loads(m)["s"], m) for seq, feed, t, m in rows if feed == "crypto" and seq != 8 and json.loads(m).get("s") in ("A", "B"))
+    for symbols in (["A", "B"], spark.createDataFrame([("A",), ("B",), ("A",)], "symbol string")):
+        src, work = tempfile.mkdtemp(prefix="feed-", dir="/tmp"), tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+        for part in (rows[:10], rows[10:]):
+            _write_chunks(spark, part, src, 3, TICK_FEED_SCHEMA)
+            stream = runner.file_stream(spark, src, TICK_FEED_SCHEMA, max_files_per_trigger=1)
+            got = stream_ticks.subscription_job(stream, runner.paths(work, "chosen"), "crypto", symbols)
+        assert sorted((r[0], r[1].astimezone(dt.timezone.utc), r[2], r[3]) for r in got.collect()) == expected

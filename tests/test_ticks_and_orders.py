@@ -34,7 +34,7 @@ def test_tick_classification(spark):
 
 def test_numbers_from_numbers_or_text(spark):
     msgs = [("crypto", json.dumps({"s": "A", "t": 1, "p": p, "q": "0.5", "dc": True, "dd": "1,2", "ppms": b})) for p, b in [(1.25, False), ("2.5", True), ("abc", "true"), (None, None)]]
-    got = [(r["price"], r["quantity"], r["daily_change_pct"], r["daily_diff"], r["ppms"]) for r in ticks.normalize_crypto(ticks.ticks(_feed(spark, msgs))).orderBy("seq").collect()]
+    got = [(r["price"], r["quantity"], r["daily_change_pct"], r["daily_diff"], r["ppms"]) for r in ticks.normalize_feed(ticks.ticks(_feed(spark, msgs)), "crypto").orderBy("seq").collect()]
     assert got == [(1.25, 0.5, None, None, False), (2.5, 0.5, None, None, True), (None, 0.5, None, None, None), (None, 0.5, None, None, None)]
 
 
@@ -133,13 +133,20 @@ def test_each_feed_names_its_keys(spark):
     fx = ticks.normalize_feed(t, "forex").first()
     assert (fx["ask"], fx["bid"], fx["daily_change_pct"]) == (1.1, 1.0, 0.1)
     us = ticks.normalize_feed(t, "us").first()
-    assert (us["price"], us["volume"], us["condition"], us["market_status"]) == (10.0, 3.0, "[12,37]", "open")
+    assert (us["price"], us["volume"], us["condition"], us["market_status"]) == (10.0, 3.0, [12, 37], "open")
     q = ticks.normalize_feed(t, "us-quote").first()
     assert (q["ask_price"], q["ask_size"], q["bid_price"], q["bid_size"]) == (10.5, 2.0, 10.4, 1.0)
     assert ticks.filter_symbols(t, ["EURUSD"]).count() == 1
     assert ticks.filter_symbols(t, spark.createDataFrame([("AAA",)], "symbol string")).count() == 2
 
 
+def test_trade_conditions_are_arrays_of_whole_numbers(spark):
+    conditions = [[], [3, 1], [1.5], ["1"], [None], [1, None], "1", None, {"a": 1}]
+    rows = _feed(spark, [("us", json.dumps({"s": "A", "t": i, "c": c})) for i, c in enumerate(conditions)])
+    got = [r["condition"] for r in ticks.normalize_feed(ticks.ticks(rows), "us").orderBy("timestamp_ms").collect()]
+    assert got == [[], [3, 1]] + [None] * 7
+
+
 def test_topic_folder_round_trip(spark):
     import tempfile
 
@@ -163,8 +170,8 @@ def test_order_fields_of_another_json_kind_are_null(spark):
 
 def test_text_after_a_json_object_makes_a_message_unparseable(spark):
     # Messages corrupted for this test.
-    bad = ['{"s":"A","t":1} trailing', '{"s":"A","t":1},{"s":"B","t":1}', '[{"s":"A","t":1}]']
-    assert [r["reason"] for r in ticks.quarantine(_feed(spark, [("crypto", m) for m in bad])).collect()] == ["unparseable"] * 3
+    bad = ['{"s":"A","t":1} trailing', '{"s":"A","t":1},{"s":"B","t":1}', '[{"s":"A","t":1}]', '{"s":"A","t":1},1', '{"s":"A","t":1},null', '{"s":"A","t":1},1,1']
+    assert [r["reason"] for r in ticks.quarantine(_feed(spark, [("crypto", m) for m in bad])).collect()] == ["unparseable"] * 6
     assert orders.decode_events(_topic(spark, [m.encode() for m in bad]), keep_raw=True).where("_is_object").count() == 0
 
 
@@ -172,4 +179,4 @@ def test_bars_survive_extreme_quantities_and_times(spark):
     messages = [{"s": "A", "t": 1, "p": 2, "q": 1e30}, {"s": "B", "t": 1, "p": 2, "q": 4e-13}, {"s": "C", "t": 9 * 10**18, "p": 2, "q": 1}]
     rows = ticks.ticks(_feed(spark, [("crypto", json.dumps(m)) for m in messages]))
     assert {r["symbol"]: r["volume"] for r in ticks.ohlcv_bars(ticks.priced(rows)).collect()} == {"A": 1e30, "B": 4e-13}
-    assert {r["symbol"]: r["datetime"] is None for r in ticks.normalize_crypto(rows).collect()} == {"A": False, "B": False, "C": True}
+    assert {r["symbol"]: r["datetime"] is None for r in ticks.normalize_feed(rows, "crypto").collect()} == {"A": False, "B": False, "C": True}

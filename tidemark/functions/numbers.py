@@ -50,6 +50,12 @@ def json_whole_number(value: Column, type_name: str = "bigint") -> Column:
     return F.when(whole, F.try_variant_get(value, "$", type_name))
 
 
+def json_whole_numbers(value: Column) -> Column:
+    """A VARIANT value that is a JSON array of whole numbers, as an array; null for anything else."""
+    numbers = F.try_variant_get(value, "$", "array<bigint>")
+    return F.when(F.schema_of_variant(value).isin("ARRAY<BIGINT>", "ARRAY<VOID>") & F.forall(numbers, lambda n: n.isNotNull()), numbers)
+
+
 def json_text(value: Column) -> Column:
     """A VARIANT value that is JSON text; null for any other kind."""
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
@@ -71,8 +77,8 @@ def whole_json(text: Column) -> Column:
 def is_json_object(whole: Column) -> Column:
     """Whether text parsed by :func:`whole_json` is one JSON object and nothing more."""
     kind = F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant"))
-    end = F.try_variant_get(whole, "$[1]", "variant")
-    return F.coalesce(kind.startswith("OBJECT") & (F.to_json(end) == "1"), F.lit(False))
+    end, more = [F.try_variant_get(whole, f"$[{i}]", "variant") for i in (1, 2)]
+    return F.coalesce(kind.startswith("OBJECT") & (F.to_json(end) == "1") & more.isNull(), F.lit(False))
 
 
 # Doubles read from decimal text are summed as decimals, so a total does not depend on the

@@ -1 +1,11 @@
-"""DataFrame to DataFrame building blocks."""
+"""DataFrame to DataFrame building blocks.
+
+Functions of this package that run inside tasks travel to the executors by value, so these need only
+the third-party libraries, not this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

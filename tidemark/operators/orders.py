@@ -64,10 +64,10 @@ def enrich_events(events: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def first_copies(decoded_raw: DataFrame) -> DataFrame:
-    """One event per tracking number: earliest broker time, then smaller partition, then offset."""
+    """One event per tracking number, with its ``broker_time``: earliest broker time, then smaller partition, then offset."""
     valid = decoded_raw.where(F.col("_is_object") & F.col("tracking_number").isNotNull())
     order = F.struct(F.col("_broker_ts"), F.col("partition"), F.col("offset"))
-    fields = F.struct(*[F.col(c) for c in ("partition", "offset", *ORDER_EVENT_FIELDS)])
+    fields = F.struct(*[F.col(c) for c in ("partition", "offset", *ORDER_EVENT_FIELDS)], F.col("_broker_ts").alias("broker_time"))
     best = valid.groupBy("tracking_number").agg(F.min_by(fields, order).alias("e"))
     return best.select("e.*")
 

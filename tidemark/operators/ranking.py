@@ -1,22 +1,13 @@
-"""Exact rank selection and gap-free row numbering without funnelling rows into one task.
-
-Both operators work on range buckets:
-
-- :func:`row_ordinal` range-partitions rows on the sort keys, numbers rows inside each
-  bucket, and adds the running count of earlier buckets. Only one count per bucket
-  reaches the driver-side window, so no task ever holds more than its own bucket.
-- :func:`select_ranks` finds the value at zero-based ascending positions. While the
-  candidate set is large it narrows it with a quantile sketch and two exact counts;
-  once it is small it takes the value with a bounded top-k. The answer is exact: every
-  bracket is checked by counting, and a failed bracket is widened, never trusted.
-- :func:`grouped_rank_value` is the per-group form, used for one figure per book.
+"""Exact positions in an order, and gap-free row numbers, without funnelling rows into one task.
+
+Both deal rows out by ranges of the sort key and add up how many rows the earlier ranges hold, so no
+task ever works on more than its own range.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -72,70 +63,6 @@ def row_ordinal(
     return numbered.drop("_tm_bucket", "_tm_local", "_tm_offset")
 
 
-def _bracket(values: DataFrame, key: Column, lo: float | None, hi: float | None) -> DataFrame:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (key >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (key <= F.lit(hi))
-    return values.where(cond)
-
-
-def select_ranks(
-    values: DataFrame,
-    column: str,
-    ranks: Sequence[int],
-    *,
-    count: int | None = None,
-    local_limit: int = 50_000,
-    relative_error: float = 1e-3,
-) -> dict[int, Any]:
-    """Value of ``column`` at each zero-based ascending position in ``ranks``.
-
-    ``values`` must hold no null in ``column``. A position outside ``[0, n)`` gives None.
-    Narrowing compares the value as a double, which keeps the order of any numeric type;
-    the final pick orders by the exact value. Positions whose candidates end in the same
-    bracket are read by one bounded top-k job.
-    """
-    exact = F.col(column)
-    key = exact.cast("double")
-    n = values.count() if count is None else count
-    out: dict[int, Any] = {}
-    brackets: dict[tuple[float | None, float | None], list[tuple[int, int]]] = {}
-    for rank in sorted(set(int(r) for r in ranks)):
-        if rank < 0 or rank >= n:
-            out[rank] = None
-            continue
-        lo: float | None = None
-        hi: float | None = None
-        pos, size = rank, n
-        width = 8 * relative_error
-        while size > local_limit:
-            cand = _bracket(values, key, lo, hi)
-            p = (pos + 0.5) / size
-            qs = cand.approxQuantile(column, [max(0.0, p - width), min(1.0, p + width)], relative_error)
-            a, b = float(qs[0]), float(qs[1])
-            row = cand.agg(
-                F.count_if(key < F.lit(a)).alias("below"),
-                F.count_if(key <= F.lit(b)).alias("upto"),
-            ).first()
-            below, upto = int(row["below"]), int(row["upto"])
-            if below <= pos < upto and upto - below < size:
-                lo, hi, pos, size = a, b, pos - below, upto - below
-            elif width >= 0.5:
-                break
-            else:
-                width *= 4
-        brackets.setdefault((lo, hi), []).append((rank, pos))
-    for (lo, hi), wanted in brackets.items():
-        first = min(p for _, p in wanted)
-        last = max(p for _, p in wanted)
-        picked = _bracket(values, key, lo, hi).orderBy(exact).offset(first).limit(last - first + 1).collect()
-        for rank, pos in wanted:
-            out[rank] = picked[pos - first][0] if pos - first < len(picked) else None
-    return out
-
-
 def rank_for_confidence(n: int, confidence: float) -> int:
     """Zero-based position ``floor((1 - c) * n)`` of historical VaR, in double arithmetic."""
     if not 0.0 <= confidence <= 1.0:
@@ -143,111 +70,35 @@ def rank_for_confidence(n: int, confidence: float) -> int:
     return int(math.floor((1.0 - confidence) * n))
 
 
-def grouped_rank_value(
-    values: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    confidence: float,
-    *,
-    accuracy: int = 20_000,
-    band: float = 0.0005,
-    local_limit: int = 200_000,
-    grid: int = 100,
-    max_rounds: int = 4,
+def values_at(
+    values: DataFrame, keys: Sequence[str], column: str, positions: Mapping[str, Callable[[Column], Column]], copies: str | None = None
 ) -> DataFrame:
-    """Per group of ``keys``: ``n`` and the value at position ``floor((1 - c) * n)`` ascending.
-
-    Each group's candidates are cut to a quantile band around ``1 - c`` taken from a
-    mergeable sketch (so a hot group is summarised by partial aggregation, not sorted
-    whole); the band, ten times the sketch's rank error on each side, is checked by exact
-    counts, and a group whose band misses falls back to all of its rows. Groups still
-    holding more than ``local_limit`` candidates are narrowed again with a quantile grid
-    over their candidates, about 30 times per round. Only the final candidates are ranked.
-    """
-    if not 0.0 <= confidence <= 1.0:
-        raise ValueError(f"confidence must lie in [0, 1], got {confidence}")
-    tail = 1.0 - confidence
-    key = F.col(column).cast("double")
-    p_lo, p_hi = max(0.0, tail - band), min(1.0, tail + band)
-    # Group keys travel as one struct so that null key values join to their own group.
-    gk = "_tm_gk"
-    keyed = values.select(F.struct(*keys).alias(gk), F.col(column))
-    bands = keyed.groupBy(gk).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(key, [p_lo, p_hi], accuracy).alias("_tm_q"),
-    ).select(
-        gk,
-        "n",
-        F.floor(F.lit(tail) * F.col("n")).cast("bigint").alias("k"),
-        F.col("_tm_q")[0].alias("_tm_a"),
-        F.col("_tm_q")[1].alias("_tm_b"),
-        F.lit(None).cast("double").alias("_tm_lo"),
-        F.lit(None).cast("double").alias("_tm_hi"),
-        F.lit(0).cast("bigint").alias("_tm_skip"),
-        F.col("n").alias("_tm_m"),
-    )
-
-    def in_bracket(lo: str, hi: str):
-        return (F.col(lo).isNull() | (key >= F.col(lo))) & (F.col(hi).isNull() | (key <= F.col(hi)))
-
-    def narrow(state: DataFrame) -> DataFrame:
-        """Check each group's proposed bracket ``[_tm_a, _tm_b]`` and adopt it where it holds the rank."""
-        cand = keyed.join(state, gk, "inner").where(in_bracket("_tm_lo", "_tm_hi"))
-        counts = cand.groupBy(gk).agg(
-            F.count_if(key < F.col("_tm_a")).alias("_tm_below"),
-            F.count_if(key <= F.col("_tm_b")).alias("_tm_upto"),
-        )
-        joined = state.join(counts, gk, "left")
-        pos = F.col("k") - F.col("_tm_skip")
-        hit = F.col("_tm_a").isNotNull() & (F.col("_tm_below") <= pos) & (pos < F.col("_tm_upto"))
-        return joined.select(
-            gk,
-            "n",
-            "k",
-            F.when(hit, F.col("_tm_a")).otherwise(F.col("_tm_lo")).alias("_tm_lo"),
-            F.when(hit, F.col("_tm_b")).otherwise(F.col("_tm_hi")).alias("_tm_hi"),
-            F.when(hit, F.col("_tm_skip") + F.col("_tm_below")).otherwise(F.col("_tm_skip")).alias("_tm_skip"),
-            F.when(hit, F.col("_tm_upto") - F.col("_tm_below")).otherwise(F.col("_tm_m")).alias("_tm_m"),
-        )
-
-    # The per-group state has one row per group. Before each further round it is
-    # checkpointed: that cuts the plan's lineage, which would otherwise grow with every
-    # round, and survives lost executors.
-    state = persist(narrow(bands))
-    for _ in range(max_rounds):
-        wide = state.where(F.col("_tm_m") > local_limit)
-        if wide.limit(1).count() == 0:
-            break
-        state = _checkpoint(state)
-        wide = state.where(F.col("_tm_m") > local_limit)
-        cand = keyed.join(wide, gk, "inner").where(in_bracket("_tm_lo", "_tm_hi"))
-        points = [i / grid for i in range(grid + 1)]
-        sketch = cand.groupBy(gk).agg(F.percentile_approx(key, points, accuracy).alias("_tm_g"))
-        cell = F.floor((F.col("k") - F.col("_tm_skip") + F.lit(0.5)) / F.col("_tm_m") * F.lit(grid)).cast("int")
-        proposal = wide.join(sketch, gk, "inner").select(
-            gk, "n", "k", "_tm_lo", "_tm_hi", "_tm_skip", "_tm_m",
-            F.element_at("_tm_g", F.greatest(cell, F.lit(1))).alias("_tm_a"),
-            F.element_at("_tm_g", F.least(cell + F.lit(3), F.lit(grid + 1))).alias("_tm_b"),
-        )
-        refined = narrow(proposal)
-        state = _checkpoint(state.where(F.col("_tm_m") <= local_limit).unionByName(refined))
-    cand = keyed.join(state, gk, "inner").where(in_bracket("_tm_lo", "_tm_hi"))
-    w = Window.partitionBy(gk).orderBy(F.col(column))
-    picked = (
-        cand.withColumn("_tm_rn", F.row_number().over(w))
-        .where(F.col("_tm_rn") == F.col("k") - F.col("_tm_skip") + F.lit(1))
-        .select(gk, F.col(column).alias("value"))
-    )
-    result = state.select(gk, "n", "k").join(picked, gk, "left")
-    return result.select(*[F.col(f"{gk}.{k}").alias(k) for k in keys], "n", "k", "value")
+    """Per group of ``keys``: its number of rows ``n``, and the value of ``column`` at each of ``positions``.
 
+    A position is given as a function of ``n``, counts from 0 in ascending order and gives a column of its
+    own name, null where the group has no such position. With ``copies`` a row stands for so many equal ones.
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    from tidemark.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    Equal values are counted first, so neither a hot group nor a frequent value is ever sorted row by row. The
+    distinct ones are dealt out by ranges, the ranges' sums tell which range holds a position, and only
+    those ranges are added up value by value. A null key is a group like any other.
+    """
+    shared_dir(values.sparkSession)
+    group = F.struct(*[F.col(k) for k in keys]).alias("group")
+    counts = values.groupBy(group, F.col(column).alias("value")).agg(F.sum(copies or F.lit(1)).cast("long").alias("copies"))
+    ranged = counts.repartitionByRange("group", "value").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    whole = Window.partitionBy("group")
+    spans = ranged.groupBy("group", "range").agg(F.sum("copies").alias("rows"))
+    spans = spans.select("group", "range", "rows", F.sum("rows").over(whole).alias("n"), (F.sum("rows").over(whole.orderBy("range")) - F.col("rows")).alias("before"))
+    # The first position is always looked up, so that every group has a row.
+    wanted = F.array(F.lit(0).cast("long"), *[position(F.col("n")).cast("long") for position in positions.values()])
+    held = spans.where(F.exists(wanted, lambda k: (k >= F.col("before")) & (k < F.col("before") + F.col("rows"))))
+
+    upto = F.col("before") + F.sum("copies").over(Window.partitionBy("group", "range").orderBy("value"))
+    placed = ranged.join(held.select("group", "range", "n", "before"), ["group", "range"]).withColumn("upto", upto)
+    at = lambda k: F.max(F.when((k >= F.col("upto") - F.col("copies")) & (k < F.col("upto")), F.col("value")))
+    found = placed.groupBy("group", "n").agg(*[at(position(F.col("n"))).alias(name) for name, position in positions.items()])
+    return found.select(*[F.col(f"group.{k}").alias(k) for k in keys], "n", *positions)
 
 
 def persist(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import TRADE_DATE_LAYOUTS, DateLayout, matched_layout, parse_mixed_dates
 from tidemark.functions.numbers import is_plain_decimal, is_whole_number, parse_plain_decimal, parse_whole_number
-from tidemark.operators.ranking import persist, rank_for_confidence, select_ranks
+from tidemark.operators.ranking import persist, rank_for_confidence, values_at
 
 PNL_TYPE = "decimal(35,2)"
 TOTAL_TYPE = "decimal(38,2)"
@@ -86,20 +86,11 @@ def pnl_totals(silver: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return silver.groupBy(*keys).agg(F.coalesce(F.sum("pnl"), F.lit(0).cast(TOTAL_TYPE)).alias("total"))
 
 
-def historical_var(totals: DataFrame, confidences: Sequence[float], column: str = "total") -> dict[float, tuple[int, int, float | None]]:
-    """For each confidence ``c``: ``(n, k, value)`` with value the total at position k, or None."""
-    kept = persist(totals.select(column))
-    try:
-        n = kept.count()
-        ranks = {c: rank_for_confidence(n, c) for c in confidences}
-        values = select_ranks(kept, column, list(ranks.values()), count=n)
-    finally:
-        kept.unpersist()
-    out = {}
-    for c, k in ranks.items():
-        v = values.get(k)
-        out[c] = (n, k, None if v is None else float(v))
-    return out
+def historical_var(totals: DataFrame, keys: Sequence[str], confidences: Sequence[float], column: str = "total") -> DataFrame:
+    """Per group of ``keys``: its number of totals ``n``, and ``var_0``, ``var_1``, ... for each confidence in turn."""
+    for c in confidences:
+        rank_for_confidence(0, c)  # refuses levels outside [0, 1]
+    return values_at(totals, keys, column, {f"var_{i}": lambda n, c=c: F.floor(F.lit(1.0 - c) * n) for i, c in enumerate(confidences)})
 
 
 def totals_by_sets(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,30 +111,22 @@ def totals_by_sets(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sets.select(which.alias("_set"), "total")
 
 
-def var_by_key(silver: DataFrame, wanted: dict[str, Sequence[float]]) -> dict[str, dict[float, tuple[int, int, float | None]]]:
+def var_by_key(silver: DataFrame, keys: Sequence[str], confidences: Sequence[float]) -> dict[tuple[str, float], tuple[int, int, float | None]]:
     """For each key and confidence: ``(n, k, value)`` of historical VaR over that key's totals."""
-    keys = list(wanted)
-    totals = persist(totals_by_sets(silver, keys))
-    try:
-        sizes = {int(r["_set"]): int(r["count"]) for r in totals.groupBy("_set").count().collect()}
-        out: dict[str, dict[float, tuple[int, int, float | None]]] = {}
-        for i, key in enumerate(keys):
-            n = sizes.get(i, 0)
-            ranks = {c: rank_for_confidence(n, c) for c in wanted[key]}
-            values = select_ranks(totals.where(F.col("_set") == i).select("total"), "total", list(ranks.values()), count=n)
-            out[key] = {c: (n, k, None if values.get(k) is None else float(values[k])) for c, k in ranks.items()}
-    finally:
-        totals.unpersist()
+    found = {r["_set"]: r for r in historical_var(totals_by_sets(silver, keys), ["_set"], confidences).collect()}
+    out: dict[tuple[str, float], tuple[int, int, float | None]] = {}
+    for i, key in enumerate(keys):
+        n = found[i]["n"] if i in found else 0
+        for j, c in enumerate(confidences):
+            value = found[i][f"var_{j}"] if i in found else None
+            out[key, c] = (n, rank_for_confidence(n, c), None if value is None else float(value))
     return out
 
 
 def gold_var(silver: DataFrame, specs: Sequence[VarSpec] = GOLD_VAR_SPECS) -> DataFrame:
     """One row per spec, in order: ``VaR_Type`` label and ``Value`` as a double."""
-    wanted: dict[str, list[float]] = {}
-    for spec in specs:
-        wanted.setdefault(spec.key, []).append(spec.confidence)
-    result = var_by_key(silver, wanted)
-    rows = [(i, spec.label, result[spec.key][spec.confidence][2]) for i, spec in enumerate(specs)]
+    result = var_by_key(silver, sorted({spec.key for spec in specs}), sorted({spec.confidence for spec in specs}))
+    rows = [(i, spec.label, result[spec.key, spec.confidence][2]) for i, spec in enumerate(specs)]
     return silver.sparkSession.createDataFrame(rows, "ordinal int, VaR_Type string, Value double").orderBy("ordinal").drop("ordinal")
 
 
@@ -153,11 +136,11 @@ def var_sweep(
     confidences: Sequence[float] = (0.9, 0.95, 0.975, 0.99, 0.995),
 ) -> DataFrame:
     """Historical VaR for each grouping and confidence, with the group count and chosen rank."""
-    result = var_by_key(silver, {key: list(confidences) for _, key in groupings})
+    result = var_by_key(silver, [key for _, key in groupings], confidences)
     rows = []
     for name, key in groupings:
         for c in confidences:
-            n, k, v = result[key][c]
+            n, k, v = result[key, c]
             rows.append((name, float(c), n, k, v))
     return silver.sparkSession.createDataFrame(rows, "grouping string, confidence double, n bigint, k bigint, value double")
 

@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import epoch_millis_to_instant, epoch_millis_to_wall
-from tidemark.functions.numbers import is_json_object, json_boolean, json_number_or_text, json_text, json_whole_number, stable_sum, whole_json
+from tidemark.functions.numbers import is_json_object, json_boolean, json_number_or_text, json_text, json_whole_number, json_whole_numbers, stable_sum, whole_json
+from tidemark.operators.asof import as_of_join
+from tidemark.operators.ranking import values_at
 from tidemark.operators.relational import compute_once
+from tidemark.session import shared_dir
 
 # Short keys of each feed and their names.
 FEED_KEYS = {
-    "crypto": {"p": "price", "q": "quantity", "dc": "daily_change_pct", "dd": "daily_diff"},
-    "forex": {"a": "ask", "b": "bid", "dc": "daily_change_pct", "dd": "daily_diff"},
+    "crypto": {"p": "price", "q": "quantity", "dc": "daily_change_pct", "dd": "daily_diff", "ppms": "ppms"},
+    "forex": {"a": "ask", "b": "bid", "dc": "daily_change_pct", "dd": "daily_diff", "ppms": "ppms"},
     "us": {"p": "price", "v": "volume", "c": "condition", "dp": "dark_pool", "ms": "market_status"},
     "us-quote": {"ap": "ask_price", "as": "ask_size", "bp": "bid_price", "bs": "bid_size"},
 }
@@ -85,43 +88,19 @@ def decoded(ticks_df: DataFrame) -> DataFrame:
     )
 
 
-def normalize_crypto(ticks_df: DataFrame) -> DataFrame:
-    """Crypto ticks with short keys named and UTC time columns added."""
-    crypto = ticks_df.where(F.col("feed") == "crypto")
-    return crypto.select(
-        "seq",
-        F.date_format(epoch_millis_to_wall(F.col("timestamp_ms")), "yyyy-MM-dd HH:mm:ss").alias("datetime_str"),
-        epoch_millis_to_instant(F.col("timestamp_ms")).alias("datetime"),
-        "symbol",
-        *[number(k).alias(name) for k, name in FEED_KEYS["crypto"].items()],
-        json_boolean(_member("ppms")).alias("ppms"),
-        "timestamp_ms",
-    )
-
-
 def normalize_feed(ticks_df: DataFrame, feed: str) -> DataFrame:
     """Ticks of one feed with its short keys named, plus UTC time columns.
 
-    Numeric members read as doubles (numbers or decimal text); of the US trade feed, ``c`` is
-    kept as JSON text, ``dp`` as a boolean and ``ms`` as text. An unknown feed only gets its
-    symbol and time columns.
+    Numeric members read as doubles (numbers or decimal text). An unknown feed only gets its symbol and
+    time columns.
     """
-    rows = ticks_df.where(F.col("feed") == feed)
-    named = []
-    for key, name in FEED_KEYS.get(feed, {}).items():
-        if key == "c":
-            named.append(F.to_json(_member(key)).alias(name))
-        elif key == "dp":
-            named.append(json_boolean(_member(key)).alias(name))
-        elif key == "ms":
-            named.append(json_text(_member(key)).alias(name))
-        else:
-            named.append(number(key).alias(name))
-    return rows.select(
+    read = {"c": json_whole_numbers, "dp": json_boolean, "ms": json_text, "ppms": json_boolean}
+    named = [(read[key](_member(key)) if key in read else number(key)).alias(name) for key, name in FEED_KEYS.get(feed, {}).items()]
+    return ticks_df.where(F.col("feed") == feed).select(
+        "seq",
         F.date_format(epoch_millis_to_wall(F.col("timestamp_ms")), "yyyy-MM-dd HH:mm:ss").alias("datetime_str"),
         epoch_millis_to_instant(F.col("timestamp_ms")).alias("datetime"),
         "symbol",
-        "seq",
         *named,
         "timestamp_ms",
     )
@@ -140,6 +119,30 @@ def first_receipts(feed: DataFrame) -> DataFrame:
     return first.select(F.col("first_seq").alias("seq"), "feed", F.col("first_time").alias("received_at"), "message")
 
 
+def trades_with_quotes(ticks_df: DataFrame, slice_ms: int = 15 * 60 * 1000) -> DataFrame:
+    """Every US trade with the quote of its symbol in force at its event time; nulls where there was none yet."""
+    typed = lambda feed, names: ticks_df.where(F.col("feed") == feed).select("seq", "symbol", "timestamp_ms", *[number(k).alias(name) for k, name in names.items()])
+    trades = typed("us", {"p": "price", "v": "volume"})
+    quotes = typed("us-quote", {"bp": "bid_price", "bs": "bid_size", "ap": "ask_price", "as": "ask_size"})
+    joined = as_of_join(trades, quotes, "symbol", "timestamp_ms", "seq", slice_ms)
+    return joined.select(*trades.columns, F.col("match.timestamp_ms").alias("quote_ms"), *[f"match.{c}" for c in quotes.columns[3:]])
+
+
+def feed_latency(ticks_df: DataFrame, late_ms: int = 60_000) -> DataFrame:
+    """Per feed and hour of receipt: ticks, median and 99th percentile of their delay, and the share over ``late_ms``.
+
+    Both quantiles are delays that occur: the smallest that so many ticks don't exceed.
+    """
+    shared_dir(ticks_df.sparkSession)
+    delay = F.try_subtract(F.unix_millis("received_at"), F.col("timestamp_ms")).alias("delay")
+    counts = ticks_df.groupBy("feed", F.date_trunc("hour", "received_at").alias("hour"), delay).agg(F.count("*").alias("ticks")).checkpoint()
+    keys = ["feed", "hour"]
+    at_share = lambda percent: lambda n: F.floor((n * percent + 99) / 100) - 1
+    found = values_at(counts, keys, "delay", {"median_ms": at_share(50), "p99_ms": at_share(99)}, copies="ticks")
+    late = counts.groupBy(*keys).agg(F.sum(F.when(F.col("delay") > late_ms, F.col("ticks")).otherwise(0)).alias("late"))
+    return found.join(late, keys).select(*keys, F.col("n").alias("messages"), "median_ms", "p99_ms", (F.col("late") / F.col("n")).alias("late_share"))
+
+
 def latest_per_symbol(ticks_df: DataFrame) -> DataFrame:
     """Last tick of each ``(feed, symbol)`` by event time, ties to the larger ``seq``."""
     best = ticks_df.groupBy("feed", "symbol").agg(F.max(F.struct("timestamp_ms", "seq", "message")).alias("b"))

@@ -22,7 +22,7 @@ from tidemark.operators import bars, quotes
 from tidemark.operators.ranking import row_ordinal
 from tidemark.schemas import BAR_COLUMNS, STORED_BARS_SCHEMA
 from tidemark.session import run_dir, table_path, utc_session
-from tidemark.sources import files, tables
+from tidemark.sources import files, landing, tables
 
 LOAD_RUN_TS = dt.datetime(2025, 5, 1, 6, 0, 0)
 STAGED_REPLAY_SCHEMA = T.StructType([*STORED_BARS_SCHEMA.fields, T.StructField("run_day", T.DateType())])
@@ -108,6 +108,14 @@ def daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incremental_load(spark, payloads(spark, sf_dir), store, LOAD_RUN_TS)
 
 
+def landed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Responses landed one file each, read back from the landing folder as a table."""
+    utc_session(spark)
+    folder = f"{run_dir(spark, 'landed_responses')}/landing"
+    landing.land_responses(payloads(spark, sf_dir), folder)
+    return landing.landed_responses(spark, folder)
+
+
 def load_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landed 15-minute responses without a series, with the vendor's reason."""
     utc_session(spark)
@@ -276,6 +284,9 @@ def lookback(spark: SparkSession, sf_dir: str, days_back: int = 7) -> DataFrame:
 
 # DuckDB statements stating what the stored-bar jobs return, over views named like the inputs.
 
+# Landed responses come back as they were.
+PAYLOADS_SQL = "SELECT symbol, endpoint, requested_at, payload FROM vendor_payloads"
+
 STORED_DATES_SQL = "SELECT DISTINCT ticker, date FROM stored_bars"
 
 DAY_COVERAGE_SQL = """

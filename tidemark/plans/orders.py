@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import orders
+from tidemark.operators import order_book, orders
 from tidemark.session import run_dir, spread, table_path, utc_session
 from tidemark.sources import files, tables
 from tidemark.sources.topic import publish
@@ -63,6 +63,12 @@ def impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return orders.impact_summary(orders.enrich_events(first, message_types(spark, sf_dir)))
 
 
+def book_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order book after all events: open orders and resting shares per stock, retries removed."""
+    utc_session(spark)
+    return order_book.book_by_stock(order_book.open_orders(orders.first_copies(orders.decode_events(topic(spark, sf_dir), keep_raw=True))))
+
+
 def encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fully populated events encoded back into keyless JSON messages, published to a folder."""
     utc_session(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import ticks
 from tidemark.session import run_dir, spread, table_path, utc_session
@@ -13,10 +14,43 @@ def feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(files.parquet_scan(spark, table_path(sf_dir, "tick_feed")))
 
 
-def normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Crypto ticks with named keys and UTC time columns."""
+def _normalized(spark: SparkSession, sf_dir: str, name: str, symbols: list[str] | None) -> DataFrame:
     utc_session(spark)
-    return ticks.normalize_crypto(ticks.ticks(feed(spark, sf_dir)))
+    rows = ticks.normalize_feed(ticks.ticks(feed(spark, sf_dir)), name)
+    return rows if symbols is None else ticks.filter_symbols(rows, symbols)
+
+
+def normalize(spark: SparkSession, sf_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """Crypto ticks with named keys and UTC time columns, of all symbols unless some are given."""
+    return _normalized(spark, sf_dir, "crypto", symbols)
+
+
+def normalize_forex(spark: SparkSession, sf_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """Forex ticks with named keys and UTC time columns, of all symbols unless some are given."""
+    return _normalized(spark, sf_dir, "forex", symbols)
+
+
+def normalize_us_trades(spark: SparkSession, sf_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """US trades with named keys and UTC time columns, of all symbols unless some are given."""
+    return _normalized(spark, sf_dir, "us", symbols)
+
+
+def normalize_us_quotes(spark: SparkSession, sf_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """US quotes with named keys and UTC time columns, of all symbols unless some are given."""
+    return _normalized(spark, sf_dir, "us-quote", symbols)
+
+
+def us_trades_with_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every US trade with the quote in force at that moment, redeliveries counted once."""
+    utc_session(spark)
+    us = feed(spark, sf_dir).where(F.col("feed").isin("us", "us-quote"))
+    return ticks.trades_with_quotes(ticks.ticks(ticks.first_receipts(us)))
+
+
+def latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delivery delay of every feed by hour: median, 99th percentile and share over one minute."""
+    utc_session(spark)
+    return ticks.feed_latency(ticks.ticks(ticks.first_receipts(feed(spark, sf_dir))))
 
 
 def dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,6 +131,46 @@ NORMALIZE_SQL = (
     "FROM classified WHERE reason IS NULL AND feed = 'crypto'\n"
 )
 
+
+
+def _duckdb_named(feed: str, columns: str) -> str:
+    """DuckDB: ticks of one feed with the given typed columns between symbol and time."""
+    return (
+        "WITH " + _PARSED_FEED_SQL + "\nSELECT seq, strftime(make_timestamp(t * 1000), '%Y-%m-%d %H:%M:%S') AS datetime_str, make_timestamp(t * 1000) AS datetime, "
+        f"sym AS symbol, {columns}, t AS timestamp_ms\nFROM classified WHERE reason IS NULL AND feed = '{feed}'\n"
+    )
+
+
+def _duckdb_boolean(key: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{key}') = 'BOOLEAN' THEN CAST(j->>'$.{key}' AS BOOLEAN) END"
+
+
+# Ticks of the other feeds with named keys.
+FOREX_SQL = _duckdb_named("forex", ", ".join(_duckdb_number(k) for k in ("a", "b", "dc", "dd")) + ", " + _duckdb_boolean("ppms"))
+US_QUOTES_SQL = _duckdb_named("us-quote", ", ".join(_duckdb_number(k) for k in ("ap", "as", "bp", "bs")))
+US_TRADES_SQL = _duckdb_named(
+    "us",
+    _duckdb_number("p") + ", " + _duckdb_number("v") + ", CASE WHEN json_type(j, '$.c') = 'ARRAY' THEN CAST(j->'$.c' AS BIGINT[]) END, "
+    + _duckdb_boolean("dp") + ", CASE WHEN json_type(j, '$.ms') = 'VARCHAR' THEN j->>'$.ms' END",
+)
+
+_FIRSTS_SQL = "firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed, message ORDER BY seq) AS r0 FROM tick_feed) WHERE r0 = 1),\n" + _PARSED_FEED_SQL.replace("FROM tick_feed", "FROM firsts")
+
+# Every US trade with the last quote of its symbol that isn't later, by the quotes of each moment with the greatest seq.
+TRADES_WITH_QUOTES_SQL = (
+    "WITH " + _FIRSTS_SQL + ",\nquotes AS (SELECT * FROM (SELECT sym, t, " + ", ".join(f"{_duckdb_number(k)} AS {k}_" for k in ("bp", "bs", "ap", "as"))
+    + ", row_number() OVER (PARTITION BY sym, t ORDER BY seq DESC) AS r FROM classified WHERE reason IS NULL AND feed = 'us-quote') WHERE r = 1),\n"
+    "trades AS (SELECT seq, sym, t, " + _duckdb_number("p") + " AS price, " + _duckdb_number("v") + " AS volume FROM classified WHERE reason IS NULL AND feed = 'us')\n"
+    "SELECT seq, sym AS symbol, t AS timestamp_ms, price, volume, q.t, bp_, bs_, ap_, as_ FROM trades ASOF LEFT JOIN quotes q USING (sym, t)\n"
+).replace("USING (sym, t)", "ON trades.sym = q.sym AND trades.t >= q.t").replace("SELECT seq, sym AS symbol, t AS timestamp_ms", "SELECT seq, trades.sym AS symbol, trades.t AS timestamp_ms")
+
+# Delay of every feed by hour of receipt.
+LATENCY_SQL = (
+    "WITH " + _FIRSTS_SQL + ",\ndelays AS (SELECT feed, date_trunc('hour', received_at) AS hour, epoch_us(received_at) // 1000 - t AS delay FROM classified WHERE reason IS NULL)\n"
+    "SELECT feed, hour, count(*) AS messages, quantile_disc(delay, 0.5) AS median_ms, quantile_disc(delay, 0.99) AS p99_ms, avg(CAST(delay > 60000 AS INT)) AS late_share\n"
+    "FROM delays GROUP BY feed, hour\n"
+)
+
 # Common typed columns of every tick.
 DECODE_SQL = (
     "WITH " + _PARSED_FEED_SQL + "\nSELECT seq, feed, received_at, sym AS symbol, t AS timestamp_ms,\n"

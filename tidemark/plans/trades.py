@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ranking, risk
+from tidemark.operators import risk
+from tidemark.operators.backtest import var_backtest
 from tidemark.session import run_dir, table_path, utc_session
 from tidemark.sources.files import parquet_scan
 from tidemark.sources.tables import replace_table, table_scan
@@ -163,8 +164,15 @@ def var_per_book(spark: SparkSession, sf_dir: str) -> DataFrame:
     """95% VaR of trade totals inside each book."""
     utc_session(spark)
     totals = risk.pnl_totals(_silver_frame(spark, sf_dir), ["portfolio_id", "trade_id"])
-    ranked = ranking.grouped_rank_value(totals, ["portfolio_id"], "total", 0.95)
-    return ranked.select("portfolio_id", "n", F.col("value").cast("double").alias("var_95"))
+    return risk.historical_var(totals, ["portfolio_id"], [0.95]).select("portfolio_id", "n", F.col("var_0").cast("double").alias("var_95"))
+
+
+def backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every book's daily P&L against the 95% VaR of the days before it, with breaches flagged."""
+    utc_session(spark)
+    silver = _silver_frame(spark, sf_dir).where("portfolio_id IS NOT NULL AND business_date IS NOT NULL")
+    daily = risk.pnl_totals(silver, ["portfolio_id", "business_date"]).withColumnRenamed("total", "total_pnl")
+    return var_backtest(daily, 0.95).withColumnRenamed("var", "var_95")
 
 
 def approx_trade_var(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -277,6 +285,17 @@ FROM ranked GROUP BY portfolio_id
 """
 )
 
+# Per book and day: the total at position floor(0.05 * n) among the n days before.
+BACKTEST_SQL = (
+    "WITH silver AS (" + SILVER_SQL + r"""),
+daily AS (SELECT portfolio_id, business_date, CAST(coalesce(sum(pnl), 0) AS DECIMAL(38,2)) AS total_pnl FROM silver
+  WHERE portfolio_id IS NOT NULL AND business_date IS NOT NULL GROUP BY ALL),
+history AS (SELECT *, coalesce(list(total_pnl) OVER (PARTITION BY portfolio_id ORDER BY business_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), []) AS earlier FROM daily),
+limits AS (SELECT *, list_sort(earlier)[1 + CAST(floor((1.0::DOUBLE - 0.95::DOUBLE) * len(earlier)) AS BIGINT)] AS var_95 FROM history)
+SELECT portfolio_id, business_date, total_pnl, len(earlier) AS days_before, var_95, total_pnl < var_95 AS breach FROM limits
+"""
+)
+
 # Per trade: lines, total P&L and distinct books.
 TRADE_TOTALS_SQL = (
     "WITH bronze AS (" + BRONZE_SQL + ")\n"

@@ -1,4 +1,4 @@
-"""File sources: CSV, Parquet, JSON lines, SQL over files, landed payloads and file listings."""
+"""File sources: CSV, Parquet, JSON lines, SQL over files, and file listings."""
 
 from __future__ import annotations
 
@@ -83,12 +83,3 @@ def file_presence(expected: DataFrame, inventory: DataFrame, key: str = "key") -
         .join(present, key, "left")
         .select(key, F.col("files").isNotNull().alias("exists"), F.coalesce("files", F.lit(0)).alias("files"))
     )
-
-
-def payload_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Landed responses stored one per file under ``symbol=<S>`` folders: ``(symbol, path, payload)``."""
-    return spark.read.option("wholetext", True).text(root).select(
-        F.regexp_extract(F.input_file_name(), r"symbol=([^/]+)", 1).alias("symbol"),
-        F.input_file_name().alias("path"),
-        F.col("value").alias("payload"),
-    )

@@ -58,6 +58,25 @@ def decode_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decode_job(feed_stream(spark, sf_dir), runner.paths(run_dir(spark, "tick_decode"), "decoded"))
 
 
+SUBSCRIBED_FEED, SUBSCRIBED_SYMBOLS = "crypto", ["VLTX-USD", "ABAY-USD"]
+
+
+def subscription_job(stream: DataFrame, p: runner.StreamPaths, feed: str, symbols: list[str] | DataFrame) -> DataFrame:
+    """Append one feed's messages of the chosen symbols unchanged; returns the table.
+
+    ``symbols`` may be a table with a ``symbol`` column. A message counts by its symbol alone, timed or not.
+    """
+    messages = ticks.parse_messages(stream.where(F.col("feed") == feed))
+    runner.append_to_folder(ticks.filter_symbols(messages, symbols).select("seq", "received_at", "symbol", "message"), p)
+    return stream.sparkSession.read.schema("seq long, received_at timestamp, symbol string, message string").parquet(p.sink)
+
+
+def subscribe(spark: SparkSession, sf_dir: str, feed: str = SUBSCRIBED_FEED, symbols: list[str] | DataFrame = SUBSCRIBED_SYMBOLS) -> DataFrame:
+    """Record the messages of chosen symbols on one feed, continuously appended to a table."""
+    utc_session(spark)
+    return subscription_job(feed_stream(spark, sf_dir), runner.paths(run_dir(spark, "subscription"), "messages"), feed, symbols)
+
+
 # Event time of the end-of-input marker: the last millisecond of year 9999.
 END_OF_INPUT_MS = 253402300799999
 
