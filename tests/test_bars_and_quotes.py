@@ -1,11 +1,15 @@
 import datetime as dt
 import json
+import random
+import statistics
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars, quotes
 from tidemark.plans import market
+from tidemark.schemas import STORED_BARS_SCHEMA
 from tidemark.session import run_dir
 
 PAYLOADS = "symbol string, endpoint string, requested_at timestamp, payload string"
@@ -138,3 +142,57 @@ def test_load_refuses_bars_breaking_constraints(spark, small, ticker, price):
     with pytest.raises(market.ConstraintViolation):
         market.incremental_load(spark, landed, store, dt.datetime(2025, 1, 3, 6))
     assert store.read(spark).count() == before
+
+
+def _stored(spark, rows):
+    """Made-up stored bars from (ticker, datetime, price)."""
+    full = [(t, at.date(), at, *[Decimal(p)] * 4, 5, at) for t, at, p in rows]
+    return spark.createDataFrame(full, STORED_BARS_SCHEMA)
+
+
+def test_a_day_is_in_the_gap_report_unless_it_holds_all_quarter_hours(spark):
+    opening = dt.datetime(2025, 3, 3, 9, 30)
+    grid = [opening + dt.timedelta(minutes=15 * i) for i in range(27)]
+    rows = [("FULL", at, 1) for at in grid + grid[:3]] + [("GAP", at, 1) for at in grid if at.hour != 12]
+    rows += [("OFF", at + dt.timedelta(seconds=1), 1) for at in grid] + [("OFF", at, 1) for at in grid[1:]] + [("OFF", opening - dt.timedelta(minutes=15), 1)]
+    got = sorted(tuple(r) for r in bars.missing_bars(_stored(spark, rows)).collect())
+    assert got == [("GAP", opening.date(), at) for at in grid if at.hour == 12] + [("OFF", opening.date(), opening)]
+
+
+def test_an_append_that_repeats_a_key_is_stopped(spark):
+    at = [dt.datetime(2025, 3, 3, 10, 15 * i) for i in range(4)]
+    store = market.seed_store(spark, _stored(spark, [("A", at[0], 1), ("A", at[1], 1), ("B", at[2], 1), ("B", at[2], 2)]), run_dir(spark, "test_keys"))
+    fetched = lambda *rows: _stored(spark, rows).drop("date", "inserted_at")
+    with pytest.raises(market.RepeatedKeys) as stopped:
+        market.append_unique(spark, fetched(("A", at[0], 1), ("a", at[1], 1), ("C", at[3], 1), ("C", at[3], 1)), store, at[0], "first")
+    assert sorted(map(tuple, stopped.value.report.collect())) == [("A", at[0], 1, 1, True), ("B", at[2], 2, 0, False), ("C", at[3], 0, 2, True)]
+    assert store.read(spark).count() == 4
+    clean = market.seed_store(spark, _stored(spark, [("A", at[0], 1)]), run_dir(spark, "test_keys"))
+    assert market.append_unique(spark, fetched(("A", at[1], 1), ("B", at[0], 1)), clean, at[3]).isEmpty()
+    assert {(r["ticker"], r["date"], r["datetime"], r["inserted_at"]) for r in clean.read(spark).collect()} == {("A", at[0].date(), at[0], at[0]), ("A", at[1].date(), at[1], at[3]), ("B", at[0].date(), at[0], at[3])}
+
+
+def test_daily_risk_metrics_match_brute_force(spark):
+    rng = random.Random(8)
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(70) if i % 7 < 5]
+    asked = lambda hour: dt.datetime(2025, 4, 1, hour)
+    rows = [(s, d, round(rng.uniform(50, 60), 2), asked(rng.randint(1, 3))) for s in ("A.US", "B.US") for d in days for _ in range(rng.randint(1, 2))]
+    rows += [("A.US", None, 55.0, asked(9)), ("A.US", days[3], 0.0, asked(9)), ("A.US", days[4], None, asked(9)), ("A.US", days[5], float("nan"), asked(9)), ("C.US", days[0], 1.0, asked(1))]
+    got = {(r["symbol"], r["date"]): tuple(r)[2:] for r in quotes.daily_risk_metrics(spark.createDataFrame(rows, "symbol string, date date, adjusted_close double, requested_at timestamp_ntz")).collect()}
+    expected = {}
+    for symbol in ("A.US", "B.US", "C.US"):
+        best = {}
+        for s, d, p, at in rows:
+            if s == symbol and d and p and p > 0:
+                best[d] = max(best.get(d, (at, p)), (at, p))
+        prices, returns = [], []
+        for d in sorted(best):
+            prices.append(best[d][1])
+            returns += [prices[-1] / prices[-2] - 1] if len(prices) > 1 else []
+            expected[symbol, d] = (
+                prices[-1], returns[-1] if returns else None, statistics.fmean(prices[-20:]) if len(prices) >= 20 else None,
+                statistics.stdev(returns[-20:]) if len(returns) >= 20 else None, prices[-1] / max(prices) - 1,
+            )
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == pytest.approx(values)

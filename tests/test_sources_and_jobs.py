@@ -17,6 +17,7 @@ from tidemark.sources import files, tables
 
 JOBS = [
     (trades.bronze_layer, trades.BRONZE_SQL),
+    (trades.csv_layer, trades.BRONZE_SQL),
     (trades.silver_layer, trades.SILVER_SQL),
     (trades.silver_text_layer, trades.SILVER_TEXT_SQL),
     (trades.var_report, trades.GOLD_VAR_SQL),
@@ -41,6 +42,7 @@ JOBS = [
     (ledger.partitioned_export, ledger.BALANCES_ROUNDTRIP_SQL),
     (ledger.sorted_write, ledger.BALANCES_ROUNDTRIP_SQL),
     (market.bar_dates, market.STORED_DATES_SQL),
+    (market.gap_report, market.GAP_SQL),
     (market.coverage, market.DAY_COVERAGE_SQL),
     (market.daily_from_stored, market.DAILY_ROLLUP_SQL),
     (market.sorted_bars, market.SORTED_BARS_SQL),
@@ -195,3 +197,15 @@ def test_a_failed_replace_keeps_the_old_table(spark):
     assert spark.table("kept_table").count() == 3
     tables.replace_table(spark.table("kept_table").where("id > 0"), "kept_table", folder)
     assert spark.table("kept_table").count() == 2
+
+
+def test_csv_texts_survive_by_header_name(spark, tmp_path):
+    texts = [None, "", " ", "a,b", 'say "x"', '"', '""', "\\", '\\"', "x\\", "two\nlines", "two\r\nlines", "\r", "\n", " é日 ", "TradeID", "#x", "null", "'"]
+    rows = [(t, texts[-i], "end" if i % 2 else None) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "b string, a string, c string").repartition(3)
+    files.write_csv(frame, str(tmp_path / "out"))
+    assert sorted(map(repr, map(tuple, files.csv_scan(spark, str(tmp_path / "out"), ["b", "a", "c"]).collect()))) == sorted(map(repr, rows))
+    other = spark.createDataFrame([("1", "2", "3")], "a string, b string, c string")
+    files.write_csv(other, str(tmp_path / "out" / "late"))
+    with pytest.raises(Exception):
+        files.csv_scan(spark, [str(tmp_path / "out"), str(tmp_path / "out" / "late")], ["b"]).collect()

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import random
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -133,3 +134,29 @@ def test_subscription_records_chosen_symbols_once_across_a_restart(spark):
             stream = runner.file_stream(spark, src, TICK_FEED_SCHEMA, max_files_per_trigger=1)
             got = stream_ticks.subscription_job(stream, runner.paths(work, "chosen"), "crypto", symbols)
         assert sorted((r[0], r[1].astimezone(dt.timezone.utc), r[2], r[3]) for r in got.collect()) == expected
+
+
+def test_streamed_bars_count_the_first_of_redelivered_and_tied_ticks(spark):
+    # Made-up ticks of one moment: the stream meets the later copy of a message before the first one.
+    tick = lambda p, t=1000: json.dumps({"s": "A", "t": t, "p": p, "q": 1})
+    rows = [(7, tick(3)), (5, tick(2)), (2, tick(3)), (6, tick(2)), (9, tick(4, 2000)), (8, tick(5, 2000)), (3, tick(4, 2000))]
+    src, work = tempfile.mkdtemp(prefix="feed-", dir="/tmp"), tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _write_chunks(spark, [(seq, "crypto", T0, m) for seq, m in rows], src, len(rows), TICK_FEED_SCHEMA)
+    stream = runner.file_stream(spark, src, TICK_FEED_SCHEMA, max_files_per_trigger=1)
+    got = stream_ticks.ohlcv_job(stream, runner.paths(work, "bars"), stream_ticks.end_of_input(spark, work))
+    full = spark.read.schema(TICK_FEED_SCHEMA).parquet(src)
+    expected = ticks.ohlcv_bars(ticks.priced(ticks.ticks(ticks.first_receipts(full)), ticks.BAR_FEEDS))
+    assert _sorted(got) == _sorted(expected)
+    assert [(r["open"], r["close"], r["tick_count"]) for r in got.collect()] == [(3.0, 5.0, 4)]
+
+
+def test_capture_stops_after_its_period(spark):
+    src, work = tempfile.mkdtemp(prefix="feed-", dir="/tmp"), tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    rows = [(i, "crypto", T0 + dt.timedelta(minutes=i), "{}") for i in range(40)]
+    _write_chunks(spark, rows, src, 40, TICK_FEED_SCHEMA)
+    p = runner.paths(work, "capture")
+    for _ in range(2):  # run again after the stop
+        stream = runner.file_stream(spark, src, TICK_FEED_SCHEMA, max_files_per_trigger=1)
+        captured = stream_ticks.capture_job(stream, p, T0 + dt.timedelta(minutes=2), T0 + dt.timedelta(minutes=5))
+        assert sorted(r["seq"] for r in captured.collect()) == [2, 3, 4]
+        assert len(list(Path(p.checkpoint, "commits").glob("[0-9]*"))) < 40

@@ -177,6 +177,35 @@ def day_coverage(stored: DataFrame, slots: int = 27) -> DataFrame:
     )
 
 
+def missing_bars(stored: DataFrame, slots: int = 27, minutes: int = 15) -> DataFrame:
+    """One row per stored ``(ticker, date)`` and quarter hour from the market's opening on that no row has.
+
+    A day's bars become one number with a bit per quarter hour, so repeats and bars at other times change nothing.
+    """
+    opening = F.col("date").cast("timestamp_ntz") + F.expr(f"INTERVAL '{MARKET_OPEN}' HOUR TO SECOND")
+    step = minutes * 60 * 1_000_000
+    since = F.timestamp_diff("MICROSECOND", opening, F.col("datetime"))
+    on_grid = (since % step == 0) & since.between(0, step * (slots - 1))
+    bit = F.when(on_grid, F.expr(f"shiftleft(1L, CAST(since div {step} AS INT))")).otherwise(0)
+    found = stored.withColumn("since", since).groupBy("ticker", "date").agg(F.bit_or(bit).alias("found"))
+    slot = F.explode(F.filter(F.sequence(F.lit(0), F.lit(slots - 1)), lambda i: F.getbit("found", i) == 0))
+    missing = found.select("ticker", "date", slot.alias("slot"))
+    return missing.select("ticker", "date", (opening + F.make_dt_interval(mins=F.col("slot") * minutes)).alias("missing_bar"))
+
+
+def repeated_keys(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Keys ``(ticker, datetime)`` that two or more rows would have once ``fetched`` is appended to ``stored``.
+
+    With the rows on each side, and whether all of them agree in prices and volume.
+    """
+    values = (*PRICE_FIELDS, "volume")
+    sides = [df.select("ticker", "datetime", F.struct(*values).alias("v"), F.lit(new).alias("new")) for df, new in ((stored, False), (fetched, True))]
+    keys = sides[0].union(sides[1]).groupBy("ticker", "datetime").agg(
+        F.count_if(~F.col("new")).alias("stored_rows"), F.count_if("new").alias("fetched_rows"), F.min("v").eqNullSafe(F.max("v")).alias("same_values")
+    )
+    return keys.where("stored_rows + fetched_rows > 1")
+
+
 def daily_rollup(stored: DataFrame) -> DataFrame:
     """Daily OHLCV from stored bars; ties at the first or last time take the smallest value."""
     micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("datetime"))

@@ -40,6 +40,14 @@ def stored_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return files.parquet_scan(spark, table_path(sf_dir, "stored_bars"))
 
 
+class RepeatedKeys(ValueError):
+    """Raised when an append would store a ticker and time more than once; ``report`` holds these keys."""
+
+    def __init__(self, report: DataFrame):
+        super().__init__("bars to be appended repeat a ticker and time")
+        self.report = report
+
+
 @dataclass(frozen=True)
 class BarStore:
     """The stored bar table (a Parquet folder) and a folder for staged appends and rejects."""
@@ -101,6 +109,45 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: BarStore, ru
     return new_rows
 
 
+def append_unique(spark: SparkSession, fetched: DataFrame, store: BarStore, run_ts: dt.datetime, run_name: str = "run") -> DataFrame:
+    """Append typed bars unless a ticker and time would then be stored twice; returns the (empty) report of repeated keys.
+
+    Fails with :class:`RepeatedKeys` before the stored table is touched.
+    """
+    path = f"{store.work}/repeated_keys/{run_name}"
+    tables.write_parquet(bars.repeated_keys(store.read(spark), fetched), path)
+    report = spark.read.parquet(path)
+    if not report.isEmpty():
+        raise RepeatedKeys(report)
+    rows = bars.stamp(fetched.withColumn("date", F.to_date("datetime")), run_ts)
+    tables.write_parquet(rows.select(*BAR_COLUMNS), store.table, mode="append")
+    return report
+
+
+def key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append all fetched bars if no key repeats; returns the keys that stopped the load."""
+    utc_session(spark)
+    store = seed_store(spark, stored_bars(spark, sf_dir), run_dir(spark, "bars_key_check"))
+    fetched = bars.typed_entries(bars.market_hours_entries(payloads(spark, sf_dir)), volume_type="int")
+    try:
+        return append_unique(spark, fetched, store, LOAD_RUN_TS)
+    except RepeatedKeys as stopped:
+        return stopped.report
+
+
+def gap_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarter hours missing from every stored trading day of every ticker."""
+    utc_session(spark)
+    return bars.missing_bars(stored_bars(spark, sf_dir))
+
+
+def daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return, moving average, volatility and drawdown per qualified symbol and day."""
+    utc_session(spark)
+    history = quotes.normalize_daily(payloads(spark, sf_dir), keep_request=True)
+    return quotes.daily_risk_metrics(history.withColumn("symbol", quotes.qualify_symbol(F.col("symbol"))))
+
+
 def daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily incremental load of 15-minute bars; returns the rows appended."""
     utc_session(spark)
@@ -284,6 +331,13 @@ def lookback(spark: SparkSession, sf_dir: str, days_back: int = 7) -> DataFrame:
 
 # DuckDB statements stating what the stored-bar jobs return, over views named like the inputs.
 
+# Quarter hours from 09:30 to 16:00 without a bar, on every day that has any.
+GAP_SQL = """
+SELECT d.ticker, d.date, CAST(d.date AS TIMESTAMP) + INTERVAL (570 + 15 * i) MINUTE AS missing_bar
+FROM (SELECT DISTINCT ticker, date FROM stored_bars) d CROSS JOIN range(27) g(i)
+WHERE NOT EXISTS (SELECT 1 FROM stored_bars s WHERE s.ticker = d.ticker AND s.date = d.date AND s.datetime = CAST(d.date AS TIMESTAMP) + INTERVAL (570 + 15 * i) MINUTE)
+"""
+
 # Landed responses come back as they were.
 PAYLOADS_SQL = "SELECT symbol, endpoint, requested_at, payload FROM vendor_payloads"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import risk
 from tidemark.operators.backtest import var_backtest
 from tidemark.session import run_dir, table_path, utc_session
-from tidemark.sources.files import parquet_scan
+from tidemark.sources.files import csv_scan, parquet_scan, write_csv
 from tidemark.sources.tables import replace_table, table_scan
 
 # Run time stamped on silver rows by the daily job unless another is given.
@@ -79,6 +79,20 @@ def bronze_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(tables.bronze)
 
 
+#: Columns of the trade export, in the order in which it has them.
+EXPORT_COLUMNS = ("PnL", "businessDate", "TradeID", "PortfolioId")
+
+
+def csv_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze layer from the CSV export: written with a header line, read by header name, typed."""
+    utc_session(spark)
+    tables = _layers(spark)
+    export = f"{tables.root}/export"
+    write_csv(raw_trades(spark, sf_dir).select(*EXPORT_COLUMNS), export)
+    write_bronze(csv_scan(spark, export, RAW_COLUMNS), tables)
+    return spark.table(tables.bronze)
+
+
 def silver_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver layer: parsed business times and the run stamp, replacing the silver table."""
     utc_session(spark)

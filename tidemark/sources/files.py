@@ -10,9 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Quotes are doubled, so a backslash is a letter like any other; blanks and line breaks in a text stay.
+CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write text columns as CSV files with a header line; null is left out and empty text is quoted, so both survive."""
+    df.write.options(**CSV_OPTIONS).csv(path)
+
+
 def csv_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a CSV with a header, every column as text, selecting by header name."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read CSV files with a header line, every column as text, selecting by header name.
+
+    All files need the same header; a file with another one fails instead of shifting its columns.
+    """
+    # Stands for absent text while reading. U+FFFF is no character, so no text equals it; the default would make empty text null.
+    absent = "\uffff"
+    df = spark.read.options(**CSV_OPTIONS, nullValue=absent, multiLine=True, inferSchema=False, enforceSchema=False).csv(path)
     return df.select(*columns) if columns else df
 
 

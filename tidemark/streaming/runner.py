@@ -16,6 +16,7 @@ reaches the output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,19 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float |
     return query
 
 
+def run_until(writer: DataStreamWriter, checkpoint: str, passed: Callable[[dict], bool], wait_s: float = 0.1) -> StreamingQuery:
+    """Like :func:`run_available`, but stop early once ``passed`` is true of a micro-batch's observed metrics."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    while not query.awaitTermination(wait_s):
+        progress = query.lastProgress
+        if progress and passed(progress.observedMetrics):
+            query.stop()
+            break
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def append_to_folder(stream: DataFrame, p: StreamPaths, fmt: str = "parquet", output_mode: str = "append") -> StreamingQuery:
     """Write a stream to a folder sink, exactly once per micro-batch through the checkpoint."""
     writer = stream.writeStream.format(fmt).outputMode(output_mode).option("path", p.sink)

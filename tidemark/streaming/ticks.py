@@ -32,9 +32,19 @@ def feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def capture_job(stream: DataFrame, p: runner.StreamPaths, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Write the feed rows received in ``[start, end)`` unchanged; returns the captured table."""
-    period = stream.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-    runner.append_to_folder(period, p)
+    """Write the feed rows received in ``[start, end)`` unchanged; returns the captured table.
+
+    The stream comes in the order of receipt. The job stops once a whole micro-batch lies past the end.
+    """
+    seen = stream.observe("capture", F.min(F.unix_micros("received_at")).alias("earliest"))
+    period = seen.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+    end_micros = (end - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+    def past_end(metrics: dict) -> bool:
+        earliest = metrics["capture"]["earliest"] if "capture" in metrics else None
+        return earliest is not None and earliest >= end_micros
+
+    runner.run_until(period.writeStream.format("parquet").option("path", p.sink), p.checkpoint, past_end)
     return stream.sparkSession.read.schema(TICK_FEED_SCHEMA).parquet(p.sink)
 
 
@@ -217,16 +227,18 @@ def upsert_latest(batch: DataFrame, table: str, batch_id: int) -> None:
 
 
 def ohlcv_job(stream: DataFrame, p: runner.StreamPaths, end: runner.EndOfInput, size_ms: int = 15 * 60 * 1000, close: bool = True) -> DataFrame:
-    """Bars of crypto and US ticks per window, redeliveries dropped within the stream.
+    """Bars of crypto and US ticks per window, each message counted once with its smallest ``seq``.
 
     With ``close`` the input is treated as finished once read, and every window is closed.
     """
     spark = stream.sparkSession
-    parsed = ticks.ticks(_feed_with_end(stream, end)).withColumn("event_time", epoch_millis_to_instant(F.col("timestamp_ms"))).withWatermark("event_time", LATENESS)
-    unique = parsed.dropDuplicatesWithinWatermark(["feed", "message"])
-    priced = unique.where(F.col("feed").isin(*ticks.BAR_FEEDS)).withColumn("price", ticks.number("p")).where(F.col("price").isNotNull())
     volume = F.when(F.col("feed") == "crypto", ticks.number("q")).when(F.col("feed") == "us", ticks.number("v"))
-    windowed = priced.withColumn("_size", volume).groupBy("feed", "symbol", F.window("event_time", f"{size_ms // 1000} seconds").alias("w")).agg(
+    priced = ticks.priced(ticks.ticks(_feed_with_end(stream, end)), ticks.BAR_FEEDS).withColumn("_size", volume).withWatermark("event_time", LATENESS)
+    size = f"{size_ms // 1000} seconds"
+    # A redelivery has the text of the first message and so its event time: both meet in one window, where the smallest seq counts.
+    same = priced.groupBy("feed", "message", F.window("event_time", size).alias("w0"))
+    first = same.agg(F.min("seq").alias("seq"), *[F.first(c).alias(c) for c in ("symbol", "timestamp_ms", "price", "_size")])
+    windowed = first.groupBy("feed", "symbol", F.window(F.window_time("w0"), size).alias("w")).agg(
         F.min(F.struct("timestamp_ms", "seq", "price")).alias("_o"),
         F.max(F.struct("timestamp_ms", "seq", "price")).alias("_c"),
         F.max("price").alias("high"),
