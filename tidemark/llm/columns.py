@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES, SLICE_ROWS = 4 << 20, 50_000
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -32,11 +32,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into parts whose texts (column number ``text``) hold about ``most`` bytes; one longer text stands alone."""
+    """Cut batches into parts whose texts (column number ``text``) hold about ``most`` bytes, of at most ``SLICE_ROWS`` rows; one longer text stands alone."""
     for batch in batches:
         sizes = np.diff(text_bytes(batch.column(text))[1])
-        part = (np.cumsum(sizes) - sizes) // most
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        part, block = (np.cumsum(sizes) - sizes) // most, np.arange(len(sizes)) // SLICE_ROWS
+        cuts = [0, *(np.flatnonzero(np.diff(part) | np.diff(block)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)

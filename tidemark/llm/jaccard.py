@@ -8,8 +8,8 @@ are compared in full, on their whole texts.
 
 Documents with equal sets count as one from the start. Every set first meets only the first one of
 each of its groups, which joins most copies into components. The trees then look for links between
-different components: first for the likeliest ones that would connect them, and once these are
-settled for all others. So a group of thousands of copies never gives all its pairs.
+different components: in large groups first for the likeliest ones that would connect them, and once
+these are settled for all others. So a group of thousands of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ FAN_OUT = 8
 #: 64-bit numbers of bitmaps that are compared in one step.
 STEP_WORDS = 1 << 19
 COUNT_BITS = 22
-#: Bits of a shingle's hash; the other 16 number the texts of a slice, which has 10,000 rows at most.
+#: Bits of a shingle's hash; the other 16 number the texts of a slice, which has fewer rows than that.
 MEMBER_BITS = 48
 
 #: Bits of the bitmap that marks wanted ids.
@@ -248,10 +248,11 @@ def group_pairs(sizes: np.ndarray, bits: pa.Array, parts: np.ndarray, percent: i
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
-def walk_groups(groups: DataFrame, percent: int, spanning: bool) -> DataFrame:
+def walk_groups(groups: DataFrame, percent: int, depth: str) -> DataFrame:
     """Pairs (a, b) of sets of different parts that meet in a group (key, set, size, part, bits) and may reach the threshold.
 
-    With ``spanning``, a large group gives only as many as connect its parts, fewer than it has rows.
+    A large group gives no pairs at ``depth`` "look", only as many as connect its parts at "span", and all
+    at "all". A group that has more pairs than it gave is reported as (key, null), to be walked again.
     """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +264,7 @@ def walk_groups(groups: DataFrame, percent: int, spanning: bool) -> DataFrame:
             length = np.diff(np.append(np.flatnonzero(begin), len(keys)))
             # A group that fits into one node has no tree above it: its pairs are compared at once with those of other such groups.
             small = np.repeat(length <= FAN_OUT, length)
-            pairs = []
+            pairs, unsettled = [], []
             for step in range(1, FAN_OUT):
                 x = np.flatnonzero((keys[step:] == keys[:-step]) & small[step:] & (parts[step:] != parts[:-step]))
                 y = x + step
@@ -272,13 +273,16 @@ def walk_groups(groups: DataFrame, percent: int, spanning: bool) -> DataFrame:
                 pairs.append((x[fits], y[fits]))
             for i, n in zip(np.flatnonzero(begin)[length > FAN_OUT], length[length > FAN_OUT]):
                 x, y, most = group_pairs(sizes[i : i + n], bits.slice(i, n), parts[i : i + n], percent)
-                if spanning:
-                    some = spanning_pairs(x, y, most, parts[i : i + n])
+                if depth != "all" and len(x):
+                    some = spanning_pairs(x, y, most, parts[i : i + n]) if depth == "span" else np.zeros(0, np.int64)
+                    if len(some) < len(x):
+                        unsettled.append(keys[i])
                     x, y = x[some], y[some]
                 pairs.append((i + x, i + y))
             x, y = (np.concatenate(side) for side in zip(*pairs))
             found = np.unique(np.sort(np.stack([sets[x], sets[y]], 1), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(unsettled, pa.int64()), pa.nulls(len(unsettled), pa.int64())], ["a", "b"])
 
     return groups.repartition("key").sortWithinPartitions("key").mapInArrow(walk, "a long, b long").distinct()
 
@@ -345,21 +349,25 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
 
     heads = groups.groupBy("key").agg(F.first("head").alias("set"), F.first("head_size").alias("size"))
     members = groups.select("key", "set", "size").union(heads)
-    # Likely links come first, so that parts which belong together are one before all other pairs are looked at.
-    for spanning in (True, False):
+    # Most large groups have nothing in common but their key, which narrow bitmaps show. The others are walked again with
+    # wide ones: likely links come first, so that parts which belong together are one before all other pairs are looked at.
+    for depth in ("look", "span", "all"):
         parted = members.join(found, "set", "left").withColumn("part", F.coalesce("component", "set"))
         # Keys shared by the same sets make equal groups, of which one is enough.
         same = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets"))
-        # Small groups give all their pairs the first time.
-        open_keys = same.where("low < high").where(F.lit(spanning) | (F.col("n") > FAN_OUT)).groupBy("n", "sets").agg(F.min("key").alias("key"))
-        bits = F.when(F.col("n") > FAN_OUT, F.col("wide")).otherwise(F.col("bits")).alias("bits")
-        rest = parted.join(open_keys, "key").join(sets.select("set", "bits", "wide"), "set").select("key", "set", "size", "part", bits)
-        across = walk_groups(rest, percent, spanning).join(tested, ["a", "b"], "left_anti").checkpoint()
-        if across.isEmpty():
+        open_keys = same.where("low < high").groupBy("n", "sets").agg(F.min("key").alias("key"))
+        bits = sets.select("set", F.col("bits" if depth == "look" else "wide").alias("bits"))
+        rest = parted.join(open_keys, "key").join(bits, "set").select("key", "set", "size", "part", "bits")
+        walked = walk_groups(rest, percent, depth).checkpoint()
+        across = walked.where("b is not null").join(tested, ["a", "b"], "left_anti").checkpoint()
+        if not across.isEmpty():
+            tested = tested.union(across)
+            links = links.union(similar_pairs(across, sets, docs, percent)).checkpoint()
+            found = components(links).withColumnRenamed("id", "set")
+        unsettled = walked.where("b is null").select(F.col("a").alias("key"))
+        if unsettled.isEmpty():
             break
-        tested = tested.union(across)
-        links = links.union(similar_pairs(across, sets, docs, percent)).checkpoint()
-        found = components(links).withColumnRenamed("id", "set")
+        members = members.join(unsettled, "key").checkpoint()
 
     parts = sets.select("set", "id").join(found, "set", "left").select("set", "id", F.coalesce("component", "set").alias("part"))
     lowest = parts.groupBy("part").agg(F.min("id").alias("component_id"))
