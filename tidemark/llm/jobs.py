@@ -103,8 +103,10 @@ def corpus_tree() -> dict[str, Column]:
 
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of a corpus as large as the stored one at the target weights; scarce sources are read twice."""
-    tokens = count_tokens(F.col("text"), tokenizer_file())
-    mixed = mix_sources(_documents(spark, folder), corpus_tree(), tokens, 1.0, MIX_WEIGHTS, max_epochs=2)
+    shared_dir(spark)
+    tree = corpus_tree()
+    counted = _documents(spark, folder).select("doc_id", *[c.alias(name) for name, c in tree.items()], count_tokens(F.col("text"), tokenizer_file()).alias("tokens")).checkpoint()
+    mixed = mix_sources(counted, {name: F.col(name) for name in tree}, F.col("tokens"), 1.0, MIX_WEIGHTS, max_epochs=2)
     return mixed.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
 
 

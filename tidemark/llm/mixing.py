@@ -85,10 +85,11 @@ def mix_sources(
     on_end = F.lit(True)
     for k in keys:
         on_end = on_end & F.col(k).eqNullSafe(F.col(f"e{k}"))
-    limits = plan.join(ends.withColumnsRenamed({k: f"e{k}" for k in keys}), on_end, "left").select(*keys, "whole", "rest", "stop")
+    limits = plan.join(ends.withColumnsRenamed({k: f"e{k}" for k in keys}), on_end, "left").select(*keys, F.struct("whole", "rest", "stop").alias("__limit"))
 
-    partly = (F.col("rest") > 0) & (F.col("stop").isNull() | (place(F.col(id_col)) < F.col("stop")))
-    times = F.col("whole") + F.when(partly, 1).otherwise(0)
+    whole, rest, stop = (F.col(f"__limit.{c}") for c in ("whole", "rest", "stop"))
+    partly = (rest > 0) & (stop.isNull() | (F.xxhash64(F.lit(seed), whole, F.col(id_col)) < stop))
+    times = whole + F.when(partly, 1).otherwise(0)
     taken = marked.join(limits, on_plan).where(times > 0)
     own = [F.col(f"`{c}`") for c in docs.columns if c not in ("epoch", "n_tokens", *names)]
     return taken.select(*own, *[F.col(m).alias(n) for m, n in zip(mine, names)], F.col("__tokens").alias("n_tokens"), F.explode(F.sequence(F.lit(0), times - 1)).alias("epoch"))
