@@ -82,6 +82,10 @@ class QualityModel:
         return _sigmoid(_places(rows, self.edges) @ self.weights).astype(float)
 
 
+#: The model that has learnt nothing: every text scores 0.5.
+UNTAUGHT = QualityModel(np.zeros((FEATURES, 2)), np.zeros(FEATURES * 3 + 1), 0.5)
+
+
 def _places(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For each feature, which of its ranges holds the value, as zeros and ones; last a constant one."""
     ranges = edges.shape[1] + 1
@@ -149,17 +153,23 @@ def fit_quality(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
 
 
 def train_quality(docs: DataFrame, good: DataFrame, sample: int = 50_000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """Fit on about ``sample`` documents, drawn by a hash of their id; ``good`` lists the ids of trusted good texts.
+    """Fit on about ``sample`` trusted good texts, whose ids ``good`` lists, and as many of all documents.
 
-    The bound holds for the training rows alone. At least one good text and one document are needed.
+    Each kind is drawn at a rate of its own by a hash of the id, so trusted texts stay however many
+    documents there are. The bound holds for the training rows alone. Without any trusted text or
+    document nothing can be learnt, and every score is 0.5.
     """
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = lambda key: F.pmod(F.xxhash64(key, F.lit("quality")), F.lit(1 << 20)) < share * (1 << 20)
-    rows = docs.where(drawn(F.col(id_col))).select(F.col(id_col).alias("id"), features(F.col(text_col)).alias("x"))
-    marks = good.select(F.col(id_col).alias("id")).where(drawn(F.col("id"))).distinct().withColumn("good", F.lit(True))
-    found = rows.join(marks, "id", "left").select("x", F.coalesce("good", F.lit(False)).alias("good")).toPandas()
-    x, known = np.stack(found["x"].to_numpy()), found["good"].to_numpy(bool)
-    return fit_quality(x[known], x)
+    place = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(1 << 40))
+    below = lambda rows: F.lit(int(min(1.0, sample / max(1, rows)) * (1 << 40)))
+    marks = good.select(F.col(id_col).alias("id")).distinct()
+    trusted = marks.where(place < below(marks.count())).withColumn("good", F.lit(True))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    chosen = texts.join(F.broadcast(trusted), "id", "left").withColumn("drawn", place < below(docs.count())).where("good OR drawn")
+    found = chosen.select(features(F.col("text")).alias("x"), F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("drawn", F.lit(False)).alias("drawn")).toPandas()
+    if not found["good"].any() or not found["drawn"].any():
+        return UNTAUGHT
+    x = np.stack(found["x"].to_numpy())
+    return fit_quality(x[found["good"].to_numpy(bool)], x[found["drawn"].to_numpy(bool)])
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -60,8 +60,9 @@ def match_spans(text: Column, pattern: str, kind: int, group: int = 0, least: in
 
 def _transitions(value: Column) -> Column:
     """Each pair of neighbouring characters as a number; characters outside the alphabet share one place."""
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, 1))
-    return F.when(F.length(value) > 1, F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: place(i) * (len(ALPHABET) + 1) + place(i + 1)))
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    pairs = F.zip_with(places, F.slice(places, F.lit(2), F.length(value)), lambda a, b: a * (len(ALPHABET) + 1) + b)
+    return F.when(F.length(value) > 1, F.slice(pairs, F.lit(1), F.length(value) - 1))
 
 
 def _capital(place: int) -> int:

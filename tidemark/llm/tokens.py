@@ -8,6 +8,7 @@ the same as encoding each text whole.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,10 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+#: White space as the pattern above has it, in runs that its engine can't be trusted with.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
+
+
 class TextEncoder:
     """Encodes columns of text by a byte-level vocabulary, given as the content of its tokenizer JSON file.
 
@@ -49,6 +54,16 @@ class TextEncoder:
 
     def ids(self, text: str) -> list[int]:
         """Ids of one text."""
+        found, at = [], 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # A run is one piece, but for its last letter if a word follows, which may belong to that.
+            end = space.end() - (space.end() < len(text))
+            found += self.short_ids(text[at : space.start()]) + self.encoding._encode_single_piece(text[space.start() : end])
+            at = end
+        return found + self.short_ids(text[at:]) if at else self.short_ids(text)
+
+    def short_ids(self, text: str) -> list[int]:
+        """Ids of a text without very long white space."""
         if any(token in text for token in self.special):
             return self.encoding.encode(text, allowed_special="all")
         return self.encoding.encode_ordinary(text)
