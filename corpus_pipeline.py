@@ -6,6 +6,8 @@ the tables, of which the first stage reads ``labels`` to learn from.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ from tidemark.session import run_dir, table_path
 MIX_SHARE = 0.9
 
 
+def _keep(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` whose id ``find`` returns for those with an id.
+
+    Rows without an id can't be told apart by it and all stay; rows that repeat an id stay or go together.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    return named.join(find(named).select("doc_id"), "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id IS NULL"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = train_quality(docs, jobs.trusted_texts(spark, folder))
@@ -30,12 +41,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts, that with the smallest id."""
-    return docs.join(exact_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return _keep(docs, lambda named: exact_copies(named).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id."""
-    return docs.join(near_copies(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return _keep(docs, lambda named: near_copies(named).where("doc_id = component_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
