@@ -1,10 +1,7 @@
-"""General row operators: renames and casts, column selection, filters, stamps, unions, sorts."""
+"""Keeping costly expressions computed once per row."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,64 +14,3 @@ def compute_once(df: DataFrame, *columns: Column) -> DataFrame:
     values from a one-row generator keeps them computed once per row.
     """
     return df.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(F.struct(*columns))))
-
-
-def rename_cast(df: DataFrame, renames: Mapping[str, str], casts: Mapping[str, str] | None = None, strict: bool = True) -> DataFrame:
-    """Rename columns, then cast some; ``strict=False`` gives null for values that do not convert."""
-    out = df.withColumnsRenamed(dict(renames))
-    for name, type_name in (casts or {}).items():
-        col = F.col(name).cast(type_name) if strict else F.col(name).try_cast(type_name)
-        out = out.withColumn(name, col)
-    return out
-
-
-def select_columns(df: DataFrame, columns: Sequence[str], *, skip_missing: bool = False, front: Sequence[str] = ()) -> DataFrame:
-    """Keep ``columns`` in order (optionally ignoring absent ones), with ``front`` moved first."""
-    present = [c for c in columns if c in df.columns] if skip_missing else list(columns)
-    first = [c for c in front if c in present]
-    return df.select(*first, *[c for c in present if c not in first])
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` exactly (null never matches)."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def filter_time_range(df: DataFrame, column: str, *, after=None, start=None, end=None) -> DataFrame:
-    """Rows strictly after ``after`` and within ``[start, end]``; absent bounds are open."""
-    cond = F.col(column).isNotNull()
-    if after is not None:
-        cond = cond & (F.col(column) > F.lit(after))
-    if start is not None:
-        cond = cond & (F.col(column) >= F.lit(start))
-    if end is not None:
-        cond = cond & (F.col(column) <= F.lit(end))
-    return df.where(cond)
-
-
-def stamp_load_time(df: DataFrame, run_ts: dt.datetime, column: str = "inserted_at") -> DataFrame:
-    """One load time for the whole batch, given by the caller so reruns are repeatable."""
-    return df.withColumn(column, F.lit(run_ts).cast("timestamp_ntz"))
-
-
-def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
-    """Append frames by column name, keeping repeats; absent columns become null."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
-def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Sort on several keys, each ascending (True) or descending (False)."""
-    return df.orderBy(*[F.col(k).asc() if up else F.col(k).desc() for k, up in keys])
-
-
-def first_rows(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a bounded top-k)."""
-    return df.orderBy(*order).limit(n)
-
-
-def last_rows(df: DataFrame, time_column: str, n: int) -> DataFrame:
-    """The ``n`` most recent rows by ``time_column``, returned oldest first."""
-    return df.orderBy(F.col(time_column).desc()).limit(n).orderBy(time_column)
