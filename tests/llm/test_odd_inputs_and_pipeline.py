@@ -85,6 +85,20 @@ def test_near_misses_in_a_large_group_hide_no_link(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_copies(docs).collect()} == dict(enumerate(group))
 
 
+def test_sizes_at_the_edge_of_the_threshold(spark):
+    # Each shorter text is a part of the longer one, so the sizes alone decide: 75 of 100 runs link, 74 don't.
+    rng = random.Random(8)
+    common = [f"c{i}" for i in range(6)]
+    rows, expected = [], {}
+    for i, size in enumerate([100, 99, 90, 76, 75, 74, 73, 60, 10] * 3):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(98)] + common
+        start = rng.randrange(101 - size)
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[start : start + size + 4]))]
+        expected |= {2 * i: 2 * i, 2 * i + 1: 2 * i if size >= 75 else 2 * i + 1}
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
+
+
 def test_mixing_allows_columns_named_like_its_own(spark):
     rows = [(i, f"s{i % 3}", i % 7 + 1, 0, 0, 0, 0, 0) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long, whole int, rest int, stop int, budget int, tokens int")

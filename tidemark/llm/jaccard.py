@@ -108,10 +108,15 @@ def set_numbers(members: np.ndarray, bounds: np.ndarray, ids: pa.Array) -> np.nd
 
 
 def rare_members(docs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
-    """Rows (key, set, size, head, head_size): sets that have a rare shingle in common with ``head``, the first such set.
+    """Rows (key, set, size, head, head_size): sets that may be similar as they share a rare shingle and have like sizes.
 
-    The keys of a set are its rarest shingles, of which similar sets share one or more. ``places``
-    only orders the shingles, so its errors cost time, not links; it has a fixed size.
+    The keys of a set are its rarest shingles, of which similar sets share one or more. The smaller of two
+    similar sets has their rarest common shingle among its very first ones, called early. So the sets of a
+    shingle, in order of size, fall into chains: a set joins the chain of the last early one before it if
+    that isn't too small, and starts one if it is early itself. Each chain is a group with a key of its own,
+    and ``head`` is its first set. Most sets that share a shingle by chance are in no chain.
+
+    ``places`` only orders the shingles, so its errors cost time, not links; it has a fixed size.
     """
     found = places.groupBy("place").agg(F.sum("seen").alias("n")).toPandas()
     known = np.zeros(1 << COUNT_BITS, np.uint8)
@@ -133,26 +138,37 @@ def rare_members(docs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
             rareness = common[(members >> np.uint64(MEMBER_BITS - COUNT_BITS)).astype(np.int64)]
             order = np.argsort((owner.astype(np.uint32) << np.uint32(8)) | rareness, kind="stable")
             taken = rank < (sizes - (percent * sizes + 99) // 100 + 1)[owner]
-            yield pa.RecordBatch.from_arrays([pa.array(members[order][taken].view(np.int64)), pa.array(sets[owner[taken]]), pa.array(sizes[owner[taken]].astype(np.int32))], ["key", "set", "size"])
+            early = rank < (sizes - (2 * percent * sizes + 99 + percent) // (100 + percent) + 1)[owner]
+            yield pa.RecordBatch.from_arrays([pa.array(members[order][taken].view(np.int64)), pa.array(sets[owner[taken]]), pa.array(sizes[owner[taken]].astype(np.int32)), pa.array(early[taken])], ["key", "set", "size", "early"])
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = last_set = head = head_size = None
+        held = None  # the last early row so far, and the head of its chain
+        last_key = last_set = None
         for batch in batches:
-            keys, sets, sizes = (c.to_numpy() for c in batch.columns)
+            keys, sets, sizes, early = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             if not len(keys):
                 continue
-            first = np.append(keys[0] != last_key, keys[1:] != keys[:-1])
-            at = np.maximum.accumulate(np.where(first, np.arange(len(keys)), -1))
-            heads, head_sizes = sets[at], sizes[at]
-            if not first[0]:
-                heads[at < 0], head_sizes[at < 0] = head, head_size
-            again = np.append(not first[0] and sets[0] == last_set, ~first[1:] & (sets[1:] == sets[:-1]))
-            kept = (sets != heads) & ~again
-            last_key, last_set, head, head_size = keys[-1], sets[-1], heads[-1], head_sizes[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (keys, sets, sizes, heads, head_sizes)], ["key", "set", "size", "head", "head_size"])
-
-    rows = docs.mapInArrow(run, "key long, set long, size int")
-    return rows.repartition("key").sortWithinPartitions("key", "set").mapInArrow(follow, "key long, set long, size int, head long, head_size int")
+            again = (keys == np.append(last_key or 0, keys[:-1])) & (sets == np.append(last_set or 0, sets[:-1]))
+            again[0] &= last_key is not None
+            last_key, last_set = keys[-1], sets[-1]
+            if held:
+                keys, sets, sizes, early, again = (np.append(np.array([h], c.dtype), c) for h, c in zip((*held[:3], True, True), (keys, sets, sizes, early, again)))
+            rows = np.arange(len(keys))
+            before = np.append(-1, np.maximum.accumulate(np.where(early, rows, -1))[:-1])
+            near = (before >= 0) & (keys[before] == keys) & (percent * sizes.astype(np.int64) <= 100 * sizes[before].astype(np.int64))
+            start = np.maximum.accumulate(np.where(early & ~near, rows, -1))
+            heads, head_sizes = sets[start], sizes[start]
+            if held:
+                heads[start == 0], head_sizes[start == 0] = held[3:]
+            if early.any():
+                last = rows[early][-1]
+                held = (keys[last], sets[last], sizes[last], heads[last], head_sizes[last])
+            kept = near & (sets != heads) & ~again
+            chains = mix(keys.view(np.uint64) ^ heads.view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (chains, sets, sizes, heads, head_sizes)], ["key", "set", "size", "head", "head_size"])
+
+    rows = docs.mapInArrow(run, "key long, set long, size int, early boolean")
+    return rows.repartition("key").sortWithinPartitions("key", "size", "set").mapInArrow(follow, "key long, set long, size int, head long, head_size int")
 
 
 def folded(bits: pa.Array, words: int) -> np.ndarray:
@@ -252,9 +268,13 @@ def walk_groups(groups: DataFrame, percent: int, depth: str) -> DataFrame:
     """Pairs (a, b) of sets of different parts that meet in a group (key, set, size, part, bits) and may reach the threshold.
 
     A large group gives no pairs at ``depth`` "look", only as many as connect its parts at "span", and all
-    at "all". A group that has more pairs than it gave is reported as (key, null), to be walked again.
+    at "all". If a group has more pairs than it gave, their sets are reported as (key, set, size), to be walked again.
     """
 
+    def rows(*columns: pa.Array | None) -> pa.RecordBatch:
+        n, kinds = next(len(c) for c in columns if c is not None), [pa.int64()] * 4 + [pa.int32()]
+        return pa.RecordBatch.from_arrays([pa.nulls(n, k) if c is None else c for c, k in zip(columns, kinds)], ["a", "b", "key", "set", "size"])
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
             keys, sets, parts = (table.column(c).to_numpy() for c in ("key", "set", "part"))
@@ -264,7 +284,7 @@ def walk_groups(groups: DataFrame, percent: int, depth: str) -> DataFrame:
             length = np.diff(np.append(np.flatnonzero(begin), len(keys)))
             # A group that fits into one node has no tree above it: its pairs are compared at once with those of other such groups.
             small = np.repeat(length <= FAN_OUT, length)
-            pairs, unsettled = [], []
+            pairs, unsettled = [], [np.zeros(0, np.int64)]
             for step in range(1, FAN_OUT):
                 x = np.flatnonzero((keys[step:] == keys[:-step]) & small[step:] & (parts[step:] != parts[:-step]))
                 y = x + step
@@ -276,15 +296,16 @@ def walk_groups(groups: DataFrame, percent: int, depth: str) -> DataFrame:
                 if depth != "all" and len(x):
                     some = spanning_pairs(x, y, most, parts[i : i + n]) if depth == "span" else np.zeros(0, np.int64)
                     if len(some) < len(x):
-                        unsettled.append(keys[i])
+                        unsettled.append(i + np.union1d(x, y))
                     x, y = x[some], y[some]
                 pairs.append((i + x, i + y))
             x, y = (np.concatenate(side) for side in zip(*pairs))
             found = np.unique(np.sort(np.stack([sets[x], sets[y]], 1), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-            yield pa.RecordBatch.from_arrays([pa.array(unsettled, pa.int64()), pa.nulls(len(unsettled), pa.int64())], ["a", "b"])
+            yield rows(pa.array(found[:, 0]), pa.array(found[:, 1]), None, None, None)
+            again = np.concatenate(unsettled)
+            yield rows(None, None, pa.array(keys[again]), pa.array(sets[again]), pa.array(sizes[again].astype(np.int32)))
 
-    return groups.repartition("key").sortWithinPartitions("key").mapInArrow(walk, "a long, b long").distinct()
+    return groups.repartition("key").sortWithinPartitions("key").mapInArrow(walk, "a long, b long, key long, set long, size int").distinct()
 
 
 def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -312,6 +333,12 @@ def likely_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.withColumn("part", part).join(F.broadcast(marks), "part").where(marked).select(*docs.columns)
 
 
+def rows_of_sets(rows: DataFrame, wanted: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``set`` of ``wanted``, its first document's row of ``rows``, which are told apart by ``id``."""
+    ids = wanted.distinct().join(sets.select("set", "id"), "set")
+    return likely_rows(rows, ids).join(ids, "id").drop("id")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole texts have the wanted similarity."""
 
@@ -322,8 +349,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: i
             both = np.array(both, np.int64)
             yield batch.select([0, 1]).filter(pa.array(100 * both >= percent * (np.diff(i) + np.diff(j) - both)))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set")
-    texts = likely_rows(docs, wanted).join(wanted, "id").select("set", "text").checkpoint()
+    texts = rows_of_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("set")), sets).checkpoint()
     named = lambda side: texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -338,7 +364,7 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     measured = measured_sets(docs).checkpoint()
     documents = measured.where("set is not null").select("id", "n_shingles", "set", "bits", "wide")
-    sets = documents.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("wide").alias("wide")).checkpoint()
+    sets = documents.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")).checkpoint()
     groups = rare_members(docs, measured.where("place is not null").select("place", "seen"), percent).checkpoint()
 
     fits = F.least("size", "head_size") * 100 >= F.greatest("size", "head_size") * percent
@@ -347,8 +373,7 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     links = similar_pairs(tested, sets, docs, percent).checkpoint()
     found = components(links).withColumnRenamed("id", "set")
 
-    heads = groups.groupBy("key").agg(F.first("head").alias("set"), F.first("head_size").alias("size"))
-    members = groups.select("key", "set", "size").union(heads)
+    members = groups.select("key", "set", "size")  # heads have met all others of their groups by now
     # Most large groups have nothing in common but their key, which narrow bitmaps show. The others are walked again with
     # wide ones: likely links come first, so that parts which belong together are one before all other pairs are looked at.
     for depth in ("look", "span", "all"):
@@ -356,18 +381,18 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
         # Keys shared by the same sets make equal groups, of which one is enough.
         same = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets"))
         open_keys = same.where("low < high").groupBy("n", "sets").agg(F.min("key").alias("key"))
-        bits = sets.select("set", F.col("bits" if depth == "look" else "wide").alias("bits"))
-        rest = parted.join(open_keys, "key").join(bits, "set").select("key", "set", "size", "part", "bits")
+        rest = parted.join(open_keys, "key")
+        bits = sets.select("set", "bits") if depth == "look" else rows_of_sets(documents.select("id", F.col("wide").alias("bits")), members.select("set"), sets)
+        rest = rest.join(bits, "set").select("key", "set", "size", "part", "bits")
         walked = walk_groups(rest, percent, depth).checkpoint()
-        across = walked.where("b is not null").join(tested, ["a", "b"], "left_anti").checkpoint()
+        across = walked.where("key is null").select("a", "b").join(tested, ["a", "b"], "left_anti").checkpoint()
         if not across.isEmpty():
             tested = tested.union(across)
             links = links.union(similar_pairs(across, sets, docs, percent)).checkpoint()
             found = components(links).withColumnRenamed("id", "set")
-        unsettled = walked.where("b is null").select(F.col("a").alias("key"))
-        if unsettled.isEmpty():
+        members = walked.where("key is not null").select("key", "set", "size")
+        if members.isEmpty():
             break
-        members = members.join(unsettled, "key").checkpoint()
 
     parts = sets.select("set", "id").join(found, "set", "left").select("set", "id", F.coalesce("component", "set").alias("part"))
     lowest = parts.groupBy("part").agg(F.min("id").alias("component_id"))
