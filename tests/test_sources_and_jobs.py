@@ -30,6 +30,8 @@ JOBS = [
     (trades.date_layouts, trades.DATE_LAYOUTS_SQL),
     (compliance.mask_people, compliance.MASK_SQL),
     (compliance.people_summary, compliance.AMOUNT_SUMMARY_SQL),
+    (compliance.reidentification, compliance.REIDENTIFICATION_SQL),
+    (ledger.month_end_close, ledger.MONTH_END_SQL),
     (compliance.people_ordinals, compliance.ORDINAL_SQL),
     (compliance.first_people, compliance.FIRST_ROWS_SQL),
     (transactions.product_daily, transactions.PRODUCT_DAILY_SQL),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,23 @@ def mask_pii(df: DataFrame, columns: Sequence[str] = PII_COLUMNS) -> DataFrame:
     return df.select(*[sha256_hex(F.col(c)).alias(c) if c in masked else F.col(c) for c in df.columns])
 
 
+def singling_out(people: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many people each combination of known ``columns`` singles out; one row per combination.
+
+    People with equal values form a group, where a missing value equals another. ``unique_people`` are alone
+    in theirs. Every person is counted once per combination, so the work doubles with each further column.
+    A table without rows gives none.
+    """
+    sets = [known for n in range(1, len(columns) + 1) for known in combinations(columns, n)]
+    groups = people.groupingSets(sets, *columns).agg(F.grouping_id().alias("left_out"), F.count("*").alias("people"))
+    known = [F.when(F.col("left_out").bitwiseAND(1 << place) == 0, F.lit(c)) for place, c in zip(reversed(range(len(columns))), columns)]
+    return (
+        groups.groupBy("left_out")
+        .agg(F.count("*").alias("groups"), F.min("people").alias("smallest_group"), F.count_if(F.col("people") == 1).alias("unique_people"))
+        .select(F.concat_ws(",", *known).alias("known_columns"), "groups", "smallest_group", "unique_people")
+    )
+
+
 def operation_time_text(run_ts: dt.datetime) -> str:
     """ISO text of a UTC run time, as Python's ``isoformat`` gives it (``+00:00``, no zero fraction)."""
     if run_ts.tzinfo is None:

@@ -69,6 +69,15 @@ def mask_people(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(tables.clear)
 
 
+def reidentification(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many masked people can be singled out by each combination of columns that someone may know.
+
+    Masked columns count too: whoever knows a name or an e-mail can hash it.
+    """
+    people = mask_people(spark, sf_dir)
+    return compliance.singling_out(people, [c for c in people.columns if c != "id"])
+
+
 def audit_masked_people(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit log of a masking run, replacing the audit table."""
     utc_session(spark)
@@ -120,6 +129,18 @@ SELECT id, sha256(full_name) AS full_name, sha256(email) AS email, signup_date,
 FROM people_pii
 """
 
+# Groups of people with equal values per combination of columns; masking keeps equal values equal.
+REIDENTIFICATION_SQL = """
+WITH people AS (
+  SELECT concat_ws(',', CASE WHEN grouping(full_name) = 0 THEN 'full_name' END, CASE WHEN grouping(email) = 0 THEN 'email' END,
+                   CASE WHEN grouping(signup_date) = 0 THEN 'signup_date' END,
+                   CASE WHEN grouping(transaction_amount) = 0 THEN 'transaction_amount' END) AS known_columns, count(*) AS n
+  FROM people_pii GROUP BY CUBE (full_name, email, signup_date, transaction_amount)
+)
+SELECT known_columns, count(*) AS groups, min(n) AS smallest_group, count(*) FILTER (n = 1) AS unique_people
+FROM people WHERE known_columns <> '' GROUP BY known_columns
+"""
+
 # Amount summary over the people table.
 AMOUNT_SUMMARY_SQL = """
 SELECT count(*) AS total_records, avg(transaction_amount) AS avg_amount,
