@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars, quotes
+from tidemark.operators.balances import month_end_totals
 from tidemark.plans import market
 from tidemark.schemas import STORED_BARS_SCHEMA
 from tidemark.session import run_dir
@@ -196,3 +197,45 @@ def test_daily_risk_metrics_match_brute_force(spark):
     assert got.keys() == expected.keys()
     for key, values in expected.items():
         assert got[key] == pytest.approx(values)
+
+
+def test_daily_bars_of_two_vendors_are_compared(spark):
+    day = dt.date(2025, 3, 3)
+    kinds = "symbol string, date date, open decimal(10,4), high decimal(10,4), low decimal(10,4), close decimal(10,4), volume long"
+    price = [Decimal("10.0000"), Decimal("12.5000"), Decimal("9.7500"), Decimal("11.0000")]
+    stored = spark.createDataFrame([(s, day, *price, 500) for s in ("A.US", "B.US", "C.US", "D.US")], kinds)
+    early, late = dt.datetime(2025, 3, 4, 1), dt.datetime(2025, 3, 4, 2)
+    landed = [
+        ("A.US", day, early, 1.0, 1.0, 1.0, 1.0, 1),  # replaced by the later request
+        ("A.US", day, late, 10.00004, 12.5, 9.75, None, 500),
+        ("A.US", day, late, 9.0, 12.5, 9.75, 11.0, 500),  # the larger value of each field counts
+        ("B.US", day, early, 10.0, 12.5, 9.75, 11.0, 500),
+        ("B.US", day, late, 10.0, 12.5001, 9.75, None, 501),
+        ("C.US", None, late, 10.0, 12.5, 9.75, 11.0, 500),
+        ("E.US", day, late, 10.0, 12.5, 9.75, 11.0, 500),
+    ]
+    vendor = quotes.latest_daily(spark.createDataFrame(landed, "symbol string, date date, requested_at timestamp_ntz, open double, high double, low double, close double, volume long"))
+    assert {r["symbol"]: (r["status"], r["differing"]) for r in bars.reconcile_daily(stored, vendor).collect()} == {
+        "A.US": ("match", []),
+        "B.US": ("differs", ["high", "close", "volume"]),
+        "C.US": ("only_stored", None),
+        "D.US": ("only_stored", None),
+        "E.US": ("only_eod", None),
+    }
+
+
+def test_balances_carry_on_to_later_month_ends(spark):
+    at = lambda month, day, hour=0: dt.datetime(2025, month, day, hour)
+    rows = [
+        (at(1, 31, 18), "A", "cash", "1", 5.0, "USD"),
+        (at(1, 31, 9), "A", "cash", "1", 9.0, "USD"),
+        (at(3, 1), "A", "cash", "1", 7.0, "USD"),
+        (at(3, 1), "A", "cash", "1", 8.0, "USD"),
+        (at(2, 10), "A", "cash", "2", 1.0, "USD"),
+        (at(2, 10), "A", "cash", "2", 1.0, None),
+        (at(4, 1), "A", "cash", "2", None, "USD"),
+    ]
+    entries = spark.createDataFrame(rows, "AS_OF_DATE timestamp_ntz, COMPANY_CODE string, ACCOUNT_NAME string, ACCOUNT_NUMBER string, BALANCE float, CURRENCY_CODE string")
+    found = {(r["month_end"].month, r["month_end"].day, r["currency_code"]): (r["accounts"], r["carried"], r["total_balance"]) for r in month_end_totals(entries).collect()}
+    assert found == {(1, 31, "USD"): (1, 0, 5.0), (2, 28, "USD"): (2, 1, 6.0), (2, 28, None): (1, 0, 1.0), (3, 31, "USD"): (2, 1, 9.0), (3, 31, None): (1, 1, 1.0)}
+    assert month_end_totals(entries.limit(0)).collect() == []

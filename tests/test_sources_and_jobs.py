@@ -84,6 +84,7 @@ JOBS = [
     (stream_ticks.latest_price_table, ticks.LATEST_PRICE_SQL),
     (stream_ticks.capture, ticks.CAPTURE_SQL),
     (market.latest_live, market.LATEST_LIVE_SQL),
+    (market.reconciliation, market.RECONCILIATION_SQL),
     (market.load_replay, market.REPLAY_SQL),
     (market.constraint_check, market.CONSTRAINT_SQL),
     (compliance.audit_masked_people, compliance.AUDIT_SQL),

@@ -220,6 +220,22 @@ def daily_rollup(stored: DataFrame) -> DataFrame:
     return agg.select("ticker", "date", F.col("_first.open").alias("open"), "high", "low", F.col("_last.close").alias("close"), "volume", "bar_rows")
 
 
+def reconcile_daily(stored: DataFrame, vendor: DataFrame, tolerance: float = 0.00005) -> DataFrame:
+    """Compare two sources of daily bars, each with one row per ``symbol`` and ``date``.
+
+    ``status`` is ``match``, ``differs``, ``only_stored`` or ``only_eod``; ``differing`` names the fields that
+    disagree, and is null where one side is missing. Prices may be ``tolerance`` apart; a null agrees with nothing.
+    """
+    agree = {c: F.abs(F.col(f"s.{c}").cast("double") - F.col(f"v.{c}")) <= tolerance for c in ("open", "high", "low", "close")}
+    agree["volume"] = F.col("s.volume") == F.col("v.volume")
+    differing = F.array_compact(F.array(*[F.when(~F.coalesce(same, F.lit(False)), F.lit(c)) for c, same in agree.items()]))
+    sides = stored.withColumn("here", F.lit(True)).alias("s").join(vendor.withColumn("here", F.lit(True)).alias("v"), ["symbol", "date"], "full")
+    missing = F.when(F.col("v.here").isNull(), "only_stored").when(F.col("s.here").isNull(), "only_eod")
+    found = sides.select("symbol", "date", missing.alias("missing"), differing.alias("differing"))
+    status = F.coalesce("missing", F.when(F.size("differing") == 0, "match").otherwise("differs"))
+    return found.select("symbol", "date", status.alias("status"), F.when(F.col("missing").isNull(), F.col("differing")).alias("differing"))
+
+
 def last_bars(stored: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` latest bars of each ticker with ``recency`` 1..n.
 

@@ -259,6 +259,15 @@ def daily_from_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bars.daily_rollup(stored_bars(spark, sf_dir))
 
 
+def reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored 15-minute bars rolled up to days against the other vendor's end-of-day bars, by qualified symbol."""
+    utc_session(spark)
+    stored = bars.daily_rollup(stored_bars(spark, sf_dir).withColumn("ticker", quotes.qualify_symbol(F.col("ticker"))))
+    landed = quotes.normalize_daily(payloads(spark, sf_dir), keep_request=True)
+    vendor = quotes.latest_daily(landed.withColumn("symbol", quotes.qualify_symbol(F.col("symbol"))))
+    return bars.reconcile_daily(stored.withColumnRenamed("ticker", "symbol"), vendor)
+
+
 def sorted_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stored bars in load order (ticker up, time down) with a 1-based position."""
     utc_session(spark)
@@ -448,6 +457,23 @@ DAILY_NORMALIZE_SQL = (
     "FROM recs r JOIN flags f USING (rid)\n"
 )
 
+# Both vendors' daily bars by qualified symbol, joined; the latest request's bar counts.
+RECONCILIATION_SQL = (
+    "WITH landed AS (" + DAILY_NORMALIZE_SQL.replace("SELECT r.symbol, CASE", "SELECT r.requested_at, r.symbol, CASE") + "),\n"
+    "v AS (SELECT CASE WHEN contains(symbol, '.') THEN symbol ELSE symbol || '.US' END AS symbol, date, requested_at,\n"
+    "  max(open) AS open, max(high) AS high, max(low) AS low, max(close) AS close, max(volume) AS volume\n"
+    "  FROM landed WHERE date IS NOT NULL GROUP BY 1, 2, 3),\n"
+    "latest AS (SELECT * FROM v QUALIFY requested_at = max(requested_at) OVER (PARTITION BY symbol, date)),\n"
+    "s AS (" + DAILY_ROLLUP_SQL.replace("FROM stored_bars", "FROM (SELECT * REPLACE (CASE WHEN contains(ticker, '.') THEN ticker ELSE ticker || '.US' END AS ticker) FROM stored_bars)") + "),\n"
+    "pairs AS (SELECT coalesce(s.ticker, v.symbol) AS symbol, coalesce(s.date, v.date) AS date, s.ticker IS NULL AS no_s, v.symbol IS NULL AS no_v,\n"
+    "  list_filter([CASE WHEN abs(s.open::DOUBLE - v.open) <= 0.00005 THEN NULL ELSE 'open' END, CASE WHEN abs(s.high::DOUBLE - v.high) <= 0.00005 THEN NULL ELSE 'high' END,\n"
+    "    CASE WHEN abs(s.low::DOUBLE - v.low) <= 0.00005 THEN NULL ELSE 'low' END, CASE WHEN abs(s.close::DOUBLE - v.close) <= 0.00005 THEN NULL ELSE 'close' END,\n"
+    "    CASE WHEN s.volume = v.volume THEN NULL ELSE 'volume' END], lambda c: c IS NOT NULL) AS differing\n"
+    "  FROM s FULL JOIN latest v ON s.ticker = v.symbol AND s.date = v.date)\n"
+    "SELECT symbol, date, CASE WHEN no_v THEN 'only_stored' WHEN no_s THEN 'only_eod' WHEN len(differing) = 0 THEN 'match' ELSE 'differs' END AS status,\n"
+    "  CASE WHEN NOT (no_s OR no_v) THEN differing END AS differing FROM pairs\n"
+)
+
 INTRADAY_NORMALIZE_SQL = (
     "WITH " + _RECORDS_SQL.format(endpoint="intraday_5m", text_key="datetime") + "\n"
     "SELECT r.symbol, CASE WHEN f.has_text THEN try_strptime(r.e->>'$.datetime', '%Y-%m-%d %H:%M:%S') ELSE make_timestamp(TRY_CAST(r.e->>'$.timestamp' AS BIGINT) * 1000000) END AS ts,\n"
