@@ -10,9 +10,11 @@ JOBS = [
     trades.quality_rejects,
     compliance.people_ordinals,
     ledger.balances_after,
+    ledger.month_end_close,
     transactions.product_daily,
     transactions.id_repeats,
     market.flatten,
+    market.reconciliation,
     market.union_with_fetched,
     market.latest_bars,
     market.latest_live,
