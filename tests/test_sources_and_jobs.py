@@ -45,6 +45,8 @@ JOBS = [
     (ledger.sorted_write, ledger.BALANCES_ROUNDTRIP_SQL),
     (market.bar_dates, market.STORED_DATES_SQL),
     (market.gap_report, market.GAP_SQL),
+    (market.gap_fill, market.GAP_FILL_SQL),
+    (market.crossover, market.CROSSOVER_SQL),
     (market.coverage, market.DAY_COVERAGE_SQL),
     (market.daily_from_stored, market.DAILY_ROLLUP_SQL),
     (market.sorted_bars, market.SORTED_BARS_SQL),

@@ -11,6 +11,7 @@ read-compare-append load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.dates import parse_wall_time
-from tidemark.operators import bars, quotes
+from tidemark.operators import bars, quotes, signals
 from tidemark.operators.ranking import row_ordinal
 from tidemark.schemas import BAR_COLUMNS, STORED_BARS_SCHEMA
 from tidemark.session import run_dir, table_path, utc_session
 from tidemark.sources import files, landing, tables
 
 LOAD_RUN_TS = dt.datetime(2025, 5, 1, 6, 0, 0)
+FAST_WINDOWS, SLOW_WINDOWS = (2, 4, 8), (12, 24, 48)
 STAGED_REPLAY_SCHEMA = T.StructType([*STORED_BARS_SCHEMA.fields, T.StructField("run_day", T.DateType())])
 
 
@@ -109,6 +111,22 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: BarStore, ru
     return new_rows
 
 
+def fill_gaps(spark: SparkSession, landed: DataFrame, store: BarStore, run_ts: dt.datetime, run_name: str = "run") -> DataFrame:
+    """Append landed bars that are missing from partly stored days; returns the appended rows.
+
+    Days without any stored bar are left to the daily load. Stored bars stay as they are, and a second run appends nothing.
+    """
+    require_storable(landed)
+    stored = store.read(spark)
+    begun = bars.candidate_bars(landed).join(bars.stored_dates(stored), ["ticker", "date"], "left_semi")
+    missing = bars.stamp(bars.new_dates_only(begun, stored, ("ticker", "datetime")), run_ts).select(*BAR_COLUMNS)
+    staged = f"{store.work}/filled/{run_name}"
+    stage_checked(missing, staged, f"bar_fill_{run_name}")
+    new_rows = spark.read.schema(STORED_BARS_SCHEMA).parquet(staged)
+    tables.write_parquet(new_rows, store.table, mode="append")
+    return new_rows
+
+
 def append_unique(spark: SparkSession, fetched: DataFrame, store: BarStore, run_ts: dt.datetime, run_name: str = "run") -> DataFrame:
     """Append typed bars unless a ticker and time would then be stored twice; returns the (empty) report of repeated keys.
 
@@ -155,6 +173,25 @@ def daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incremental_load(spark, payloads(spark, sf_dir), store, LOAD_RUN_TS)
 
 
+def gap_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bars that landed responses add to partly stored days."""
+    utc_session(spark)
+    store = seed_store(spark, stored_bars(spark, sf_dir), run_dir(spark, "bar_gap_fill"))
+    return fill_gaps(spark, payloads(spark, sf_dir), store, LOAD_RUN_TS)
+
+
+def crossover(spark: SparkSession, sf_dir: str, fast: Sequence[int] = FAST_WINDOWS, slow: Sequence[int] = SLOW_WINDOWS) -> DataFrame:
+    """Backtest of a moving-average crossover strategy on every ticker, for each pair of window lengths."""
+    utc_session(spark)
+    return signals.crossover_backtest(signals.single_bars(stored_bars(spark, sf_dir)), fast, slow)
+
+
+def forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The return after every stored bar, and its forecast by a linear model of all earlier days."""
+    utc_session(spark)
+    return signals.return_forecast(signals.single_bars(stored_bars(spark, sf_dir)))
+
+
 def landed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses landed one file each, read back from the landing folder as a table."""
     utc_session(spark)
@@ -383,6 +420,26 @@ SELECT ticker, CAST(recency AS INT) AS recency, datetime, open, high, low, close
 WHERE recency <= 5
 """
 
+# Long after a bar whose fast mean lies above the slow one; equity follows the closes after long bars.
+CROSSOVER_SQL = """
+WITH bars AS (
+  SELECT ticker, datetime, close FROM stored_bars WHERE close > 0
+  QUALIFY row_number() OVER (PARTITION BY ticker, datetime ORDER BY inserted_at DESC, close DESC) = 1),
+numbered AS (
+  SELECT *, row_number() OVER w AS i, CAST(close AS DOUBLE) / lag(close) OVER w AS growth, sum(close) OVER w AS upto
+  FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY datetime)),
+signals AS (
+  SELECT n.*, fast, slow, n.i >= slow AND (n.upto - coalesce(f.upto, 0)) * slow > (n.upto - coalesce(s.upto, 0)) * fast AS long
+  FROM numbered n CROSS JOIN (VALUES (2), (4), (8)) a(fast) CROSS JOIN (VALUES (12), (24), (48)) b(slow)
+  LEFT JOIN numbered f ON f.ticker = n.ticker AND f.i = n.i - fast LEFT JOIN numbered s ON s.ticker = n.ticker AND s.i = n.i - slow),
+held AS (SELECT *, coalesce(lag(long) OVER (PARTITION BY ticker, fast, slow ORDER BY i), false) AS held FROM signals),
+equity AS (SELECT *, product(CASE WHEN held THEN growth ELSE 1 END) OVER (PARTITION BY ticker, fast, slow ORDER BY i) AS equity FROM held),
+peaks AS (SELECT *, max(equity) OVER (PARTITION BY ticker, fast, slow ORDER BY i) AS peak FROM equity)
+SELECT ticker, fast, slow, count(*) AS bars, count(*) FILTER (long AND NOT held) AS entries,
+  arg_max(equity, i) AS final_equity, min(equity / peak) - 1 AS max_drawdown
+FROM peaks GROUP BY ticker, fast, slow
+"""
+
 QUALIFIED_SQL = """
 SELECT DISTINCT symbol, CASE WHEN contains(symbol, '.') THEN symbol ELSE symbol || '.US' END AS qualified
 FROM vendor_payloads WHERE endpoint IN ('eod', 'intraday_5m')
@@ -425,6 +482,12 @@ INCREMENTAL_LOAD_SQL = (
     "WHERE NOT EXISTS (SELECT 1 FROM stored_bars s WHERE s.ticker = c.ticker AND s.date = c.date)\n"
 )
 
+GAP_FILL_SQL = (
+    "WITH " + _CANDIDATES_SQL + "\nSELECT c.*, TIMESTAMP '2025-05-01 06:00:00' AS inserted_at FROM candidates c\n"
+    "WHERE EXISTS (SELECT 1 FROM stored_bars s WHERE s.ticker = c.ticker AND s.date = c.date)\n"
+    "  AND NOT EXISTS (SELECT 1 FROM stored_bars s WHERE s.ticker = c.ticker AND s.datetime = c.datetime)\n"
+)
+
 BARS_UNION_SQL = (
     "WITH " + _CANDIDATES_SQL + "\nSELECT ticker, date, datetime, open, high, low, close, volume, inserted_at, 'stored' AS source FROM stored_bars\n"
     "UNION ALL SELECT ticker, date, datetime, open, high, low, close, volume, CAST(NULL AS TIMESTAMP), 'fetched' FROM candidates\n"

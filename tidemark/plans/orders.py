@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import order_book, orders
+from tidemark.operators import order_book, orders, top_of_book
 from tidemark.session import run_dir, spread, table_path, utc_session
 from tidemark.sources import files, tables
 from tidemark.sources.topic import publish
@@ -69,6 +69,12 @@ def book_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     return order_book.book_by_stock(order_book.open_orders(orders.first_copies(orders.decode_events(topic(spark, sf_dir), keep_raw=True))))
 
 
+def best_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Best bid and ask of every stock after each event time that changes one, retries removed."""
+    utc_session(spark)
+    return top_of_book.top_of_book(orders.first_copies(orders.decode_events(topic(spark, sf_dir), keep_raw=True)))
+
+
 def encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fully populated events encoded back into keyless JSON messages, published to a folder."""
     utc_session(spark)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import stable_sum
 from tidemark.functions.dates import epoch_millis_to_instant, epoch_millis_to_wall
 from tidemark.operators import ticks
+from tidemark.operators.halts import price_halts
 from tidemark.schemas import TICK_FEED_SCHEMA
 from tidemark.session import run_dir, utc_session
 from tidemark.streaming import runner
@@ -190,6 +191,20 @@ def latest_price_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_price_job(feed_stream(spark, sf_dir), runner.paths(run_dir(spark, "tick_latest_price"), "latest"))
 
 
+def halt_job(stream: DataFrame, p: runner.StreamPaths, threshold: float, length: dt.timedelta) -> DataFrame:
+    """Append every halt of a crypto symbol to a table; returns the table."""
+    priced = ticks.priced(ticks.ticks(stream)).where("price > 0")
+    runner.append_to_folder(price_halts(priced, threshold, length), p)
+    schema = "seq long, symbol string, halted_at timestamp, halted_until timestamp, reference_price double, price double"
+    return stream.sparkSession.read.schema(schema).parquet(p.sink)
+
+
+def circuit_breaker(spark: SparkSession, sf_dir: str, threshold: float = 0.005, length: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Halts of crypto symbols whose price jumps by more than the share ``threshold``."""
+    utc_session(spark)
+    return halt_job(feed_stream(spark, sf_dir), runner.paths(run_dir(spark, "circuit_breaker"), "halts"), threshold, length)
+
+
 def _versions(spark: SparkSession, table: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
