@@ -1,8 +1,8 @@
 """Quality rules whose thresholds follow the data: quantile sketches per language and source set the limits.
 
 Each text is measured once. Mergeable quantile sketches of the measures are kept per language and
-source and merged per language; small sources take their language's limits. The limits are then
-joined to the measures. All steps are built-in Spark expressions.
+source and merged per language; the fewer texts a source has, the more its limits are those of its
+language. The limits are then joined to the measures. All steps are built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -68,20 +68,21 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def adaptive_limits(rates: DataFrame, least_rows: int = 200) -> DataFrame:
+def adaptive_limits(rates: DataFrame, full_rows: int = 200) -> DataFrame:
     """Upper limit of every measure per ``lang`` and ``source``, from the group's own upper tail as ``LIMITS`` says.
 
-    A group of fewer than ``least_rows`` rows takes the limits of its language. Nulls are a group of
-    their own.
+    Below ``full_rows`` rows a group's limits count in proportion to its rows, and its language's for the
+    rest, so they move steadily as a table grows. Nulls are a group of their own.
     """
     sketches = rates.groupBy("lang", "source").agg(F.count("*").alias("rows"), *[F.kll_sketch_agg_double(m).alias(m) for m in LIMITS])
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in LIMITS])
 
     def limit(measure: str) -> Column:
-        sketch = F.when(F.col("rows") >= least_rows, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        at = lambda share: F.kll_sketch_get_quantile_double(sketch, F.lit(share))
         share, times = LIMITS[measure]
-        return (at(share) + times * (at(share) - at(0.5))).alias(f"max_{measure}")
+        at = lambda sketch, share: F.kll_sketch_get_quantile_double(sketch, F.lit(share))
+        upper = lambda sketch: at(sketch, share) + times * (at(sketch, share) - at(sketch, 0.5))
+        own = F.least(F.col("rows") / full_rows, F.lit(1.0))
+        return (own * upper(measure) + (1 - own) * upper(f"all_{measure}")).alias(f"max_{measure}")
 
     langs = merged.withColumnRenamed("lang", "__lang")
     return sketches.join(langs, F.col("lang").eqNullSafe(F.col("__lang"))).select("lang", "source", *[limit(m) for m in LIMITS])
