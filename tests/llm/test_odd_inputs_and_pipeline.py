@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidemark.llm import columns, jobs, quality
+from tidemark.llm import columns, jaccard, jobs, quality
 from tidemark.llm.jaccard import near_copies
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.secrets import ALPHABET, _transitions
@@ -133,3 +133,23 @@ def test_pipeline_of_empty_tables_is_empty(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_texts_that_share_many_runs_are_sent_for_comparison_once(spark, monkeypatch):
+    # Made-up texts: each changes eight words of one base, so any two share about 0.7 of their runs, less than a link needs.
+    rng, sent = random.Random(6), []
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(24):
+        changed = set(rng.sample(range(400), 8))
+        texts.append(" ".join(f"x{i}-{k}" if k in changed else w for k, w in enumerate(base)))
+    walk = jaccard.walk_groups
+
+    def counted(groups, *rest):
+        sent.append(groups.count())
+        return walk(groups, *rest)
+
+    monkeypatch.setattr(jaccard, "walk_groups", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert all(r["doc_id"] == r["component_id"] for r in near_copies(docs).collect())
+    assert 0 < sent[0] < 10 * len(texts)

@@ -264,6 +264,17 @@ def group_pairs(sizes: np.ndarray, bits: pa.Array, parts: np.ndarray, percent: i
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
+def merged_groups(groups: DataFrame) -> DataFrame:
+    """Groups (key, set, size, part) that still hold several parts, where those of the same first and last set are one.
+
+    Sets that have much in common share many keys, whose groups differ by a few sets only. As one group they
+    are sent and compared once. No pair is lost, since a merged group holds all sets of its groups.
+    """
+    ends = groups.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("set").alias("first"), F.max("set").alias("last"))
+    merged = ends.where("low < high").select("key", F.xxhash64("first", "last").alias("merged"))
+    return groups.join(merged, "key").select(F.col("merged").alias("key"), "set", "size", "part").distinct()
+
+
 def walk_groups(groups: DataFrame, percent: int, depth: str) -> DataFrame:
     """Pairs (a, b) of sets of different parts that meet in a group (key, set, size, part, bits) and may reach the threshold.
 
@@ -378,12 +389,8 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     # wide ones: likely links come first, so that parts which belong together are one before all other pairs are looked at.
     for depth in ("look", "span", "all"):
         parted = members.join(found, "set", "left").withColumn("part", F.coalesce("component", "set"))
-        # Keys shared by the same sets make equal groups, of which one is enough.
-        same = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets"))
-        open_keys = same.where("low < high").groupBy("n", "sets").agg(F.min("key").alias("key"))
-        rest = parted.join(open_keys, "key")
         bits = sets.select("set", "bits") if depth == "look" else rows_of_sets(documents.select("id", F.col("wide").alias("bits")), members.select("set"), sets)
-        rest = rest.join(bits, "set").select("key", "set", "size", "part", "bits")
+        rest = merged_groups(parted).join(bits, "set").select("key", "set", "size", "part", "bits")
         walked = walk_groups(rest, percent, depth).checkpoint()
         across = walked.where("key is null").select("a", "b").join(tested, ["a", "b"], "left_anti").checkpoint()
         if not across.isEmpty():
