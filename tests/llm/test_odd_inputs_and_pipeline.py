@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidemark.llm import columns, jaccard, jobs, quality
+from tidemark.llm.components import components
 from tidemark.llm.jaccard import near_copies
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.secrets import ALPHABET, _transitions
@@ -153,3 +154,48 @@ def test_texts_that_share_many_runs_are_sent_for_comparison_once(spark, monkeypa
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     assert all(r["doc_id"] == r["component_id"] for r in near_copies(docs).collect())
     assert 0 < sent[0] < 10 * len(texts)
+
+
+def test_sets_that_share_a_run_too_late_form_no_group(spark):
+    # Made-up pairs of texts with 100 runs each, one of them shared: only if it is among the first 15 of both could they share 86, as a link needs.
+    rng, rows, expected = random.Random(3), [], 0
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    for i in range(0, 600, 2):
+        common = words(5)
+        pair = [" ".join([*words(40), *common, *words(59)]) for _ in range(2)]
+        members, bounds = jaccard.shingles(pa.array(pair))
+        x, y = (members[a:b] for a, b in zip(bounds, bounds[1:]))
+        assert len(x) == len(y) == 100
+        (both,) = set(x.tolist()) & set(y.tolist())
+        expected += max(x.tolist().index(both), y.tolist().index(both)) < 15
+        rows += [(i, pair[0]), (i + 1, pair[1])]
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(3)
+    places = spark.createDataFrame([(0, 0)], "place int, seen long")
+    assert jaccard.rare_members(docs, places, 75).count() == expected > 0
+
+
+def test_groups_of_links_are_searched_again_only_after_new_links(spark, monkeypatch):
+    # Made-up texts that share about 0.7 of their runs: they are compared several times, but none are linked.
+    rng, searched = random.Random(6), []
+    texts = []
+    for i in range(24):
+        changed = set(rng.sample(range(400), 8))
+        texts.append(" ".join(f"x{i}-{k}" if k in changed else f"w{k}" for k in range(400)))
+    search = jaccard.components
+    monkeypatch.setattr(jaccard, "components", lambda links: searched.append(1) or search(links))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert all(r["doc_id"] == r["component_id"] for r in near_copies(docs).collect())
+    assert len(searched) == 1
+
+
+def test_component_search_reads_its_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (3, 2), (5, 4), (6, 6)], "a long, b long").mapInArrow(count, "a long, b long")
+    assert {tuple(r) for r in components(links).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+    assert read.value == 4

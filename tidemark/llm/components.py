@@ -18,7 +18,8 @@ def components(links: DataFrame) -> DataFrame:
     would keep Spark's size estimate, which every join multiplies until planning takes minutes.
     """
     spark, folder = links.sparkSession, run_dir(links.sparkSession, "components")
-    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct().checkpoint()
+    either = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.where("a <> b").select(F.inline(either)).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("component")).withColumn("old", F.col("component"))
     for step in count():
         labels.write.parquet(f"{folder}/{step}")

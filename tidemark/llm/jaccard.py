@@ -38,6 +38,9 @@ COUNT_BITS = 22
 #: Bits of a shingle's hash; the other 16 number the texts of a slice, which has fewer rows than that.
 MEMBER_BITS = 48
 
+#: A shingle's place in its set takes one byte beside its hash: 255 stand for the whole set.
+PLACE_BITS = 8
+
 #: Bits of the bitmap that marks wanted ids.
 MARKS = 1 << 24
 
@@ -110,11 +113,12 @@ def set_numbers(members: np.ndarray, bounds: np.ndarray, ids: pa.Array) -> np.nd
 def rare_members(docs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Rows (key, set, size, head, head_size): sets that may be similar as they share a rare shingle and have like sizes.
 
-    The keys of a set are its rarest shingles, of which similar sets share one or more. The smaller of two
-    similar sets has their rarest common shingle among its very first ones, called early. So the sets of a
-    shingle, in order of size, fall into chains: a set joins the chain of the last early one before it if
-    that isn't too small, and starts one if it is early itself. Each chain is a group with a key of its own,
-    and ``head`` is its first set. Most sets that share a shingle by chance are in no chain.
+    The keys of a set are its rarest shingles, of which similar sets share one or more. The place of their
+    rarest common shingle in each set bounds what they can share, and so the size that the other set may
+    have: its reach. The sets of a shingle, in order of size, fall into chains: a set joins the chain before
+    it if one there reaches its size, and starts one if it reaches its own size itself. Each chain is a group
+    with a key of its own, and ``head`` is its first set. A set that doesn't reach down to the head's size is
+    left out. Most sets that share a shingle by chance are in no chain.
 
     ``places`` only orders the shingles, so its errors cost time, not links; it has a fixed size.
     """
@@ -138,37 +142,38 @@ def rare_members(docs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
             rareness = common[(members >> np.uint64(MEMBER_BITS - COUNT_BITS)).astype(np.int64)]
             order = np.argsort((owner.astype(np.uint32) << np.uint32(8)) | rareness, kind="stable")
             taken = rank < (sizes - (percent * sizes + 99) // 100 + 1)[owner]
-            early = rank < (sizes - (2 * percent * sizes + 99 + percent) // (100 + percent) + 1)[owner]
-            yield pa.RecordBatch.from_arrays([pa.array(members[order][taken].view(np.int64)), pa.array(sets[owner[taken]]), pa.array(sizes[owner[taken]].astype(np.int32)), pa.array(early[taken])], ["key", "set", "size", "early"])
+            owner, place = owner[taken], (rank[taken] * 255 // sizes[owner[taken]]).astype(np.uint64)
+            keys = (members[order][taken] << np.uint64(PLACE_BITS)) | place
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sets[owner]), pa.array(sizes[owner].astype(np.int32))], ["key", "set", "size"])
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last early row so far, and the head of its chain
+        held = None  # the chain that was open last: its key, head, the head's size and the largest size it reaches
         last_key = last_set = None
         for batch in batches:
-            keys, sets, sizes, early = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            keys, sets, sizes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             if not len(keys):
                 continue
+            sizes, places, keys = sizes.astype(np.int64), keys & ((1 << PLACE_BITS) - 1), keys >> PLACE_BITS
             again = (keys == np.append(last_key or 0, keys[:-1])) & (sets == np.append(last_set or 0, sets[:-1]))
             again[0] &= last_key is not None
             last_key, last_set = keys[-1], sets[-1]
+            reach = (sizes + (-places * sizes // 255)) * (100 + percent) // percent - sizes
+            upto = np.where(reach >= sizes, np.minimum(reach, 100 * sizes // percent), 0)
             if held:
-                keys, sets, sizes, early, again = (np.append(np.array([h], c.dtype), c) for h, c in zip((*held[:3], True, True), (keys, sets, sizes, early, again)))
-            rows = np.arange(len(keys))
-            before = np.append(-1, np.maximum.accumulate(np.where(early, rows, -1))[:-1])
-            near = (before >= 0) & (keys[before] == keys) & (percent * sizes.astype(np.int64) <= 100 * sizes[before].astype(np.int64))
-            start = np.maximum.accumulate(np.where(early & ~near, rows, -1))
+                keys, sets, sizes, upto, reach, again = (np.append(np.array([h], c.dtype), c) for h, c in zip((*held, held[3], True), (keys, sets, sizes, upto, reach, again)))
+            # Numbers of keys in the upper half let one running maximum serve all keys.
+            nth = np.cumsum(np.append(False, keys[1:] != keys[:-1])).astype(np.int64) << 32
+            widest = np.maximum.accumulate(nth | upto)
+            near = np.append(-1, widest[:-1]) >= (nth | sizes)
+            start = np.maximum.accumulate(np.where((upto > 0) & ~near, np.arange(len(keys)), -1))
             heads, head_sizes = sets[start], sizes[start]
-            if held:
-                heads[start == 0], head_sizes[start == 0] = held[3:]
-            if early.any():
-                last = rows[early][-1]
-                held = (keys[last], sets[last], sizes[last], heads[last], head_sizes[last])
-            kept = near & (sets != heads) & ~again
+            held = (keys[-1], heads[-1], head_sizes[-1], widest[-1] - nth[-1]) if widest[-1] > nth[-1] else None
+            kept = near & (sets != heads) & (reach >= head_sizes) & ~again
             chains = mix(keys.view(np.uint64) ^ heads.view(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (chains, sets, sizes, heads, head_sizes)], ["key", "set", "size", "head", "head_size"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (chains, sets, sizes.astype(np.int32), heads, head_sizes.astype(np.int32))], ["key", "set", "size", "head", "head_size"])
 
-    rows = docs.mapInArrow(run, "key long, set long, size int, early boolean")
-    return rows.repartition("key").sortWithinPartitions("key", "size", "set").mapInArrow(follow, "key long, set long, size int, head long, head_size int")
+    rows, shingle = docs.mapInArrow(run, "key long, set long, size int"), F.shiftright("key", PLACE_BITS)
+    return rows.repartition(shingle).sortWithinPartitions(shingle, "size", "set").mapInArrow(follow, "key long, set long, size int, head long, head_size int")
 
 
 def folded(bits: pa.Array, words: int) -> np.ndarray:
@@ -379,12 +384,11 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     groups = rare_members(docs, measured.where("place is not null").select("place", "seen"), percent).checkpoint()
 
     fits = F.least("size", "head_size") * 100 >= F.greatest("size", "head_size") * percent
-    stars = groups.where(fits).select(F.col("head").alias("a"), F.col("set").alias("b")).distinct()
+    stars = groups.where(fits).select(F.least("head", "set").alias("a"), F.greatest("head", "set").alias("b")).distinct()
     tested = close_pairs(stars, sets, percent).checkpoint()
-    links = similar_pairs(tested, sets, docs, percent).checkpoint()
-    found = components(links).withColumnRenamed("id", "set")
+    found = components(similar_pairs(tested, sets, docs, percent)).withColumnRenamed("id", "set")
 
-    members = groups.select("key", "set", "size")  # heads have met all others of their groups by now
+    members, looked = groups.select("key", "set", "size"), None  # heads have met all others of their groups by now
     # Most large groups have nothing in common but their key, which narrow bitmaps show. The others are walked again with
     # wide ones: likely links come first, so that parts which belong together are one before all other pairs are looked at.
     for depth in ("look", "span", "all"):
@@ -392,13 +396,18 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
         bits = sets.select("set", "bits") if depth == "look" else rows_of_sets(documents.select("id", F.col("wide").alias("bits")), members.select("set"), sets)
         rest = merged_groups(parted).join(bits, "set").select("key", "set", "size", "part", "bits")
         walked = walk_groups(rest, percent, depth).checkpoint()
-        across = walked.where("key is null").select("a", "b").join(tested, ["a", "b"], "left_anti").checkpoint()
+        pairs, members = walked.where("key is null").select("a", "b"), walked.where("key is not null").select("key", "set", "size")
+        settled = members.isEmpty()
+        if depth == "look" and not settled:
+            looked = pairs  # their texts are compared together with those of the next walk
+            continue
+        across = (pairs.union(looked).distinct() if depth == "span" else pairs).join(tested, ["a", "b"], "left_anti").checkpoint()
         if not across.isEmpty():
             tested = tested.union(across)
-            links = links.union(similar_pairs(across, sets, docs, percent)).checkpoint()
-            found = components(links).withColumnRenamed("id", "set")
-        members = walked.where("key is not null").select("key", "set", "size")
-        if members.isEmpty():
+            links = similar_pairs(across, sets, docs, percent).checkpoint()
+            if not links.isEmpty():  # what was found before stands for the earlier links
+                found = components(links.union(found.select("set", "component"))).withColumnRenamed("id", "set")
+        if settled:
             break
 
     parts = sets.select("set", "id").join(found, "set", "left").select("set", "id", F.coalesce("component", "set").alias("part"))
